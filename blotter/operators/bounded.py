@@ -1,0 +1,30 @@
+"""Size checks for small dimension tables before they are broadcast or inlined."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension tables (rows) that are broadcast to every task. Police stations and
+# ZIP incomes describe one city and stay far below this; reverse-geocoding points grow
+# with the data and switch to a shuffle join above it.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it holds at most ``max_rows`` rows.
+
+    Above the bound the join stays a shuffle join, where adaptive execution can
+    still split skewed partitions.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
+    """Rows of a dimension table that is proven to hold at most ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} holds more than {max_rows} rows; too many to inline into each task")
+    return rows

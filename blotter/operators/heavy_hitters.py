@@ -1,0 +1,40 @@
+"""Approximate most frequent values with per-partition Misra-Gries summaries.
+
+Each task reduces its rows to at most ``counters`` (value, count) pairs; the
+summaries are merged by summing counts per value. An estimate never exceeds the
+true count and falls short by at most ``rows / (counters + 1)``, however skewed
+the data. Only ``counters`` rows per task are shuffled, instead of one partial
+count per distinct value per task for an exact group-by.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def misra_gries_counts(df: DataFrame, column: str, counters: int) -> DataFrame:
+    """(value, estimate) lower-bound counts of the non-NULL values of ``column``."""
+    value_type = df.schema[column].dataType
+    out_schema = T.StructType([T.StructField(column, value_type), T.StructField("estimate", T.LongType())])
+
+    # The task-side function refers only to pandas and captured values, so Python
+    # workers can run it without this package installed.
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[column].value_counts(dropna=True)
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > counters:
+                # Misra-Gries step: subtract the (counters+1)-th largest count, drop what reaches zero.
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        if len(summary):
+            yield pd.DataFrame({column: summary.index, "estimate": summary.to_numpy(dtype="int64")})
+
+    partial = df.select(column).where(F.col(column).isNotNull()).mapInPandas(summarize, out_schema)
+    return partial.groupBy(column).agg(F.sum("estimate").alias("estimate"))
