@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from blotter.functions.dates import parse_report_time, year_of
 from blotter.functions.descent import descent_label
 from blotter.functions.geo import is_located
-from blotter.sources.csv_text import CSV_OPTIONS
+from blotter.sources.csv_text import CSV_OPTIONS, CSV_READ_OPTIONS
 from blotter.sources.tables import (
     REPORT_COLUMN_NAMES,
     DataLocation,
@@ -135,4 +135,4 @@ def merge_report_files(spark: SparkSession, data: DataLocation, target: str | No
     merged = hist.union(current)
     merged.write.mode("errorifexists").options(**CSV_OPTIONS).option("header", True).csv(target)
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in hist.columns])
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("header", True).csv(target)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("header", True).csv(target)

@@ -21,6 +21,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Options for reading report CSV back: an unquoted empty field is NULL and a quoted
+# empty field ("") is the empty string. The NUL character never occurs in report text.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
 # Header names of the report export files, in file order.
 EXPORT_HEADER = [
     "DR_NO",
