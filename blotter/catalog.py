@@ -14,6 +14,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import approx, day_part, distance, exports, geocodes, income, months, quality, reports
+from blotter.streaming import ingest, late_data, summaries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -73,6 +74,11 @@ QUERIES: dict[str, Query] = {
     "infer_report_csv_schema": exports.infer_report_csv_schema,
     "approx_distinct_locations_per_area": approx.approx_distinct_locations_per_area,
     "approx_top_locations": approx.approx_top_locations,
+    "stream_ingest_reports": ingest.stream_ingest_reports,
+    "stream_busiest_months": summaries.stream_busiest_months,
+    "stream_day_part_counts": summaries.stream_day_part_counts,
+    "stream_division_distance": summaries.stream_division_distance,
+    "stream_monthly_counts_late_cutoff": late_data.stream_monthly_counts_late_cutoff,
 }
 
 

@@ -50,6 +50,54 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names an existing directory on its file system."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def _complete_snapshots(spark: SparkSession, table_root: str) -> list[str]:
+    fs, root = _hadoop_fs(spark, table_root)
+    if not fs.exists(root):
+        return []
+    complete = []
+    for status in fs.listStatus(root):
+        child = status.getPath()
+        if status.isDirectory() and child.getName().startswith("snapshot="):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, SUCCESS_MARKER)
+            if fs.exists(marker):
+                complete.append(child.toString())
+    return complete
+
+
+def write_batch_snapshot(df: DataFrame, table_root: str, batch_id: int) -> None:
+    """Write one micro-batch's result as a snapshot named after its batch id.
+
+    A replayed batch carries the same rows, so when a complete snapshot of that
+    batch already exists nothing is written; an incomplete one from a failed
+    attempt is ignored by readers and left in place. Either way each batch's
+    output is visible exactly once and nothing is deleted.
+    """
+    prefix = f"snapshot=b{batch_id:015d}-"
+    spark = df.sparkSession
+    if any(p.rsplit("/", 1)[-1].startswith(prefix) for p in _complete_snapshots(spark, table_root)):
+        return
+    df.write.mode("errorifexists").parquet(f"{table_root.rstrip('/')}/{prefix}{uuid.uuid4().hex[:8]}")
+
+
+def append_batch(df: DataFrame, table_root: str, batch_id: int) -> None:
+    """Append one micro-batch's rows to the table at ``table_root`` exactly once (see :func:`write_batch_snapshot`)."""
+    write_batch_snapshot(df, table_root, batch_id)
+
+
+def read_batches(spark: SparkSession, table_root: str, schema) -> DataFrame:
+    """All committed micro-batches of an appended table (empty with ``schema`` when there are none)."""
+    paths = _complete_snapshots(spark, table_root)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def publish_snapshot(df: DataFrame, table_root: str) -> str:
     """Write ``df`` as a new snapshot folder of the table at ``table_root`` and return its path.
 
@@ -65,14 +113,8 @@ def publish_snapshot(df: DataFrame, table_root: str) -> str:
 
 
 def latest_snapshot_path(spark: SparkSession, table_root: str) -> str:
-    fs, root = _hadoop_fs(spark, table_root)
-    complete = []
-    for status in fs.listStatus(root):
-        child = status.getPath()
-        if status.isDirectory() and child.getName().startswith("snapshot="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, SUCCESS_MARKER)
-            if fs.exists(marker):
-                complete.append(child.toString())
+    """Path of the newest snapshot under ``table_root`` whose files are all committed."""
+    complete = _complete_snapshots(spark, table_root)
     if not complete:
         raise FileNotFoundError(f"no complete snapshot under {table_root}")
     return max(complete)
