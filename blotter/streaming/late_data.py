@@ -5,6 +5,9 @@ occurred. Once a newer occurrence month has been seen, the watermark moves to
 that month minus ``lateness``; a report for an older month arriving after that is
 dropped, and that month's running count is final and leaves the state store.
 So state stays bounded however long the stream runs.
+
+Spark filters late rows with the watermark of the previous micro-batch, so a
+month closes one batch after the watermark passes it.
 """
 
 from __future__ import annotations
