@@ -24,6 +24,17 @@ def parse_report_time(col: Column) -> Column:
     return F.when(F.try_to_timestamp(col, fmt).isNotNull(), F.to_timestamp_ntz(col, fmt))
 
 
+def parse_report_calendar(col: Column) -> Column:
+    """Report text as a timestamp for calendar fields (year, month, day); NULL when malformed.
+
+    One parse in the session time zone. Its year, month and day equal those of
+    the written wall-clock time in any zone, because a zone gap only moves a
+    clock time forward within the same day; use :func:`parse_report_time` when
+    the time of day itself is kept.
+    """
+    return F.try_to_timestamp(col, F.lit(REPORT_TIME_FORMAT))
+
+
 def year_of(ts: Column) -> Column:
     return F.year(ts).cast("int")
 

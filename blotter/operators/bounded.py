@@ -8,16 +8,24 @@ from pyspark.sql import functions as F
 # Largest dimension tables (rows) that are broadcast to every task. Police stations and
 # ZIP incomes describe one city and stay far below this; reverse-geocoding points grow
 # with the data and switch to a shuffle join above it.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """``df`` marked for broadcast when a count proves it holds at most ``max_rows`` rows.
 
-    Above the bound the join stays a shuffle join, where adaptive execution can
-    still split skewed partitions.
+    ``bound`` is a table known to hold at least as many rows as ``df`` (for example
+    the raw table ``df`` comes from through filters, projections and joins on a
+    unique key); counting it avoids computing ``df`` just for the check. Above
+    the bound the join stays a shuffle join, where adaptive execution can still
+    split skewed partitions.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if at_most(bound if bound is not None else df, max_rows):
         return F.broadcast(df)
     return df
 

@@ -34,12 +34,13 @@ def geocode_income(geo_points: DataFrame, zip_income: DataFrame) -> DataFrame:
     return geo.join(income, "zip_code", "inner").select("lat", "lon", "zip_code", "income")
 
 
-def join_on_coordinates(facts: DataFrame, places: DataFrame) -> DataFrame:
+def join_on_coordinates(facts: DataFrame, places: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Inner join of ``facts`` to ``places`` on numeric (lat, lon) equality.
 
-    ``places`` is broadcast when a count proves it small; otherwise both sides
-    shuffle on the coordinates and adaptive execution splits hot coordinates.
-    Callers that only need counts should aggregate ``facts`` per coordinate first,
-    which makes a hot place a single row before any shuffle.
+    ``places`` is broadcast when a count (of ``bound``, a table with at least as
+    many rows, when given) proves it small; otherwise both sides shuffle on the
+    coordinates and adaptive execution splits hot coordinates. Callers that only
+    need counts should aggregate ``facts`` per coordinate first, which makes a
+    hot place a single row before any shuffle.
     """
-    return facts.join(broadcast_if_small(places), ["lat", "lon"], "inner")
+    return facts.join(broadcast_if_small(places, bound=bound), ["lat", "lon"], "inner")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import parse_report_time, year_of
+from blotter.functions.dates import parse_report_calendar, year_of
 from blotter.functions.day_part import day_part
 from blotter.sources.tables import DataLocation, read_reports
 
@@ -44,7 +44,7 @@ def report_day_part(spark: SparkSession, data: DataLocation) -> DataFrame:
 def street_day_part_by_year(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Street reports per year of report date and part of day; NULL year is a group."""
     rows = street_day_parts(read_reports(spark, data)).withColumn(
-        "year", year_of(parse_report_time(F.col("reported_at")))
+        "year", year_of(parse_report_calendar(F.col("reported_at")))
     )
     return rows.groupBy("year", "time_of_day").agg(F.count(F.lit(1)).alias("count"))
 

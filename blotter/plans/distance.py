@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import parse_report_time, year_of
+from blotter.functions.dates import parse_report_calendar, year_of
 from blotter.functions.geo import is_located
 from blotter.operators.funnel import funnel
 from blotter.operators.stations import join_own_station, nearest_station_prec, own_station_km
@@ -79,7 +79,7 @@ def incident_station_distance(spark: SparkSession, data: DataLocation) -> DataFr
 
 def firearm_reports_by_division_year(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Per division and report year: located firearm reports and their mean rounded distance."""
-    rows = firearm_distances(spark, data).withColumn("year", year_of(parse_report_time(F.col("reported_at"))))
+    rows = firearm_distances(spark, data).withColumn("year", year_of(parse_report_calendar(F.col("reported_at"))))
     return (
         rows.where(F.col("year").isNotNull())
         .groupBy("division", "year")

@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import parse_report_time, year_of
+from blotter.functions.dates import parse_report_calendar, year_of
 from blotter.functions.descent import MISSING_DESCENT, descent_label
 from blotter.functions.geo import is_located
 from blotter.operators.bounded import broadcast_if_small
@@ -34,7 +34,7 @@ EXTREME_COUNT = 3
 
 def victims_of_year(reports: DataFrame, year: int) -> DataFrame:
     """Reports of report year ``year`` that name a victim descent."""
-    ts = parse_report_time(F.col("reported_at"))
+    ts = parse_report_calendar(F.col("reported_at"))
     return reports.where((year_of(ts) == year) & F.col("descent").isNotNull())
 
 
@@ -45,8 +45,10 @@ def victims_by_place_income(spark: SparkSession, data: DataLocation, year: int)
         .groupBy("lat", "lon", "descent")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    geo = geocode_income(read_table(spark, data, "geo_points"), read_table(spark, data, "zip_income"))
-    return join_on_coordinates(places, geo).select(
+    geo_points = read_table(spark, data, "geo_points")
+    geo = geocode_income(geo_points, read_table(spark, data, "zip_income"))
+    # ZIP codes are unique in the income table, so the join has at most one row per geocode row.
+    return join_on_coordinates(places, geo, bound=geo_points).select(
         "descent", "zip_code", "income", F.col("n").alias("victims")
     )
 
@@ -114,8 +116,9 @@ def reverse_geocode_reports(spark: SparkSession, data: DataLocation) -> DataFram
     hot places.
     """
     reports = read_reports(spark, data).select("incident_id", "lat", "lon")
-    geo = geocode_income(read_table(spark, data, "geo_points"), read_table(spark, data, "zip_income"))
-    return join_on_coordinates(reports, geo).select("incident_id", "lat", "lon", "zip_code", "income")
+    geo_points = read_table(spark, data, "geo_points")
+    geo = geocode_income(geo_points, read_table(spark, data, "zip_income"))
+    return join_on_coordinates(reports, geo, bound=geo_points).select("incident_id", "lat", "lon", "zip_code", "income")
 
 
 def geocode_coverage(spark: SparkSession, data: DataLocation) -> DataFrame:
@@ -131,14 +134,15 @@ def geocode_coverage(spark: SparkSession, data: DataLocation) -> DataFrame:
         .groupBy("area", "lat", "lon")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    geo_points = read_table(spark, data, "geo_points")
     known = (
-        clean_geocodes(read_table(spark, data, "geo_points"))
+        clean_geocodes(geo_points)
         .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .select("lat", "lon")
         .distinct()
         .withColumn("known", F.lit(True))
     )
-    flagged = places.join(broadcast_if_small(known), ["lat", "lon"], "left")
+    flagged = places.join(broadcast_if_small(known, bound=geo_points), ["lat", "lon"], "left")
     return flagged.groupBy("area").agg(
         F.sum("n").alias("located"),
         F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).cast("bigint").alias("matched"),
@@ -152,7 +156,7 @@ def income_join_funnel(spark: SparkSession, data: DataLocation, year: int = DEFA
     count is the sum over places of (reports there) x (geocode-income matches
     there), computed without materializing the joined rows.
     """
-    ts = parse_report_time(F.col("reported_at"))
+    ts = parse_report_calendar(F.col("reported_at"))
     in_year = year_of(ts) == year
     with_descent = in_year & F.col("descent").isNotNull()
     year_step = f"year_{year}"
@@ -166,7 +170,7 @@ def income_join_funnel(spark: SparkSession, data: DataLocation, year: int = DEFA
     geo_raw = read_table(spark, data, "geo_points")
     income_raw = read_table(spark, data, "zip_income")
     matches = geocode_income(geo_raw, income_raw).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("m"))
-    joined = join_on_coordinates(places, matches).agg(
+    joined = join_on_coordinates(places, matches, bound=geo_raw).agg(
         F.coalesce(F.sum(F.col("n") * F.col("m")), F.lit(0)).alias("joined")
     )
     return funnel(
@@ -180,18 +184,22 @@ def income_join_funnel(spark: SparkSession, data: DataLocation, year: int = DEFA
 
 
 def log_income_job_checks(spark: SparkSession, data: DataLocation, year: int = DEFAULT_YEAR) -> None:
-    """Log the geocode key audit and the job's row-count funnel (two small actions)."""
+    """Log the geocode key audit and the job's row-count funnel, computed together in one job."""
     from blotter.plans.geocodes import geocode_key_audit
 
-    audit = geocode_key_audit(spark, data).first()
-    log.info(
-        "geocode keys: %d rows, %d coordinate pairs, repeated pairs: %s",
-        audit["row_count"],
-        audit["key_count"],
-        audit["has_duplicates"],
+    audit = geocode_key_audit(spark, data).select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("geocode_rows").alias("step"), F.col("row_count").alias("row_count")),
+                F.struct(F.lit("geocode_keys").alias("step"), F.col("key_count").alias("row_count")),
+            )
+        )
     )
-    for row in income_join_funnel(spark, data, year).collect():
-        log.info("income job step %s: %d rows", row["step"], row["row_count"])
+    counts = {r["step"]: r["row_count"] for r in income_join_funnel(spark, data, year).unionByName(audit).collect()}
+    rows, keys = counts.pop("geocode_rows"), counts.pop("geocode_keys")
+    log.info("geocode keys: %d rows, %d coordinate pairs, repeated pairs: %s", rows, keys, rows != keys)
+    for step, n in counts.items():
+        log.info("income job step %s: %d rows", step, n)
 
 
 __all__ = [

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import month_of, parse_report_time, year_of
+from blotter.functions.dates import month_of, parse_report_calendar, year_of
 from blotter.functions.descent import descent_label
 from blotter.functions.text import normalize_address
 from blotter.operators.ranking import top_n_per_group
@@ -22,7 +22,7 @@ REPORTS_VIEW = "crime_reports"
 
 
 def _dated(reports: DataFrame, column: str = "reported_at") -> DataFrame:
-    ts = parse_report_time(F.col(column))
+    ts = parse_report_calendar(F.col(column))
     return reports.withColumns({"year": year_of(ts), "month": month_of(ts)})
 
 
@@ -75,7 +75,7 @@ def busiest_months_sql(spark: SparkSession, data: DataLocation) -> DataFrame:
     Columns year, month, crime_total, ranking; ordered by year, then crime_total
     descending. Catalyst plans it exactly like :func:`busiest_months`.
     """
-    reports = read_reports(spark, data).withColumn("reported_ts", parse_report_time(F.col("reported_at")))
+    reports = read_reports(spark, data).withColumn("reported_ts", parse_report_calendar(F.col("reported_at")))
     reports.createOrReplaceTempView(REPORTS_VIEW)
     return spark.sql(BUSIEST_MONTHS_SQL)
 
@@ -128,7 +128,7 @@ def daily_report_counts(spark: SparkSession, data: DataLocation) -> DataFrame:
     The running total is a window over the aggregated days (at most 366 rows per
     year partition), never over raw reports.
     """
-    day = F.to_date(parse_report_time(F.col("reported_at")))
+    day = F.to_date(parse_report_calendar(F.col("reported_at")))
     daily = (
         read_reports(spark, data)
         .select(day.alias("report_day"))
@@ -190,8 +190,8 @@ def top_locations(spark: SparkSession, data: DataLocation, n: int = 100) -> Data
 
 def report_delay_stats(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Per report year: reports, same-day reports, mean and max days from occurrence to report."""
-    reported = parse_report_time(F.col("reported_at"))
-    occurred = parse_report_time(F.col("occurred_at"))
+    reported = parse_report_calendar(F.col("reported_at"))
+    occurred = parse_report_calendar(F.col("occurred_at"))
     delays = (
         read_reports(spark, data)
         .select(reported.alias("reported"), occurred.alias("occurred"))

@@ -63,11 +63,14 @@ def clean_reports(spark: SparkSession, data: DataLocation, target: str | None =
 
     The table lands at ``target`` (default: a new folder under the shared work
     folder) and must not exist yet. Partitioning by ``report_year`` lets later
-    date-bounded queries skip whole years. The returned frame reads the written table.
+    date-bounded queries skip whole years; a rebalance by year before the write
+    lets adaptive execution cut each year into evenly sized files instead of every
+    task writing a small file per year. The returned frame reads the written table.
     """
     target = target or fresh_output_path(spark, "clean_reports")
     typed = clean_reports_of(read_reports(spark, data, with_source=True))
-    write_parquet_new(typed.withColumn("report_year", year_of(F.col("reported_at"))), target, ["report_year"])
+    by_year = typed.withColumn("report_year", year_of(F.col("reported_at"))).hint("rebalance", "report_year")
+    write_parquet_new(by_year, target, ["report_year"])
     return spark.read.parquet(target).select(*CLEAN_REPORT_COLUMNS)
 
 
@@ -81,19 +84,17 @@ def decode_descent(spark: SparkSession, data: DataLocation) -> DataFrame:
 def upsert_of(hist: DataFrame, current: DataFrame) -> DataFrame:
     """One row per report number: the newer file's row if it has one, else the older file's.
 
-    Verbatim repeats collapse. When the newer file holds differing rows for one
-    number, the greatest row (compared column by column) wins, so reruns over the
-    same inputs always give the same table.
+    Both files are tagged with a priority (newer wins) and reduced in a single
+    aggregation per report number, taking the greatest (priority, row) struct:
+    no join, map-side reduction of repeats, and a hot report number is merged
+    before the shuffle. Verbatim repeats collapse; when the newer file holds
+    differing rows for one number, the greatest row (compared column by column)
+    wins, so reruns over the same inputs always give the same table.
     """
-    cols = REPORT_COLUMN_NAMES
-
-    def one_per_id(df: DataFrame) -> DataFrame:
-        best = F.max(F.struct(*[F.col(c) for c in cols[1:]])).alias("row")
-        return df.groupBy("incident_id").agg(best).select("incident_id", "row.*")
-
-    newer = one_per_id(current)
-    older = one_per_id(hist.join(current.select("incident_id"), "incident_id", "left_anti"))
-    return newer.unionByName(older)
+    cols = REPORT_COLUMN_NAMES[1:]
+    tagged = hist.withColumn("_priority", F.lit(0)).unionByName(current.withColumn("_priority", F.lit(1)))
+    best = F.max(F.struct(F.col("_priority"), *[F.col(c) for c in cols])).alias("row")
+    return tagged.groupBy("incident_id").agg(best).select("incident_id", *[F.col(f"row.{c}").alias(c) for c in cols])
 
 
 def upsert_current_reports(spark: SparkSession, data: DataLocation, target: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.functions.dates import month_of, parse_report_time, year_of
+from blotter.functions.dates import month_of, parse_report_calendar, year_of
 from blotter.functions.day_part import day_part
 from blotter.functions.geo import is_located
 from blotter.operators.ranking import top_n_per_group
@@ -56,7 +56,7 @@ def _run(spark, rows, keys, aggregates, name, output, checkpoint) -> DataFrame:
 
 
 def monthly_counts_stream(spark: SparkSession, data: DataLocation, max_files_per_trigger: int | None = None) -> DataFrame:
-    ts = parse_report_time(F.col("reported_at"))
+    ts = parse_report_calendar(F.col("reported_at"))
     return report_stream(spark, data, max_files_per_trigger).select(year_of(ts).alias("year"), month_of(ts).alias("month"))
 
 
