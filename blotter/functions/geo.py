@@ -25,3 +25,22 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 def is_located(lat: Column, lon: Column) -> Column:
     """True when both coordinates are known: non-NULL and non-zero (0 marks an unknown place)."""
     return lat.isNotNull() & lon.isNotNull() & (lat != 0) & (lon != 0)
+
+
+def whole_metres(km: Column) -> Column:
+    """A distance rounded to 3 decimals of a km, as whole metres (bigint) for exact sums."""
+    return F.round(F.round(km, 3) * 1000).cast("bigint")
+
+
+def km_from_metres(total_metres: Column) -> Column:
+    """A sum of whole metres in km: the double nearest the exact 3-decimal total."""
+    return total_metres / F.lit(1000.0)
+
+
+def mean_km_from_metres(total_metres: str, count: str) -> Column:
+    """Mean of ``count`` distances summing to ``total_metres`` (column names), in km rounded half up to 3 decimals.
+
+    Computed in integer arithmetic, ``(2 sum + n) div 2n`` metres, so the result
+    does not depend on the order in which partial sums were added.
+    """
+    return F.expr(f"(2 * {total_metres} + {count}) div (2 * {count})") / F.lit(1000.0)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_report_calendar, year_of
-from blotter.functions.geo import is_located
+from blotter.functions.geo import is_located, km_from_metres, mean_km_from_metres, whole_metres
 from blotter.operators.funnel import funnel
 from blotter.operators.stations import join_own_station, nearest_station_prec, own_station_km
 from blotter.sources.tables import DataLocation, read_reports, read_table
@@ -38,34 +38,41 @@ def located_with_station(reports: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def firearm_distances(spark: SparkSession, data: DataLocation) -> DataFrame:
-    """Located firearm reports with their own station and the distance rounded to metres."""
+    """Located firearm reports with their own station and the distance rounded to whole metres (``metres``)."""
     reports = read_reports(spark, data).where(is_firearm(F.col("weapon_code")))
     joined = located_with_station(reports, read_table(spark, data, "police_stations"))
-    return joined.withColumn("distance_km", F.round("distance_km", 3))
+    return joined.withColumn("metres", whole_metres(F.col("distance_km")))
 
 
 def division_avg_distance(spark: SparkSession, data: DataLocation, report: bool = True) -> DataFrame:
     """Per division: located firearm reports and their mean distance (km, 3 decimals) to the own station.
 
-    Each distance is rounded to 3 decimals before averaging. Ordered by count
-    descending, then division. With ``report`` the job's row-count funnel is logged first.
+    Each distance is rounded to 3 decimals before averaging; the mean comes from
+    an exact sum of whole metres, so it is the same however the partial sums were
+    combined. Ordered by count descending, then division. With ``report`` the
+    job's row-count funnel is logged first.
     """
     if report:
         for row in distance_join_funnel(spark, data).collect():
             log.info("distance job step %s: %d rows", row["step"], row["row_count"])
     per_division = firearm_distances(spark, data).groupBy("division").agg(
         F.count(F.lit(1)).alias("incidents_total"),
-        F.round(F.avg("distance_km"), 3).alias("AVERAGE_DISTANCE"),
+        F.sum("metres").alias("total_metres"),
     )
     return per_division.select(
-        F.col("division").alias("DIVISION"), "incidents_total", "AVERAGE_DISTANCE"
+        F.col("division").alias("DIVISION"),
+        "incidents_total",
+        mean_km_from_metres("total_metres", "incidents_total").alias("AVERAGE_DISTANCE"),
     ).orderBy(F.col("incidents_total").desc(), "DIVISION")
 
 
 def division_total_distance(spark: SparkSession, data: DataLocation) -> DataFrame:
-    """Per division: summed rounded distance of located firearm reports (not rounded again) and their count."""
+    """Per division: summed rounded distance of located firearm reports (not rounded again) and their count.
+
+    The sum is exact (whole metres as integers), then expressed in km.
+    """
     per_division = firearm_distances(spark, data).groupBy("division").agg(
-        F.sum("distance_km").alias("total_distance_km"),
+        km_from_metres(F.sum("metres")).alias("total_distance_km"),
         F.count(F.lit(1)).alias("incidents_total"),
     )
     return per_division.orderBy(F.col("incidents_total").desc(), "division")
@@ -83,10 +90,8 @@ def firearm_reports_by_division_year(spark: SparkSession, data: DataLocation) ->
     return (
         rows.where(F.col("year").isNotNull())
         .groupBy("division", "year")
-        .agg(
-            F.count(F.lit(1)).alias("incidents"),
-            F.round(F.avg("distance_km"), 3).alias("avg_distance_km"),
-        )
+        .agg(F.count(F.lit(1)).alias("incidents"), F.sum("metres").alias("total_metres"))
+        .select("division", "year", "incidents", mean_km_from_metres("total_metres", "incidents").alias("avg_distance_km"))
     )
 
 

@@ -12,7 +12,10 @@ WITH reports AS (
     FROM (SELECT *, CASE WHEN a0 > 1 THEN 1.0 ELSE a0 END AS a
           FROM (SELECT *, pow(sin((radians(y) - radians(lat)) / 2), 2) + cos(radians(lat)) * cos(radians(y)) * pow(sin((radians(x) - radians(lon)) / 2), 2) AS a0 FROM joined))
 )
-SELECT division AS DIVISION, COUNT(*) AS incidents_total, round(AVG(round(km, 3)), 3) AS AVERAGE_DISTANCE
-FROM measured WHERE weapon_code >= 100 AND weapon_code < 200
-GROUP BY ALL
+SELECT DIVISION, incidents_total, ((2 * total_metres + incidents_total) // (2 * incidents_total)) / 1000.0 AS AVERAGE_DISTANCE
+FROM (
+    SELECT division AS DIVISION, COUNT(*) AS incidents_total, SUM(CAST(round(round(km, 3) * 1000) AS BIGINT)) AS total_metres
+    FROM measured WHERE weapon_code >= 100 AND weapon_code < 200
+    GROUP BY ALL
+)
 ORDER BY incidents_total DESC, DIVISION

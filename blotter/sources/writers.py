@@ -8,6 +8,7 @@ storage every executor can reach.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -18,7 +19,12 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The shared work folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
+    """The shared work folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
+
+    A local-mode session without one gets a new temporary folder as its
+    checkpoint folder: all its executors run on this machine. A cluster session
+    without one is an error, since a machine-local folder would not be shared.
+    """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -26,6 +32,9 @@ def shared_work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-work-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "no shared work folder: set spark.checkpoint.dir to a folder on storage all executors can reach"
     )

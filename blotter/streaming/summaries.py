@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.dates import month_of, parse_report_calendar, year_of
 from blotter.functions.day_part import day_part
-from blotter.functions.geo import is_located
+from blotter.functions.geo import is_located, km_from_metres, whole_metres
 from blotter.operators.ranking import top_n_per_group
 from blotter.operators.stations import join_own_station, own_station_km
 from blotter.plans.day_part import STREET_PREMISE
@@ -112,9 +112,9 @@ def stream_division_distance(
     joined = join_own_station(reports, read_table(spark, data, "police_stations"))
     totals = _run(
         spark,
-        joined.select("division", F.round(own_station_km(), 3).alias("km")),
+        joined.select("division", whole_metres(own_station_km()).alias("metres")),
         ["division"],
-        [F.sum("km").alias("total_distance_km"), F.count(F.lit(1)).alias("incidents_total")],
+        [km_from_metres(F.sum("metres")).alias("total_distance_km"), F.count(F.lit(1)).alias("incidents_total")],
         "division_distance_state",
         output,
         checkpoint,
