@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import haversine_km
-from blotter.operators.bounded import broadcast_if_small, collect_bounded
+from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km
+from blotter.operators.bounded import at_most, broadcast_if_small, collect_bounded
 
-# Most stations inlined into the nearest-station expression of every row.
+# Most stations inlined into the nearest-station expression of every row; larger
+# station tables use the grid search.
 NEAREST_MAX_STATIONS = 5_000
+# Grid cell size (degrees) of the nearest-station grid search.
+GRID_CELL_DEG = 0.05
 
 
 def join_own_station(reports: DataFrame, stations: DataFrame) -> DataFrame:
@@ -55,3 +58,67 @@ def nearest_station_prec(lat: Column, lon: Column, stations: DataFrame) -> Colum
         return F.when(km < best["km"], F.struct(s["prec"].alias("prec"), km.alias("km"))).otherwise(best)
 
     return F.aggregate(candidates, start, closer)["prec"]
+
+
+def nearest_station_by_grid(points: DataFrame, stations: DataFrame, cell_deg: float = GRID_CELL_DEG) -> DataFrame:
+    """``points`` (with ``lat``, ``lon``) plus ``nearest_prec``, by an exact multi-resolution grid search.
+
+    In round k stations are bucketed into square cells of ``cell_deg · 2^k``
+    degrees, and each unresolved point is equi-joined to the stations of the 3×3
+    cells around its own (a range join by bucketing: nine cells per point, never
+    all stations). Its best candidate (smallest distance, then smaller ``prec``)
+    is final when it is closer than any place outside those cells can be: at
+    least ``R·Δφ`` to the nearest bounding parallel and ``R·asin(sin Δλ·cos φ)``
+    to the nearest bounding meridian. Other points retry with doubled cells;
+    once a cell spans 360° the nine cells hold every station. Each round's
+    leftovers are checkpointed to cut lineage. Points without coordinates get NULL.
+    """
+    indexed = points.withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
+    pending = indexed.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("_pid", "lat", "lon")
+    known = stations.where(F.col("y").isNotNull() & F.col("x").isNotNull())
+    resolved = None
+    size = cell_deg
+    while True:
+        whole_globe = size >= 360.0
+        cells = known.select(
+            F.floor(F.col("y") / size).cast("long").alias("ci"),
+            F.floor(F.col("x") / size).cast("long").alias("cj"),
+            F.col("prec").alias("s_prec"),
+            F.col("y").alias("s_lat"),
+            F.col("x").alias("s_lon"),
+        )
+        nine = F.array(
+            *[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di in (-1, 0, 1) for dj in (-1, 0, 1)]
+        )
+        around = pending.select("_pid", "lat", "lon", F.explode(nine).alias("off")).select(
+            "_pid",
+            "lat",
+            "lon",
+            (F.floor(F.col("lat") / size).cast("long") + F.col("off.di")).alias("ci"),
+            (F.floor(F.col("lon") / size).cast("long") + F.col("off.dj")).alias("cj"),
+        )
+        km = haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
+        best = (
+            around.join(cells, ["ci", "cj"], "inner")
+            .groupBy("_pid", "lat", "lon")
+            .agg(F.min(F.struct(km.alias("km"), F.col("s_prec").alias("prec"))).alias("best"))
+        )
+        base_i = F.floor(F.col("lat") / size)
+        base_j = F.floor(F.col("lon") / size)
+        south = F.col("lat") - (base_i - 1) * size
+        north = (base_i + 2) * size - F.col("lat")
+        west = F.col("lon") - (base_j - 1) * size
+        east = (base_j + 2) * size - F.col("lon")
+        lat_gap = F.radians(F.least(south, north))
+        lon_gap = F.radians(F.least(west, east, F.lit(90.0)))
+        outside_km = EARTH_RADIUS_KM * F.least(lat_gap, F.asin(F.sin(lon_gap) * F.cos(F.radians(F.col("lat")))))
+        final = F.lit(True) if whole_globe else F.col("best.km") < outside_km
+        decided = best.where(final).select("_pid", F.col("best.prec").alias("nearest_prec")).checkpoint()
+        resolved = decided if resolved is None else resolved.unionByName(decided)
+        if whole_globe:
+            break
+        pending = pending.join(decided.select("_pid"), "_pid", "left_anti").checkpoint()
+        if pending.limit(1).count() == 0:
+            break
+        size *= 2
+    return indexed.join(resolved, "_pid", "left").drop("_pid")

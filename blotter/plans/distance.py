@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import parse_report_calendar, year_of
 from blotter.functions.geo import is_located, km_from_metres, mean_km_from_metres, whole_metres
 from blotter.operators.funnel import funnel
-from blotter.operators.stations import join_own_station, nearest_station_prec, own_station_km
+from blotter.operators.bounded import at_most
+from blotter.operators.stations import (
+    NEAREST_MAX_STATIONS,
+    join_own_station,
+    nearest_station_by_grid,
+    nearest_station_prec,
+    own_station_km,
+)
 from blotter.sources.tables import DataLocation, read_reports, read_table
 
 log = logging.getLogger(__name__)
@@ -122,8 +129,9 @@ def nearest_station_mismatch(spark: SparkSession, data: DataLocation) -> DataFra
     """Per own-station division: located reports, and those nearer to another station than their own.
 
     Reports are first reduced to distinct (area, lat, lon) places with counts, so
-    the nearest-station search runs once per place; the search itself is one
-    expression over the inlined station list (ties to the smaller ``prec``).
+    the nearest-station search runs once per place. Up to a size-checked bound the
+    search is one expression over the inlined station list; larger station tables
+    use the exact grid search. Ties go to the smaller ``prec``.
     """
     stations = read_table(spark, data, "police_stations")
     places = (
@@ -133,8 +141,11 @@ def nearest_station_mismatch(spark: SparkSession, data: DataLocation) -> DataFra
         .agg(F.count(F.lit(1)).alias("n"))
     )
     own = join_own_station(places, stations)
-    nearest = nearest_station_prec(F.col("lat"), F.col("lon"), stations)
-    flagged = own.withColumn("mismatch", ~F.equal_null(nearest, F.col("area")))
+    if at_most(stations, NEAREST_MAX_STATIONS):
+        with_nearest = own.withColumn("nearest_prec", nearest_station_prec(F.col("lat"), F.col("lon"), stations))
+    else:
+        with_nearest = nearest_station_by_grid(own, stations)
+    flagged = with_nearest.withColumn("mismatch", ~F.equal_null(F.col("nearest_prec"), F.col("area")))
     return flagged.groupBy("division").agg(
         F.sum("n").alias("located"),
         F.coalesce(F.sum(F.when(F.col("mismatch"), F.col("n"))), F.lit(0)).cast("bigint").alias("mismatched"),

@@ -206,3 +206,34 @@ def test_zip_income_ranks_mirror_each_other(spark, make_tables):
     data = make_tables(zip_income=rows)
     got = {r[0]: (r[2], r[3]) for r in geocodes.zip_income_rank(spark, data).collect()}
     assert got == {90003: (1, 3), 90001: (2, 2), 90002: (3, 1)}
+
+
+def test_grid_search_matches_inline_nearest_station(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from blotter.functions.geo import is_located
+    from blotter.operators.stations import nearest_station_by_grid, nearest_station_prec
+    from blotter.sources.tables import read_reports, read_table
+
+    stations = read_table(spark, sf001, "police_stations")
+    places = (
+        read_reports(spark, sf001)
+        .where(is_located(F.col("lat"), F.col("lon")))
+        .select("lat", "lon")
+        .distinct()
+    )
+    # Made-up far-away points so the search has to widen its cells many times.
+    extra = spark.createDataFrame([(0.001, 0.001), (-60.0, 120.0), (34.05, -118.25), (None, -118.0)], "lat double, lon double")
+    points = places.unionByName(extra)
+    inline = {(r["lat"], r["lon"]): r["p"] for r in points.select("lat", "lon", nearest_station_prec(F.col("lat"), F.col("lon"), stations).alias("p")).collect()}
+    grid = {(r["lat"], r["lon"]): r["nearest_prec"] for r in nearest_station_by_grid(points, stations, cell_deg=0.01).collect()}
+    assert grid == {k: (v if k[0] is not None else None) for k, v in inline.items()}
+
+
+def test_nearest_station_mismatch_grid_path(spark, sf001, monkeypatch):
+    import blotter.plans.distance as dist
+
+    inline = sorted(tuple(r) for r in dist.nearest_station_mismatch(spark, sf001).collect())
+    monkeypatch.setattr(dist, "NEAREST_MAX_STATIONS", 0)
+    grid = sorted(tuple(r) for r in dist.nearest_station_mismatch(spark, sf001).collect())
+    assert grid == inline
