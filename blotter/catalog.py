@@ -13,7 +13,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import approx, day_part, distance, exports, geocodes, income, months, quality, reports
+from blotter.plans import approx, day_part, distance, exports, geocodes, income, months, quality, reports, victims
 from blotter.streaming import ingest, late_data, summaries
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -74,6 +74,9 @@ QUERIES: dict[str, Query] = {
     "infer_report_csv_schema": exports.infer_report_csv_schema,
     "approx_distinct_locations_per_area": approx.approx_distinct_locations_per_area,
     "approx_top_locations": approx.approx_top_locations,
+    "weapon_share_by_division": distance.weapon_share_by_division,
+    "status_changes_by_area": quality.status_changes_by_area,
+    "victim_age_bands": victims.victim_age_bands,
     "stream_ingest_reports": ingest.stream_ingest_reports,
     "stream_busiest_months": summaries.stream_busiest_months,
     "stream_day_part_counts": summaries.stream_day_part_counts,

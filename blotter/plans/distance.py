@@ -193,3 +193,25 @@ def distance_join_funnel(spark: SparkSession, data: DataLocation) -> DataFrame:
             (stations.agg(F.count(F.lit(1)).alias("stations")), ["stations"]),
         ]
     )
+
+
+def weapon_share_by_division(spark: SparkSession, data: DataLocation) -> DataFrame:
+    """Per own-station division and report year: reports with a firearm, another weapon or none recorded.
+
+    ``firearm_share`` is firearm reports over all reports of the group (4
+    decimals). Reports without a station or a parseable report date are left out.
+    """
+    from blotter.functions.dates import parse_report_calendar, year_of
+
+    reports = read_reports(spark, data).select(
+        "area", "weapon_code", year_of(parse_report_calendar(F.col("reported_at"))).alias("year")
+    )
+    joined = join_own_station(reports.where(F.col("year").isNotNull()), read_table(spark, data, "police_stations"))
+    code = F.col("weapon_code")
+    counts = joined.groupBy("division", "year").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_if(is_firearm(code)).alias("firearm"),
+        F.count_if(code.isNotNull() & ~is_firearm(code)).alias("other_weapon"),
+        F.count_if(code.isNull()).alias("no_weapon"),
+    )
+    return counts.withColumn("firearm_share", F.round(F.col("firearm") / F.col("reports"), 4))

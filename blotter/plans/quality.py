@@ -112,3 +112,24 @@ def area_name_drift(spark: SparkSession, data: DataLocation) -> DataFrame:
     """(area, source, area_name, reports): every exact spelling of each area number per file."""
     rows = read_reports(spark, data, with_source=True)
     return rows.groupBy("area", "source", "area_name").agg(F.count(F.lit(1)).alias("reports"))
+
+
+def status_changes_by_area(spark: SparkSession, data: DataLocation) -> DataFrame:
+    """Republished reports whose newer file changed the status, per older-file area and status change.
+
+    One row per (area, status_from, status_to) with the number of report numbers
+    changed that way; NULL statuses count as values. Both files are reduced to one
+    row per (number, status) before the join.
+    """
+    hist = (
+        read_table(spark, data, "reports_hist")
+        .groupBy("incident_id")
+        .agg(F.any_value("area").alias("area"), F.any_value("status").alias("status_from"))
+    )
+    current = (
+        read_table(spark, data, "reports_current")
+        .select("incident_id", F.col("status").alias("status_to"))
+        .distinct()
+    )
+    changed = current.join(hist, "incident_id", "inner").where(~F.equal_null(F.col("status_from"), F.col("status_to")))
+    return changed.groupBy("area", "status_from", "status_to").agg(F.count(F.lit(1)).alias("reports"))
