@@ -12,6 +12,7 @@ The session comes from ``SparkSession.builder``, so ``spark-submit`` settings
 from __future__ import annotations
 
 import argparse
+import logging
 import os
 import sys
 
@@ -53,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if not args.data and not args.table:
         parser.error("give --data or --table")
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName(f"blotter {args.query}").getOrCreate()
     result = QUERIES[args.query](spark, _data_location(args))
     if args.output:
