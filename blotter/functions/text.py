@@ -31,3 +31,13 @@ def parse_coordinate(text: Column) -> Column:
 def normalize_address(text: Column) -> Column:
     """Street address with outer blanks removed and every run of blanks made one."""
     return F.regexp_replace(F.trim(text), " {2,}", " ")
+
+
+def coordinate_key(lat: Column, lon: Column) -> Column:
+    """Text key ``lat,lon`` with both parts at 4 fixed decimals; NULL when either part is NULL.
+
+    Fixed decimals make ``34.1`` and ``34.10`` the same key in every engine.
+    """
+    return F.concat(
+        lat.cast("decimal(9,4)").cast("string"), F.lit(","), lon.cast("decimal(9,4)").cast("string")
+    )

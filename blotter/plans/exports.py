@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.operators.ranking import top_n_per_group
 from blotter.sources.csv_text import (
+    CSV_READ_OPTIONS,
     EXPORT_COLUMNS,
+    EXPORT_TYPES,
     FIELD_COUNT,
     OK,
     export_records,
@@ -65,6 +68,28 @@ def csv_to_parquet(spark: SparkSession, data: DataLocation, target: str | None =
     return spark.read.parquet(target)
 
 
+def csv_files_to_parquet(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Convert CSV export files (header line, 28 columns) into one typed Parquet table at ``target``.
+
+    The same job as :func:`csv_to_parquet` for exports kept as files: Spark's CSV
+    reader splits the files across tasks, binds the declared export schema by
+    position (so ``AREA `` with a trailing blank needs no care), skips blank lines,
+    fills missing trailing fields with NULL, drops extra ones and turns
+    unparseable numbers into NULL. Fails, leaving the target unchanged, if it exists.
+    """
+    raw = T.StructType([T.StructField(c, T.StringType(), True) for c in EXPORT_COLUMNS])
+    text = spark.read.schema(raw).options(**CSV_READ_OPTIONS).option("header", True).csv(source)
+    typed = text.select(
+        *[
+            (F.col(c).try_cast(EXPORT_TYPES[c]) if c in EXPORT_TYPES else F.col(c)).alias(c)
+            for c in EXPORT_COLUMNS
+        ]
+    )
+    target = target or fresh_output_path(spark, "exports_parquet")
+    write_parquet_new(typed, target)
+    return spark.read.parquet(target)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-header line with its status: blank, too_few_fields, too_many_fields or ok."""
     return lines.where(F.col("line_no") > 1).withColumn("status", line_status(F.col("line")))

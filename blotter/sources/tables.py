@@ -6,7 +6,9 @@ filters down without reading footers twice.
 
 ``data`` arguments are either a folder holding ``<table>.parquet`` files or a
 mapping from table name to a path (a file, folder or glob), so every query can
-be pointed at arbitrary input paths.
+be pointed at arbitrary input paths. A path ending in ``.csv`` (a file, a folder
+or a ``*.csv`` glob) is read as CSV with a header line: the declared schema binds
+columns by position, so raw header spellings such as ``AREA `` do not matter.
 """
 
 from __future__ import annotations
@@ -108,9 +110,19 @@ def table_path(data: DataLocation, name: str) -> str:
     return os.path.join(data, f"{name}.parquet")
 
 
+def is_csv_path(path: str) -> bool:
+    return path.rstrip("/").lower().endswith(".csv")
+
+
 def read_table(spark: SparkSession, data: DataLocation, name: str) -> DataFrame:
-    """Read one table as Parquet with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data, name))
+    """Read one table with its declared schema, as Parquet or (for ``.csv`` paths) as CSV."""
+    path = table_path(data, name)
+    reader = spark.read.schema(SCHEMAS[name])
+    if is_csv_path(path):
+        from blotter.sources.csv_text import CSV_READ_OPTIONS
+
+        return reader.options(**CSV_READ_OPTIONS).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return reader.parquet(path)
 
 
 def hhmm(col: Column) -> Column:

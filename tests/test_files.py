@@ -125,3 +125,78 @@ def test_clean_reports_is_partitioned_by_year(spark, make_tables, scratch):
         "report_year=2010",
         "report_year=__HIVE_DEFAULT_PARTITION__",
     ]
+
+
+def _write_export_files(folder, lines):
+    by_file = {}
+    for r in sorted(lines, key=lambda r: (r["file_name"], r["line_no"])):
+        by_file.setdefault(r["file_name"], []).append(r["line"])
+    os.makedirs(folder)
+    for i, (_, text) in enumerate(sorted(by_file.items())):
+        with open(os.path.join(folder, f"export{i}.csv"), "w") as fh:
+            fh.write("\n".join(text) + "\n")
+
+
+def test_csv_files_to_parquet_matches_line_conversion(spark, test_data_root, scratch):
+    sf = os.path.join(test_data_root, "sf0.001")
+    lines = read_table(spark, sf, "report_csv_lines").collect()
+    source = os.path.join(scratch, uuid.uuid4().hex)
+    _write_export_files(source, lines)
+    got = exports.csv_files_to_parquet(spark, source, os.path.join(scratch, uuid.uuid4().hex))
+    want = exports.csv_to_parquet(spark, sf, os.path.join(scratch, uuid.uuid4().hex))
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect()), key=_key) == sorted(map(tuple, want.collect()), key=_key)
+
+
+def test_tables_read_from_csv_equal_parquet(spark, test_data_root, scratch):
+    from blotter.sources.csv_text import CSV_OPTIONS
+    from blotter.sources.tables import SCHEMAS
+
+    sf = os.path.join(test_data_root, "odd")
+    paths = {}
+    for name in SCHEMAS:
+        path = os.path.join(scratch, uuid.uuid4().hex, f"{name}.csv")
+        read_table(spark, sf, name).write.options(**CSV_OPTIONS).option("header", True).csv(path)
+        paths[name] = path
+    for name in SCHEMAS:
+        assert sorted(map(tuple, read_table(spark, paths, name).collect()), key=_key) == sorted(
+            map(tuple, read_table(spark, sf, name).collect()), key=_key
+        ), name
+
+
+def test_infer_report_csv_schema_matches_python(spark, test_data_root):
+    sf = os.path.join(test_data_root, "sf0.001")
+    lines = read_table(spark, sf, "report_csv_lines").collect()
+    values = [[] for _ in range(28)]
+    for r in lines:
+        if r["line_no"] == 1 or not r["line"].strip():
+            continue
+        fields = (next(csv.reader([r["line"]])) + [""] * 28)[:28]
+        for i, v in enumerate(fields):
+            values[i].append(None if v == "" else v)
+
+    def kind(vs):
+        present = [v for v in vs if v is not None]
+        if not present:
+            return "string"
+
+        def fits(v, lo, hi):
+            try:
+                return lo <= int(v.strip()) <= hi and v.strip().lstrip("+-").isdigit()
+            except ValueError:
+                return False
+
+        if all(fits(v, -(2**31), 2**31 - 1) for v in present):
+            return "int"
+        if all(fits(v, -(2**63), 2**63 - 1) for v in present):
+            return "bigint"
+        try:
+            [float(v) for v in present]
+            return "double"
+        except ValueError:
+            return "string"
+
+    got = {r["position"]: (r["column_name"], r["data_type"], r["values"], r["nulls"]) for r in exports.infer_report_csv_schema(spark, sf).collect()}
+    for i, vs in enumerate(values):
+        present = sum(v is not None for v in vs)
+        assert got[i] == (EXPORT_COLUMNS[i], kind(vs), present, len(vs) - present), i

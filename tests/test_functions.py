@@ -150,3 +150,11 @@ def test_header_names():
     assert column_name("Part 1-2") == "Part_1_2"
     assert column_name("AREA ") == "AREA"
     assert column_name("Date Rptd") == "Date_Rptd"
+
+
+def test_coordinate_key(spark):
+    from blotter.functions.text import coordinate_key
+
+    df = spark.createDataFrame([(34.1, -118.25), (34.10, -118.2500), (None, 1.0)], "a double, b double")
+    got = [r[0] for r in df.select(coordinate_key(F.col("a"), F.col("b"))).collect()]
+    assert got == ["34.1000,-118.2500", "34.1000,-118.2500", None]
