@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km
-from blotter.operators.bounded import at_most, broadcast_if_small, collect_bounded
+from blotter.operators.bounded import broadcast_if_small, collect_bounded
 
 # Most stations inlined into the nearest-station expression of every row; larger
 # station tables use the grid search.
@@ -15,12 +15,13 @@ NEAREST_MAX_STATIONS = 5_000
 GRID_CELL_DEG = 0.05
 
 
-def join_own_station(reports: DataFrame, stations: DataFrame) -> DataFrame:
+def join_own_station(reports: DataFrame, stations: DataFrame, known_small: bool = False) -> DataFrame:
     """Reports joined to the station whose ``prec`` equals their ``area`` (inner join).
 
     Adds ``division``, ``station_lat`` (y) and ``station_lon`` (x). The station
-    table is size-checked and broadcast, so the reports are never shuffled for
-    this join and a hot area costs nothing extra.
+    table is size-checked (or ``known_small`` when the caller already proved it)
+    and broadcast, so the reports are never shuffled for this join and a hot
+    area costs nothing extra.
     """
     side = stations.select(
         F.col("prec").alias("area"),
@@ -28,7 +29,7 @@ def join_own_station(reports: DataFrame, stations: DataFrame) -> DataFrame:
         F.col("y").alias("station_lat"),
         F.col("x").alias("station_lon"),
     )
-    return reports.join(broadcast_if_small(side), "area", "inner")
+    return reports.join(F.broadcast(side) if known_small else broadcast_if_small(side), "area", "inner")
 
 
 def own_station_km(lat: str = "lat", lon: str = "lon") -> Column:
@@ -36,14 +37,24 @@ def own_station_km(lat: str = "lat", lon: str = "lon") -> Column:
     return haversine_km(F.col(lat), F.col(lon), F.col("station_lat"), F.col("station_lon"))
 
 
-def nearest_station_prec(lat: Column, lon: Column, stations: DataFrame) -> Column:
+def station_rows_if_few(stations: DataFrame, max_rows: int = NEAREST_MAX_STATIONS) -> list | None:
+    """(prec, y, x) rows of the stations when there are at most ``max_rows``, else None (one bounded read)."""
+    rows = stations.select("prec", "y", "x").limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
+def nearest_station_prec(lat: Column, lon: Column, stations: DataFrame | list) -> Column:
     """``prec`` of the station nearest to (lat, lon), ties to the smaller ``prec``.
 
-    The size-checked station list is inlined as an array literal and folded with
-    ``aggregate``, so each row is compared with every station inside one
-    expression: no join, no pairs materialized as rows.
+    The size-checked station list (a frame, or rows from :func:`station_rows_if_few`)
+    is inlined as an array literal and folded with ``aggregate``, so each row is
+    compared with every station inside one expression: no join, no pairs
+    materialized as rows.
     """
-    rows = collect_bounded(stations.select("prec", "y", "x"), NEAREST_MAX_STATIONS, "police_stations")
+    if isinstance(stations, DataFrame):
+        rows = collect_bounded(stations.select("prec", "y", "x"), NEAREST_MAX_STATIONS, "police_stations")
+    else:
+        rows = stations
     rows = sorted(rows, key=lambda r: r["prec"])
     candidates = F.array(
         *[

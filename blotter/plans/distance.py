@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import parse_report_calendar, year_of
 from blotter.functions.geo import is_located, km_from_metres, mean_km_from_metres, whole_metres
 from blotter.operators.funnel import funnel
-from blotter.operators.bounded import at_most
 from blotter.operators.stations import (
     NEAREST_MAX_STATIONS,
     join_own_station,
     nearest_station_by_grid,
     nearest_station_prec,
     own_station_km,
+    station_rows_if_few,
 )
 from blotter.sources.tables import DataLocation, read_reports, read_table
 
@@ -140,11 +140,12 @@ def nearest_station_mismatch(spark: SparkSession, data: DataLocation) -> DataFra
         .groupBy("area", "lat", "lon")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    own = join_own_station(places, stations)
-    if at_most(stations, NEAREST_MAX_STATIONS):
-        with_nearest = own.withColumn("nearest_prec", nearest_station_prec(F.col("lat"), F.col("lon"), stations))
+    rows = station_rows_if_few(stations, NEAREST_MAX_STATIONS)
+    if rows is not None:
+        own = join_own_station(places, stations, known_small=True)
+        with_nearest = own.withColumn("nearest_prec", nearest_station_prec(F.col("lat"), F.col("lon"), rows))
     else:
-        with_nearest = nearest_station_by_grid(own, stations)
+        with_nearest = nearest_station_by_grid(join_own_station(places, stations), stations)
     flagged = with_nearest.withColumn("mismatch", ~F.equal_null(F.col("nearest_prec"), F.col("area")))
     return flagged.groupBy("division").agg(
         F.sum("n").alias("located"),

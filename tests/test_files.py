@@ -15,7 +15,7 @@ from blotter.sources.tables import read_table
 
 
 def _expected_records(lines):
-    """Parse the export lines with Python's csv module: the brute-force reference."""
+    """Parse the export lines with Python's csv module: the brute-force expectation."""
     out = []
     for r in lines:
         if r["line_no"] == 1 or not r["line"].strip():
