@@ -71,8 +71,13 @@ def start_csv_exports(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(_typed(batch.where(F.col("status") == OK)), records, batch_id)
-        append_batch(batch.where(F.col("status") != OK).select("file_name", "line", "status"), quarantine, batch_id)
+        # Both tables come from one read of the batch's files.
+        batch.persist()
+        try:
+            append_batch(_typed(batch.where(F.col("status") == OK)), records, batch_id)
+            append_batch(batch.where(F.col("status") != OK).select("file_name", "line", "status"), quarantine, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (
         export_line_stream(spark, landing, max_files_per_trigger)
