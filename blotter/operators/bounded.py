@@ -16,7 +16,7 @@ def at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None, bound: DataFrame | None = None) -> DataFrame:
     """``df`` marked for broadcast when a count proves it holds at most ``max_rows`` rows.
 
     ``bound`` is a table known to hold at least as many rows as ``df`` (for example
@@ -25,7 +25,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound:
     the bound the join stays a shuffle join, where adaptive execution can still
     split skewed partitions.
     """
-    if at_most(bound if bound is not None else df, max_rows):
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    if at_most(bound if bound is not None else df, limit):
         return F.broadcast(df)
     return df
 

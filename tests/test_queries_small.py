@@ -237,3 +237,29 @@ def test_nearest_station_mismatch_grid_path(spark, sf001, monkeypatch):
     monkeypatch.setattr(dist, "NEAREST_MAX_STATIONS", 0)
     grid = sorted(tuple(r) for r in dist.nearest_station_mismatch(spark, sf001).collect())
     assert grid == inline
+
+
+@pytest.mark.parametrize("name", ["reverse_geocode_reports", "descent_bottom_income", "geocode_coverage", "division_total_distance"])
+def test_shuffle_join_path_gives_the_same_rows(spark, sf001, monkeypatch, name):
+    import blotter.operators.bounded as bounded
+    from blotter.catalog import QUERIES
+
+    broadcast_rows = sorted(map(tuple, QUERIES[name](spark, sf001).collect()), key=str)
+    monkeypatch.setattr(bounded, "BROADCAST_MAX_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        import contextlib
+        import io
+
+        df = QUERIES[name](spark, sf001)
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        plan = out.getvalue()
+        shuffled = sorted(map(tuple, df.collect()), key=str)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert shuffled == broadcast_rows
