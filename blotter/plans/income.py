@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_report_calendar, year_of
@@ -87,16 +87,28 @@ def descent_in_extreme_zips(spark: SparkSession, data: DataLocation, year: int =
     """Victims of ``year`` per descent label in the three richest and three poorest ZIP codes.
 
     Candidate ZIPs have a known income and at least one joined report; ties go to
-    the smaller ZIP. The six band ZIPs are a bounded, broadcast side.
+    the smaller ZIP. The joined rows are aggregated once to (ZIP, income,
+    descent), a small table bounded by the ZIP income table times the descent
+    codes; ``dense_rank`` over (income, ZIP) then ranks the ZIPs in both
+    directions on that aggregate, and each row is counted in the bands its ZIP
+    falls in. One scan of the reports, no self-join.
     """
-    joined = victims_by_place_income(spark, data, year)
-    candidates = joined.where(F.col("income").isNotNull()).select("zip_code", "income").distinct()
-    top = candidates.orderBy(F.col("income").desc(), "zip_code").limit(EXTREME_COUNT)
-    bottom = candidates.orderBy(F.col("income").asc(), "zip_code").limit(EXTREME_COUNT)
-    bands = top.select("zip_code", F.lit("top").alias("income_band")).unionByName(
-        bottom.select("zip_code", F.lit("bottom").alias("income_band"))
+    per_zip = (
+        victims_by_place_income(spark, data, year)
+        .where(F.col("income").isNotNull())
+        .groupBy("zip_code", "income", "descent")
+        .agg(F.sum("victims").alias("victims"))
+    )
+    richest = F.dense_rank().over(Window.orderBy(F.col("income").desc(), F.col("zip_code").asc()))
+    poorest = F.dense_rank().over(Window.orderBy(F.col("income").asc(), F.col("zip_code").asc()))
+    ranked = per_zip.select("descent", "victims", richest.alias("top_rank"), poorest.alias("bottom_rank"))
+    bands = F.array(
+        F.when(F.col("top_rank") <= EXTREME_COUNT, F.lit("top")),
+        F.when(F.col("bottom_rank") <= EXTREME_COUNT, F.lit("bottom")),
+    )
+    in_band = ranked.select("descent", "victims", F.explode(bands).alias("income_band")).where(
+        F.col("income_band").isNotNull()
     )
-    in_band = joined.join(F.broadcast(bands), "zip_code", "inner")
     return in_band.groupBy(
         "income_band", descent_label(F.col("descent")).alias("Victim_Descent_Detailed")
     ).agg(F.sum("victims").alias("total_victims"))

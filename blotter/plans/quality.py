@@ -88,7 +88,7 @@ def null_profile_reports(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 
 # Basic value checks of report rows, each a predicate that is true for a failing row.
-def _checks() -> dict:
+def _value_checks() -> dict:
     t = hhmm(F.col("time_occ"))
     return {
         "bad_reported_at": parse_report_time(F.col("reported_at")).isNull(),
@@ -101,7 +101,7 @@ def _checks() -> dict:
 
 def invalid_value_counts(spark: SparkSession, data: DataLocation) -> DataFrame:
     """(check, failing_rows) for each basic value check over all report rows, in one scan."""
-    checks = _checks()
+    checks = _value_checks()
     wide = read_reports(spark, data).agg(*[F.count_if(pred).alias(name) for name, pred in checks.items()])
     return steps_to_rows(wide, list(checks)).select(
         F.col("step").alias("check"), F.col("row_count").alias("failing_rows")
