@@ -24,6 +24,7 @@ from blotter.operators.stations import (
     own_station_km,
     station_rows_if_few,
 )
+from blotter.operators.bounded import broadcast_if_small
 from blotter.sources.tables import DataLocation, read_reports, read_table
 
 log = logging.getLogger(__name__)
@@ -173,24 +174,33 @@ def area_station_audit(spark: SparkSession, data: DataLocation) -> DataFrame:
 def distance_join_funnel(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Row counts of the division distance job: reports, firearm, located, joined, stations.
 
-    The filter counts come from one conditional-count pass; the join count from
-    the located firearm reports aggregated per area and matched to the stations.
+    One scan of the reports counts each filter step per area; a left join of
+    those per-area counts to the stations gives the join count.
     """
-    reports = read_reports(spark, data)
     stations = read_table(spark, data, "police_stations")
     firearm = is_firearm(F.col("weapon_code"))
     located = firearm & is_located(F.col("lat"), F.col("lon"))
-    counts = reports.agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.count_if(firearm).alias("firearm"),
-        F.count_if(located).alias("located"),
+    per_area = (
+        read_reports(spark, data)
+        .groupBy("area")
+        .agg(
+            F.count(F.lit(1)).alias("n_all"),
+            F.count_if(firearm).alias("n_firearm"),
+            F.count_if(located).alias("n_located"),
+        )
+    )
+    # Stations per precinct: the inner join gives one row per matching station.
+    prec = stations.groupBy(F.col("prec").alias("area")).agg(F.count(F.lit(1)).alias("stations_here"))
+    per_area = per_area.join(broadcast_if_small(prec), "area", "left")
+    counts = per_area.agg(
+        F.coalesce(F.sum("n_all"), F.lit(0)).alias("reports"),
+        F.coalesce(F.sum("n_firearm"), F.lit(0)).alias("firearm"),
+        F.coalesce(F.sum("n_located"), F.lit(0)).alias("located"),
+        F.coalesce(F.sum(F.col("n_located") * F.col("stations_here")), F.lit(0)).alias("joined"),
     )
-    per_area = reports.where(located).groupBy("area").agg(F.count(F.lit(1)).alias("n"))
-    joined = join_own_station(per_area, stations).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("joined"))
     return funnel(
         [
-            (counts, ["reports", "firearm", "located"]),
-            (joined, ["joined"]),
+            (counts, ["reports", "firearm", "located", "joined"]),
             (stations.agg(F.count(F.lit(1)).alias("stations")), ["stations"]),
         ]
     )

@@ -164,33 +164,39 @@ def geocode_coverage(spark: SparkSession, data: DataLocation) -> DataFrame:
 def income_join_funnel(spark: SparkSession, data: DataLocation, year: int = DEFAULT_YEAR) -> DataFrame:
     """Row counts of the income-by-descent job: inputs, the year and descent filters, and the join.
 
-    Steps: income, geocodes, reports, year_<year>, with_descent, joined. The joined
-    count is the sum over places of (reports there) x (geocode-income matches
-    there), computed without materializing the joined rows.
+    Steps: income, geocodes, reports, year_<year>, with_descent, joined. One scan
+    of the reports counts every step per coordinate pair; a left join to the
+    number of geocode-income matches per pair then gives the joined count as
+    the sum of (reports there) x (matches there), without materializing joined rows.
     """
     ts = parse_report_calendar(F.col("reported_at"))
     in_year = year_of(ts) == year
     with_descent = in_year & F.col("descent").isNotNull()
     year_step = f"year_{year}"
-    reports = read_reports(spark, data)
-    counts = reports.agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.count_if(in_year).alias(year_step),
-        F.count_if(with_descent).alias("with_descent"),
+    per_place = (
+        read_reports(spark, data)
+        .groupBy("lat", "lon")
+        .agg(
+            F.count(F.lit(1)).alias("n_all"),
+            F.count_if(in_year).alias("n_year"),
+            F.count_if(with_descent).alias("n_descent"),
+        )
     )
-    places = reports.where(with_descent).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
     geo_raw = read_table(spark, data, "geo_points")
     income_raw = read_table(spark, data, "zip_income")
     matches = geocode_income(geo_raw, income_raw).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("m"))
-    joined = join_on_coordinates(places, matches, bound=geo_raw).agg(
-        F.coalesce(F.sum(F.col("n") * F.col("m")), F.lit(0)).alias("joined")
+    joined = per_place.join(broadcast_if_small(matches, bound=geo_raw), ["lat", "lon"], "left")
+    counts = joined.agg(
+        F.coalesce(F.sum("n_all"), F.lit(0)).alias("reports"),
+        F.coalesce(F.sum("n_year"), F.lit(0)).alias(year_step),
+        F.coalesce(F.sum("n_descent"), F.lit(0)).alias("with_descent"),
+        F.coalesce(F.sum(F.col("n_descent") * F.col("m")), F.lit(0)).alias("joined"),
     )
     return funnel(
         [
             (income_raw.agg(F.count(F.lit(1)).alias("income")), ["income"]),
             (geo_raw.agg(F.count(F.lit(1)).alias("geocodes")), ["geocodes"]),
-            (counts, ["reports", year_step, "with_descent"]),
-            (joined, ["joined"]),
+            (counts, ["reports", year_step, "with_descent", "joined"]),
         ]
     )
 

@@ -263,3 +263,14 @@ def test_shuffle_join_path_gives_the_same_rows(spark, sf001, monkeypatch, name):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan
     assert shuffled == broadcast_rows
+
+
+def test_distance_funnel_with_a_repeated_precinct(spark, make_tables):
+    stations = [
+        {"x": -118.0, "y": 34.0, "fid": 1, "division": "A", "location": "x", "prec": 1},
+        {"x": -118.1, "y": 34.1, "fid": 2, "division": "A2", "location": "y", "prec": 1},
+    ]
+    rows = [report(1, weapon_code=120), report(2, weapon_code=120, area=5), report(3, weapon_code=None)]
+    data = make_tables(reports_hist=rows, police_stations=stations)
+    funnel = {r["step"]: r["row_count"] for r in distance.distance_join_funnel(spark, data).collect()}
+    assert funnel == {"reports": 3, "firearm": 2, "located": 2, "joined": 2, "stations": 2}
