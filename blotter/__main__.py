@@ -4,6 +4,8 @@
     python -m blotter run busiest_months --data /data/crime
     python -m blotter run busiest_months --table reports_hist=/in/hist --table reports_current=/in/current
     python -m blotter run top_locations --data /data/crime --output /out/top_locations
+    python -m blotter run csv_to_parquet --table report_csv_lines=/in/lines --arg target=/out/exports
+    python -m blotter run victims_per_zip --data /data/crime --arg year=2016
 
 The session comes from ``SparkSession.builder``, so ``spark-submit`` settings
 (master, executors, ``spark.checkpoint.dir``) apply unchanged.
@@ -34,6 +36,14 @@ def _data_location(args):
     return paths
 
 
+def _keyword_args(items: list[str]) -> dict:
+    out = {}
+    for item in items:
+        key, _, value = item.partition("=")
+        out[key] = int(value) if value.lstrip("-").isdigit() else value
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="blotter", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
@@ -44,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--table", action="append", help="NAME=PATH of one input table (repeatable)")
     run.add_argument("--output", help="write the result as Parquet here (must not exist)")
     run.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
+    run.add_argument("--arg", action="append", default=[], help="KEY=VALUE keyword argument of the query (repeatable)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -55,8 +66,9 @@ def main(argv: list[str] | None = None) -> int:
     if not args.data and not args.table:
         parser.error("give --data or --table")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = SparkSession.builder.appName(f"blotter {args.query}").getOrCreate()
-    result = QUERIES[args.query](spark, _data_location(args))
+    result = QUERIES[args.query](spark, _data_location(args), **_keyword_args(args.arg))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
