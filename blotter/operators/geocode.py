@@ -23,14 +23,15 @@ def clean_income(zip_income: DataFrame) -> DataFrame:
     return zip_income.select("zip_code", "community", parse_income(F.col("median_income")).alias("income"))
 
 
-def geocode_income(geo_points: DataFrame, zip_income: DataFrame) -> DataFrame:
+def geocode_income(geo_points: DataFrame, zip_income: DataFrame, income_bound: DataFrame | None = None) -> DataFrame:
     """One row per matching (geocode row, income row): (lat, lon, zip_code, income).
 
-    ZIP incomes describe one city, so the income side is broadcast after a size check.
-    Repeated geocode rows are kept: every matching pair counts.
+    ZIP incomes describe one city, so the income side is broadcast after a size
+    check (of ``income_bound``, the raw income table, when given). Repeated
+    geocode rows are kept: every matching pair counts.
     """
     geo = clean_geocodes(geo_points).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    income = broadcast_if_small(clean_income(zip_income).select("zip_code", "income"))
+    income = broadcast_if_small(clean_income(zip_income).select("zip_code", "income"), bound=income_bound)
     return geo.join(income, "zip_code", "inner").select("lat", "lon", "zip_code", "income")
 
 

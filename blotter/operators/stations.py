@@ -15,13 +15,15 @@ NEAREST_MAX_STATIONS = 5_000
 GRID_CELL_DEG = 0.05
 
 
-def join_own_station(reports: DataFrame, stations: DataFrame, known_small: bool = False) -> DataFrame:
+def join_own_station(
+    reports: DataFrame, stations: DataFrame, known_small: bool = False, bound: DataFrame | None = None
+) -> DataFrame:
     """Reports joined to the station whose ``prec`` equals their ``area`` (inner join).
 
     Adds ``division``, ``station_lat`` (y) and ``station_lon`` (x). The station
-    table is size-checked (or ``known_small`` when the caller already proved it)
-    and broadcast, so the reports are never shuffled for this join and a hot
-    area costs nothing extra.
+    table is size-checked (by counting ``bound``, the raw station table, when
+    given; or ``known_small`` when the caller already proved it) and broadcast,
+    so the reports are never shuffled for this join and a hot area costs nothing.
     """
     side = stations.select(
         F.col("prec").alias("area"),
@@ -29,7 +31,7 @@ def join_own_station(reports: DataFrame, stations: DataFrame, known_small: bool
         F.col("y").alias("station_lat"),
         F.col("x").alias("station_lon"),
     )
-    return reports.join(F.broadcast(side) if known_small else broadcast_if_small(side), "area", "inner")
+    return reports.join(F.broadcast(side) if known_small else broadcast_if_small(side, bound=bound), "area", "inner")
 
 
 def own_station_km(lat: str = "lat", lon: str = "lon") -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_report_calendar, year_of
 from blotter.functions.geo import is_located, km_from_metres, mean_km_from_metres, whole_metres
-from blotter.operators.funnel import funnel
+from blotter.operators.funnel import funnel, log_when_done, observed
 from blotter.operators.stations import (
     NEAREST_MAX_STATIONS,
     join_own_station,
@@ -58,12 +58,35 @@ def division_avg_distance(spark: SparkSession, data: DataLocation, report: bool
     Each distance is rounded to 3 decimals before averaging; the mean comes from
     an exact sum of whole metres, so it is the same however the partial sums were
     combined. Ordered by count descending, then division. With ``report`` the
-    job's row-count funnel is logged first.
+    row counts before and after each filter and the join are logged when the
+    result has been computed: they are observed metrics of the same job, not
+    extra scans.
     """
     if report:
-        for row in distance_join_funnel(spark, data).collect():
-            log.info("distance job step %s: %d rows", row["step"], row["row_count"])
-    per_division = firearm_distances(spark, data).groupBy("division").agg(
+        reports = read_reports(spark, data)
+        stations = read_table(spark, data, "police_stations")
+        firearm = is_firearm(F.col("weapon_code"))
+        located = firearm & is_located(F.col("lat"), F.col("lon"))
+        reports_seen, seen_reports = observed(
+            reports,
+            "distance job reports",
+            reports=F.count(F.lit(1)),
+            firearm=F.count_if(firearm),
+            located=F.count_if(located),
+        )
+        stations_seen, seen_stations = observed(stations, "distance job stations", stations=F.count(F.lit(1)))
+        joined = join_own_station(reports_seen.where(located), stations_seen, bound=stations)
+        joined_seen, seen_joined = observed(joined, "distance job joined", joined=F.count(F.lit(1)))
+        log_when_done(
+            log,
+            "distance job",
+            [seen_reports, seen_joined, seen_stations],
+            ["reports", "firearm", "located", "joined", "stations"],
+        )
+        rows = joined_seen.withColumn("metres", whole_metres(own_station_km()))
+    else:
+        rows = firearm_distances(spark, data)
+    per_division = rows.groupBy("division").agg(
         F.count(F.lit(1)).alias("incidents_total"),
         F.sum("metres").alias("total_metres"),
     )

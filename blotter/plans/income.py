@@ -19,7 +19,7 @@ from blotter.functions.dates import parse_report_calendar, year_of
 from blotter.functions.descent import MISSING_DESCENT, descent_label
 from blotter.functions.geo import is_located
 from blotter.operators.bounded import broadcast_if_small
-from blotter.operators.funnel import funnel
+from blotter.operators.funnel import funnel, log_when_done, observed
 from blotter.operators.geocode import clean_geocodes, geocode_income, join_on_coordinates
 from blotter.operators.ranking import top_n_per_group
 from blotter.sources.tables import DataLocation, read_reports, read_table
@@ -40,15 +40,28 @@ def victims_of_year(reports: DataFrame, year: int) -> DataFrame:
 
 def victims_by_place_income(spark: SparkSession, data: DataLocation, year: int) -> DataFrame:
     """(descent, zip_code, income, victims) over every matching (report, geocode, income) triple."""
-    places = (
-        victims_of_year(read_reports(spark, data), year)
-        .groupBy("lat", "lon", "descent")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     geo_points = read_table(spark, data, "geo_points")
-    geo = geocode_income(geo_points, read_table(spark, data, "zip_income"))
-    # ZIP codes are unique in the income table, so the join has at most one row per geocode row.
-    return join_on_coordinates(places, geo, bound=geo_points).select(
+    zip_income = read_table(spark, data, "zip_income")
+    return place_victims(read_reports(spark, data), geo_points, zip_income, year, geo_points, zip_income)
+
+
+def place_victims(
+    reports: DataFrame,
+    geo_points: DataFrame,
+    zip_income: DataFrame,
+    year: int,
+    geo_bound: DataFrame,
+    income_bound: DataFrame,
+) -> DataFrame:
+    """The reverse-geocoded victims join, with reports aggregated per (lat, lon, descent) first.
+
+    ``geo_bound`` and ``income_bound`` are the raw dimension tables counted by the
+    broadcast size checks. ZIP codes are unique in the income table, so the
+    geocode-income join has at most one row per geocode row.
+    """
+    places = victims_of_year(reports, year).groupBy("lat", "lon", "descent").agg(F.count(F.lit(1)).alias("n"))
+    geo = geocode_income(geo_points, zip_income, income_bound=income_bound)
+    return join_on_coordinates(places, geo, bound=geo_bound).select(
         "descent", "zip_code", "income", F.col("n").alias("victims")
     )
 
@@ -70,12 +83,37 @@ def descent_top_income(
 
     Each descent ranks its own income values (NULL last) and sums its victims at
     the top three. Labels are applied after the sum, so two unlisted codes give
-    two 'Missing Descent' rows. With ``report`` the geocode key audit and the
-    job's row-count funnel are logged first.
+    two 'Missing Descent' rows. With ``report`` the geocode key audit is logged
+    first (one small job over the geocode table) and the row counts of the
+    inputs and of each filter and join step are logged when the result has been
+    computed: they are observed metrics of the same job, not extra scans.
     """
-    if report:
-        log_income_job_checks(spark, data, year)
-    return _per_descent_extreme_incomes(victims_by_place_income(spark, data, year), highest=True)
+    if not report:
+        return _per_descent_extreme_incomes(victims_by_place_income(spark, data, year), highest=True)
+    log_geocode_key_audit(spark, data)
+    reports = read_reports(spark, data)
+    geo_points = read_table(spark, data, "geo_points")
+    zip_income = read_table(spark, data, "zip_income")
+    in_year = year_of(parse_report_calendar(F.col("reported_at"))) == year
+    year_step = f"year_{year}"
+    reports_seen, seen_reports = observed(
+        reports,
+        "income job reports",
+        reports=F.count(F.lit(1)),
+        **{year_step: F.count_if(in_year)},
+        with_descent=F.count_if(in_year & F.col("descent").isNotNull()),
+    )
+    geo_seen, seen_geo = observed(geo_points, "income job geocodes", geocodes=F.count(F.lit(1)))
+    income_seen, seen_income = observed(zip_income, "income job incomes", income=F.count(F.lit(1)))
+    joined = place_victims(reports_seen, geo_seen, income_seen, year, geo_points, zip_income)
+    joined_seen, seen_joined = observed(joined, "income job joined", joined=F.sum("victims"))
+    log_when_done(
+        log,
+        "income job",
+        [seen_income, seen_geo, seen_reports, seen_joined],
+        ["income", "geocodes", "reports", year_step, "with_descent", "joined"],
+    )
+    return _per_descent_extreme_incomes(joined_seen, highest=True)
 
 
 def descent_bottom_income(spark: SparkSession, data: DataLocation, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -201,23 +239,17 @@ def income_join_funnel(spark: SparkSession, data: DataLocation, year: int = DEFA
     )
 
 
-def log_income_job_checks(spark: SparkSession, data: DataLocation, year: int = DEFAULT_YEAR) -> None:
-    """Log the geocode key audit and the job's row-count funnel, computed together in one job."""
+def log_geocode_key_audit(spark: SparkSession, data: DataLocation) -> None:
+    """Log whether any coordinate pair repeats in the reverse-geocoding table (one small job)."""
     from blotter.plans.geocodes import geocode_key_audit
 
-    audit = geocode_key_audit(spark, data).select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("geocode_rows").alias("step"), F.col("row_count").alias("row_count")),
-                F.struct(F.lit("geocode_keys").alias("step"), F.col("key_count").alias("row_count")),
-            )
-        )
+    audit = geocode_key_audit(spark, data).first()
+    log.info(
+        "geocode keys: %d rows, %d coordinate pairs, repeated pairs: %s",
+        audit["row_count"],
+        audit["key_count"],
+        audit["has_duplicates"],
     )
-    counts = {r["step"]: r["row_count"] for r in income_join_funnel(spark, data, year).unionByName(audit).collect()}
-    rows, keys = counts.pop("geocode_rows"), counts.pop("geocode_keys")
-    log.info("geocode keys: %d rows, %d coordinate pairs, repeated pairs: %s", rows, keys, rows != keys)
-    for step, n in counts.items():
-        log.info("income job step %s: %d rows", step, n)
 
 
 __all__ = [

@@ -274,3 +274,30 @@ def test_distance_funnel_with_a_repeated_precinct(spark, make_tables):
     data = make_tables(reports_hist=rows, police_stations=stations)
     funnel = {r["step"]: r["row_count"] for r in distance.distance_join_funnel(spark, data).collect()}
     assert funnel == {"reports": 3, "firearm": 2, "located": 2, "joined": 2, "stations": 2}
+
+
+def _logged_steps(caplog, title, expected_steps, timeout=30.0):
+    import re
+    import time
+
+    deadline = time.time() + timeout
+    pattern = re.compile(rf"{title} step (\S+): (\d+) rows")
+    while time.time() < deadline:
+        steps = {m.group(1): int(m.group(2)) for r in caplog.records if (m := pattern.search(r.getMessage()))}
+        if set(expected_steps) <= set(steps):
+            return steps
+        time.sleep(0.2)
+    raise AssertionError(f"{title} steps not logged")
+
+
+def test_jobs_report_their_funnels_from_observed_metrics(spark, sf001, caplog):
+    import logging
+
+    caplog.set_level(logging.INFO, logger="blotter")
+    income.descent_top_income(spark, sf001).collect()
+    want = {r["step"]: r["row_count"] for r in income.income_join_funnel(spark, sf001).collect()}
+    assert _logged_steps(caplog, "income job", want) == want
+    assert any("geocode keys:" in r.getMessage() for r in caplog.records)
+    distance.division_avg_distance(spark, sf001).collect()
+    want = {r["step"]: r["row_count"] for r in distance.distance_join_funnel(spark, sf001).collect()}
+    assert _logged_steps(caplog, "distance job", want) == want
