@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_report_calendar, year_of
 from blotter.functions.geo import is_located, km_from_metres, mean_km_from_metres, whole_metres
+from blotter.operators.bounded import broadcast_if_small
 from blotter.operators.funnel import funnel, log_when_done, observed
 from blotter.operators.stations import (
     NEAREST_MAX_STATIONS,
@@ -24,7 +25,6 @@ from blotter.operators.stations import (
     own_station_km,
     station_rows_if_few,
 )
-from blotter.operators.bounded import broadcast_if_small
 from blotter.sources.tables import DataLocation, read_reports, read_table
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,8 @@ FIREARM_FROM, FIREARM_UNTIL = 100, 200
 QUANTILE_ACCURACY = 10_000
 
 
-def is_firearm(code):
+def is_firearm(code: Column) -> Column:
+    """True for weapon codes in the firearm range [100, 200); NULL codes are not firearms."""
     return (code >= FIREARM_FROM) & (code < FIREARM_UNTIL)
 
 
@@ -235,8 +236,6 @@ def weapon_share_by_division(spark: SparkSession, data: DataLocation) -> DataFra
     ``firearm_share`` is firearm reports over all reports of the group (4
     decimals). Reports without a station or a parseable report date are left out.
     """
-    from blotter.functions.dates import parse_report_calendar, year_of
-
     reports = read_reports(spark, data).select(
         "area", "weapon_code", year_of(parse_report_calendar(F.col("reported_at"))).alias("year")
     )
