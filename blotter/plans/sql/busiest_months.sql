@@ -13,4 +13,4 @@ WITH reports AS (
 )
 SELECT y AS CRIME_YEAR, m AS CRIME_MONTH, n AS "count", r AS counter
 FROM ranked WHERE r <= 3
-ORDER BY CRIME_YEAR, counter
+ORDER BY CRIME_YEAR NULLS FIRST, counter
