@@ -65,18 +65,21 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
-def _complete_snapshots(spark: SparkSession, table_root: str) -> list[str]:
+def _snapshot_dirs(spark: SparkSession, table_root: str, pattern: str = "snapshot=*") -> list:
+    """Snapshot folders under ``table_root`` matching ``pattern`` (one listing call)."""
     fs, root = _hadoop_fs(spark, table_root)
-    if not fs.exists(root):
-        return []
-    complete = []
-    for status in fs.listStatus(root):
-        child = status.getPath()
-        if status.isDirectory() and child.getName().startswith("snapshot="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, SUCCESS_MARKER)
-            if fs.exists(marker):
-                complete.append(child.toString())
-    return complete
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, pattern))
+    return [] if found is None else [st.getPath() for st in found if st.isDirectory()]
+
+
+def _is_complete(spark: SparkSession, folder) -> bool:
+    fs, _ = _hadoop_fs(spark, folder.toString())
+    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, SUCCESS_MARKER))
+
+
+def _complete_snapshots(spark: SparkSession, table_root: str, pattern: str = "snapshot=*") -> list[str]:
+    return [p.toString() for p in _snapshot_dirs(spark, table_root, pattern) if _is_complete(spark, p)]
 
 
 def write_batch_snapshot(df: DataFrame, table_root: str, batch_id: int) -> None:
@@ -89,7 +92,7 @@ def write_batch_snapshot(df: DataFrame, table_root: str, batch_id: int) -> None:
     """
     prefix = f"snapshot=b{batch_id:015d}-"
     spark = df.sparkSession
-    if any(p.rsplit("/", 1)[-1].startswith(prefix) for p in _complete_snapshots(spark, table_root)):
+    if _complete_snapshots(spark, table_root, prefix + "*"):
         return
     df.write.mode("errorifexists").parquet(f"{table_root.rstrip('/')}/{prefix}{uuid.uuid4().hex[:8]}")
 
@@ -122,11 +125,15 @@ def publish_snapshot(df: DataFrame, table_root: str) -> str:
 
 
 def latest_snapshot_path(spark: SparkSession, table_root: str) -> str:
-    """Path of the newest snapshot under ``table_root`` whose files are all committed."""
-    complete = _complete_snapshots(spark, table_root)
-    if not complete:
-        raise FileNotFoundError(f"no complete snapshot under {table_root}")
-    return max(complete)
+    """Path of the newest snapshot under ``table_root`` whose files are all committed.
+
+    Snapshot names sort by time or batch id, so folders are checked newest first
+    and the search stops at the first committed one.
+    """
+    for folder in sorted(_snapshot_dirs(spark, table_root), key=lambda p: p.getName(), reverse=True):
+        if _is_complete(spark, folder):
+            return folder.toString()
+    raise FileNotFoundError(f"no complete snapshot under {table_root}")
 
 
 def read_latest_snapshot(spark: SparkSession, table_root: str) -> DataFrame:

@@ -160,3 +160,17 @@ def test_late_reports_are_dropped_after_newer_months(spark, make_tables, scratch
     got = {(r["year"], r["month"]): r["reports"] for r in stream_monthly_counts_late_cutoff(spark, landing, "60 days").collect()}
     # June moved the watermark to early April; from the batch after next, January reports are dropped.
     assert got == {(2015, 1): 2, (2015, 6): 1, (2015, 7): 1, (2015, 5): 1}
+
+
+def test_continuous_trigger_ingests_then_stops(spark, sf001, scratch):
+    root = os.path.join(scratch, uuid.uuid4().hex)
+    landing, release = _split_into_waves(spark, sf001, root, waves=1, files_per_wave=2)
+    release(0)
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    query = ingest.start_ingest(spark, landing, out, ck, available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    total = read_table(spark, sf001, "reports_hist").count() + read_table(spark, sf001, "reports_current").count()
+    assert spark.read.parquet(out).count() == total
