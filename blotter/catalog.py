@@ -77,6 +77,7 @@ QUERIES: dict[str, Query] = {
     "weapon_share_by_division": distance.weapon_share_by_division,
     "status_changes_by_area": quality.status_changes_by_area,
     "victim_age_bands": victims.victim_age_bands,
+    "mo_codes_per_crime": victims.mo_codes_per_crime,
     "stream_ingest_reports": ingest.stream_ingest_reports,
     "stream_busiest_months": summaries.stream_busiest_months,
     "stream_day_part_counts": summaries.stream_day_part_counts,
