@@ -82,7 +82,7 @@ def _complete_snapshots(spark: SparkSession, table_root: str, pattern: str = "sn
     return [p.toString() for p in _snapshot_dirs(spark, table_root, pattern) if _is_complete(spark, p)]
 
 
-def write_batch_snapshot(df: DataFrame, table_root: str, batch_id: int) -> None:
+def write_batch_snapshot(df: DataFrame, table_root: str, batch_id: int) -> str | None:
     """Write one micro-batch's result as a snapshot named after its batch id.
 
     A replayed batch carries the same rows, so when a complete snapshot of that
@@ -93,8 +93,16 @@ def write_batch_snapshot(df: DataFrame, table_root: str, batch_id: int) -> None:
     prefix = f"snapshot=b{batch_id:015d}-"
     spark = df.sparkSession
     if _complete_snapshots(spark, table_root, prefix + "*"):
-        return
-    df.write.mode("errorifexists").parquet(f"{table_root.rstrip('/')}/{prefix}{uuid.uuid4().hex[:8]}")
+        return None
+    path = f"{table_root.rstrip('/')}/{prefix}{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process wrote earlier in the same run (never a given path)."""
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.delete(jpath, True)
 
 
 def append_batch(df: DataFrame, table_root: str, batch_id: int) -> None:
@@ -102,6 +110,27 @@ def append_batch(df: DataFrame, table_root: str, batch_id: int) -> None:
     write_batch_snapshot(df, table_root, batch_id)
 
 
+class SupersededSnapshots:
+    """Removes the snapshots a running query wrote in this run once ``keep`` newer ones exist.
+
+    Only folders written through :meth:`add` by this object are ever removed, so
+    snapshots of earlier runs and anything else under the table stay in place.
+    The newest ``keep`` stay, so readers that just picked one can finish.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 3):
+        self.spark = spark
+        self.keep = keep
+        self.written: list[str] = []
+
+    def add(self, path: str | None) -> None:
+        if path is None:
+            return
+        self.written.append(path)
+        while len(self.written) > self.keep:
+            remove_own_folder(self.spark, self.written.pop(0))
+
+
 def read_batches(spark: SparkSession, table_root: str, schema) -> DataFrame:
     """All committed micro-batches of an appended table (empty with ``schema`` when there are none)."""
     paths = _complete_snapshots(spark, table_root)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.dates import REPORT_TIME_FORMAT
-from blotter.sources.writers import fresh_output_path, read_latest_snapshot, write_batch_snapshot
+from blotter.sources.writers import SupersededSnapshots, fresh_output_path, read_latest_snapshot, write_batch_snapshot
 
 # Default allowed lateness of a report's month behind the newest month seen.
 DEFAULT_LATENESS = "90 days"
@@ -49,6 +49,8 @@ def start_monthly_counts_with_cutoff(
         .agg(F.count(F.lit(1)).alias("reports"))
     )
 
+    superseded = SupersededSnapshots(reports.sparkSession)
+
     def merge(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
         try:
@@ -57,7 +59,7 @@ def start_monthly_counts_with_cutoff(
             merged = updated
         else:
             merged = previous.join(updated.select("month_start"), "month_start", "left_anti").unionByName(updated)
-        write_batch_snapshot(merged, table_root, batch_id)
+        superseded.add(write_batch_snapshot(merged, table_root, batch_id))
 
     writer = (
         counts.writeStream.outputMode("update")

@@ -1,9 +1,10 @@
 """Always-current summaries of arriving reports kept as running aggregates.
 
 Running counts live in Spark's checkpointed state store. After each micro-batch
-the full (small) aggregate is written as a snapshot named by the batch id, so
-a replayed batch overwrites its own snapshot instead of counting twice; the
-newest complete snapshot is the current result.
+the full (small) aggregate is written as a snapshot named by the batch id; a
+replayed batch finds its snapshot committed and writes nothing, so nothing is
+counted twice. The newest complete snapshot is the current result, and a
+running query removes the snapshots it wrote itself once newer ones exist.
 """
 
 from __future__ import annotations
@@ -22,7 +23,12 @@ from blotter.operators.stations import join_own_station, own_station_km
 from blotter.plans.day_part import STREET_PREMISE
 from blotter.plans.distance import is_firearm
 from blotter.sources.tables import DataLocation, read_table
-from blotter.sources.writers import fresh_output_path, read_latest_snapshot, write_batch_snapshot
+from blotter.sources.writers import (
+    SupersededSnapshots,
+    fresh_output_path,
+    read_latest_snapshot,
+    write_batch_snapshot,
+)
 from blotter.streaming.sources import report_stream
 
 
@@ -33,12 +39,21 @@ def start_running_aggregate(
     table_root: str,
     checkpoint: str,
     available_now: bool = True,
+    keep_snapshots: int = 3,
 ) -> StreamingQuery:
-    """Keep ``aggregates`` per ``keys`` of a stream current as snapshots under ``table_root``."""
+    """Keep ``aggregates`` per ``keys`` of a stream current as snapshots under ``table_root``.
+
+    Snapshots this run wrote are removed once ``keep_snapshots`` newer ones exist.
+    """
     running = rows.groupBy(*keys).agg(*aggregates)
+    superseded = SupersededSnapshots(rows.sparkSession, keep_snapshots)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        superseded.add(write_batch_snapshot(batch, table_root, batch_id))
+
     writer = (
         running.writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, batch_id: write_batch_snapshot(batch, table_root, batch_id))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -174,3 +174,17 @@ def test_continuous_trigger_ingests_then_stops(spark, sf001, scratch):
         query.stop()
     total = read_table(spark, sf001, "reports_hist").count() + read_table(spark, sf001, "reports_current").count()
     assert spark.read.parquet(out).count() == total
+
+
+def test_running_summary_keeps_only_recent_snapshots_of_its_run(spark, sf001, scratch):
+    root = os.path.join(scratch, uuid.uuid4().hex)
+    landing, release = _split_into_waves(spark, sf001, root, waves=1, files_per_wave=4)
+    release(0)
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    # A folder already under the table from elsewhere stays untouched.
+    os.makedirs(os.path.join(out, "snapshot=a-earlier"))
+    got = summaries.stream_day_part_counts(spark, landing, out, ck, max_files_per_trigger=1)
+    assert _rows(got) == _rows(day_part.street_incidents_by_day_part(spark, sf001))
+    snapshots = sorted(p for p in os.listdir(out) if p.startswith("snapshot=b"))
+    assert 1 <= len(snapshots) <= 3
+    assert os.path.isdir(os.path.join(out, "snapshot=a-earlier"))
