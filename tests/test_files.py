@@ -200,3 +200,30 @@ def test_infer_report_csv_schema_matches_python(spark, test_data_root):
     for i, vs in enumerate(values):
         present = sum(v is not None for v in vs)
         assert got[i] == (EXPORT_COLUMNS[i], kind(vs), present, len(vs) - present), i
+
+
+def test_merge_report_files_round_trip_on_tables(spark, sf001, scratch):
+    target = os.path.join(scratch, uuid.uuid4().hex)
+    got = reports.merge_report_files(spark, sf001, target)
+    hist = reports.as_text(read_table(spark, sf001, "reports_hist"))
+    current = reports.as_text(read_table(spark, sf001, "reports_current")).toDF(*hist.columns)
+    want = sorted(map(tuple, hist.union(current).collect()), key=_key)
+    assert got.columns == hist.columns
+    assert sorted(map(tuple, got.collect()), key=_key) == want
+
+
+def test_upsert_against_brute_force(spark, sf001, scratch):
+    target = os.path.join(scratch, uuid.uuid4().hex)
+    got = {r["incident_id"]: tuple(r) for r in reports.upsert_current_reports(spark, sf001, target).collect()}
+    hist = [tuple(r) for r in reports.read_reports_typed(spark, sf001, "reports_hist").collect()]
+    current = [tuple(r) for r in reports.read_reports_typed(spark, sf001, "reports_current").collect()]
+    newer = {}
+    for row in current:
+        newer.setdefault(row[0], set()).add(row)
+    older = {row[0]: row for row in hist}
+    assert set(got) == set(newer) | set(older)
+    for key, row in got.items():
+        if key in newer:
+            assert row in newer[key]
+        else:
+            assert row == older[key]
