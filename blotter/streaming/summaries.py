@@ -43,7 +43,9 @@ def start_running_aggregate(
 ) -> StreamingQuery:
     """Keep ``aggregates`` per ``keys`` of a stream current as snapshots under ``table_root``.
 
-    Snapshots this run wrote are removed once ``keep_snapshots`` newer ones exist.
+    ``table_root`` belongs to ``checkpoint``: snapshots are named by batch id, so
+    a new checkpoint needs a new table folder. Snapshots this run wrote are
+    removed once ``keep_snapshots`` newer ones exist.
     """
     running = rows.groupBy(*keys).agg(*aggregates)
     superseded = SupersededSnapshots(rows.sparkSession, keep_snapshots)
