@@ -57,10 +57,17 @@ def nearest_station_prec(lat: Column, lon: Column, stations: DataFrame | list) -
         rows = collect_bounded(stations.select("prec", "y", "x"), NEAREST_MAX_STATIONS, "police_stations")
     else:
         rows = stations
-    rows = sorted(rows, key=lambda r: r["prec"])
+    # Stations without a precinct or coordinates can never be the nearest one.
+    rows = sorted((r for r in rows if None not in (r["prec"], r["y"], r["x"])), key=lambda r: r["prec"])
+    if not rows:
+        return F.lit(None).cast("int")
     candidates = F.array(
         *[
-            F.struct(F.lit(r["prec"]).alias("prec"), F.lit(r["y"]).alias("lat"), F.lit(r["x"]).alias("lon"))
+            F.struct(
+                F.lit(r["prec"]).cast("int").alias("prec"),
+                F.lit(float(r["y"])).alias("lat"),
+                F.lit(float(r["x"])).alias("lon"),
+            )
             for r in rows
         ]
     )

@@ -301,3 +301,12 @@ def test_jobs_report_their_funnels_from_observed_metrics(spark, sf001, caplog):
     distance.division_avg_distance(spark, sf001).collect()
     want = {r["step"]: r["row_count"] for r in distance.distance_join_funnel(spark, sf001).collect()}
     assert _logged_steps(caplog, "distance job", want) == want
+
+
+def test_nearest_station_ignores_stations_without_coordinates(spark, make_tables):
+    stations = [
+        {"x": -118.0, "y": 34.0, "fid": 1, "division": "A", "location": "x", "prec": 1},
+        {"x": None, "y": None, "fid": 2, "division": "B", "location": "x", "prec": 2},
+    ]
+    data = make_tables(reports_hist=[report(1, area=2, lat=34.0, lon=-118.0)], police_stations=stations)
+    assert [tuple(r) for r in distance.nearest_station_mismatch(spark, data).collect()] == [("B", 1, 1)]
