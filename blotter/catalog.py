@@ -57,6 +57,7 @@ QUERIES: dict[str, Query] = {
     "station_distance_bands": distance.station_distance_bands,
     "approx_station_distance_quantiles": distance.approx_station_distance_quantiles,
     "nearest_station_mismatch": distance.nearest_station_mismatch,
+    "nearest_station_per_report": distance.nearest_station_per_report,
     "area_station_audit": distance.area_station_audit,
     "distance_join_funnel": distance.distance_join_funnel,
     "repeated_report_rows": quality.repeated_report_rows,

@@ -46,7 +46,12 @@ def station_rows_if_few(stations: DataFrame, max_rows: int = NEAREST_MAX_STATION
 
 
 def nearest_station_prec(lat: Column, lon: Column, stations: DataFrame | list) -> Column:
-    """``prec`` of the station nearest to (lat, lon), ties to the smaller ``prec``.
+    """``prec`` of the station nearest to (lat, lon), ties to the smaller ``prec`` (see :func:`nearest_station`)."""
+    return nearest_station(lat, lon, stations)["prec"]
+
+
+def nearest_station(lat: Column, lon: Column, stations: DataFrame | list) -> Column:
+    """Struct (``prec``, ``km``) of the station nearest to (lat, lon), ties to the smaller ``prec``.
 
     The size-checked station list (a frame, or rows from :func:`station_rows_if_few`)
     is inlined as an array literal and folded with ``aggregate``, so each row is
@@ -60,7 +65,7 @@ def nearest_station_prec(lat: Column, lon: Column, stations: DataFrame | list) -
     # Stations without a precinct or coordinates can never be the nearest one.
     rows = sorted((r for r in rows if None not in (r["prec"], r["y"], r["x"])), key=lambda r: r["prec"])
     if not rows:
-        return F.lit(None).cast("int")
+        return F.struct(F.lit(None).cast("int").alias("prec"), F.lit(None).cast("double").alias("km"))
     candidates = F.array(
         *[
             F.struct(
@@ -77,11 +82,14 @@ def nearest_station_prec(lat: Column, lon: Column, stations: DataFrame | list) -
         km = haversine_km(lat, lon, s["lat"], s["lon"])
         return F.when(km < best["km"], F.struct(s["prec"].alias("prec"), km.alias("km"))).otherwise(best)
 
-    return F.aggregate(candidates, start, closer)["prec"]
+    found = F.aggregate(candidates, start, closer)
+    return F.when(found["prec"].isNotNull(), found).otherwise(
+        F.struct(F.lit(None).cast("int").alias("prec"), F.lit(None).cast("double").alias("km"))
+    )
 
 
 def nearest_station_by_grid(points: DataFrame, stations: DataFrame, cell_deg: float = GRID_CELL_DEG) -> DataFrame:
-    """``points`` (with ``lat``, ``lon``) plus ``nearest_prec``, by an exact multi-resolution grid search.
+    """``points`` (with ``lat``, ``lon``) plus ``nearest_prec`` and ``nearest_km``, by an exact multi-resolution grid search.
 
     In round k stations are bucketed into square cells of ``cell_deg · 2^k``
     degrees, and each unresolved point is equi-joined to the stations of the 3×3
@@ -133,7 +141,9 @@ def nearest_station_by_grid(points: DataFrame, stations: DataFrame, cell_deg: fl
         lon_gap = F.radians(F.least(west, east, F.lit(90.0)))
         outside_km = EARTH_RADIUS_KM * F.least(lat_gap, F.asin(F.sin(lon_gap) * F.cos(F.radians(F.col("lat")))))
         final = F.lit(True) if whole_globe else F.col("best.km") < outside_km
-        decided = best.where(final).select("_pid", F.col("best.prec").alias("nearest_prec")).checkpoint()
+        decided = best.where(final).select(
+            "_pid", F.col("best.prec").alias("nearest_prec"), F.col("best.km").alias("nearest_km")
+        ).checkpoint()
         resolved = decided if resolved is None else resolved.unionByName(decided)
         if whole_globe:
             break

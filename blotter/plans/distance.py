@@ -20,6 +20,7 @@ from blotter.operators.funnel import funnel, log_when_done, observed
 from blotter.operators.stations import (
     NEAREST_MAX_STATIONS,
     join_own_station,
+    nearest_station,
     nearest_station_by_grid,
     nearest_station_prec,
     own_station_km,
@@ -248,3 +249,35 @@ def weapon_share_by_division(spark: SparkSession, data: DataLocation) -> DataFra
         F.count_if(code.isNull()).alias("no_weapon"),
     )
     return counts.withColumn("firearm_share", F.round(F.col("firearm") / F.col("reports"), 4))
+
+
+def nearest_station_per_report(spark: SparkSession, data: DataLocation) -> DataFrame:
+    """Every located report with an own station: its own and its nearest station and both distances.
+
+    Columns incident_id, area, division (own station), nearest_prec,
+    nearest_division, own_km and nearest_km (3 decimals); ties go to the smaller
+    ``prec``. Up to the inline bound the nearest station comes from one
+    expression per row; above it the exact grid search runs once per distinct
+    place and is joined back on the coordinates.
+    """
+    stations = read_table(spark, data, "police_stations")
+    rows = station_rows_if_few(stations, NEAREST_MAX_STATIONS)
+    located = read_reports(spark, data).where(is_located(F.col("lat"), F.col("lon")))
+    own = join_own_station(located.select("incident_id", "area", "lat", "lon"), stations, known_small=rows is not None)
+    own = own.withColumn("own_km", F.round(own_station_km(), 3))
+    if rows is not None:
+        found = nearest_station(F.col("lat"), F.col("lon"), rows)
+        with_nearest = own.withColumns({"nearest_prec": found["prec"], "nearest_km": found["km"]})
+    else:
+        places = own.select("lat", "lon").distinct()
+        with_nearest = own.join(nearest_station_by_grid(places, stations), ["lat", "lon"], "inner")
+    names = stations.select(F.col("prec").alias("nearest_prec"), F.col("division").alias("nearest_division"))
+    return with_nearest.join(broadcast_if_small(names, bound=stations), "nearest_prec", "left").select(
+        "incident_id",
+        "area",
+        "division",
+        "nearest_prec",
+        "nearest_division",
+        "own_km",
+        F.round("nearest_km", 3).alias("nearest_km"),
+    )

@@ -230,12 +230,14 @@ def test_grid_search_matches_inline_nearest_station(spark, sf001):
     assert grid == {k: (v if k[0] is not None else None) for k, v in inline.items()}
 
 
-def test_nearest_station_mismatch_grid_path(spark, sf001, monkeypatch):
+@pytest.mark.parametrize("name", ["nearest_station_mismatch", "nearest_station_per_report"])
+def test_nearest_station_grid_path(spark, sf001, monkeypatch, name):
     import blotter.plans.distance as dist
 
-    inline = sorted(tuple(r) for r in dist.nearest_station_mismatch(spark, sf001).collect())
+    query = getattr(dist, name)
+    inline = sorted((tuple(r) for r in query(spark, sf001).collect()), key=str)
     monkeypatch.setattr(dist, "NEAREST_MAX_STATIONS", 0)
-    grid = sorted(tuple(r) for r in dist.nearest_station_mismatch(spark, sf001).collect())
+    grid = sorted((tuple(r) for r in query(spark, sf001).collect()), key=str)
     assert grid == inline
 
 
