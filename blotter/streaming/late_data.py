@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.dates import REPORT_TIME_FORMAT
 from blotter.sources.writers import SupersededSnapshots, fresh_output_path, read_latest_snapshot, write_batch_snapshot
+from blotter.streaming.sources import SUMMARY_STATE_PARTITIONS, state_partitions
 
 # Default allowed lateness of a report's month behind the newest month seen.
 DEFAULT_LATENESS = "90 days"
@@ -36,6 +37,7 @@ def start_monthly_counts_with_cutoff(
     lateness: str = DEFAULT_LATENESS,
     event_column: str = "occurred_at",
     available_now: bool = True,
+    partitions: int | None = SUMMARY_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start keeping per-month counts of a report stream, dropping reports later than ``lateness``.
 
@@ -67,7 +69,8 @@ def start_monthly_counts_with_cutoff(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_partitions(reports.sparkSession, partitions):
+        return writer.start()
 
 
 def monthly_counts_late_cutoff(

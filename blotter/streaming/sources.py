@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +36,31 @@ def report_stream(
         df = reader.parquet(stream_path(spark, table_path(data, name)))
         parts.append(df.withColumn("time_occ", hhmm(F.col("time_occ"))).withColumn("source", F.lit(label)))
     return parts[0].unionByName(parts[1])
+
+
+# State partitions of the summary streams. Their state holds one row per group
+# (months, day parts, divisions) whatever the data volume, and each micro-batch
+# shuffles at most one partial row per group and task, so a few partitions fit
+# at any scale; the session default (often 200) would run that many state-store
+# tasks per micro-batch for a few dozen rows.
+SUMMARY_STATE_PARTITIONS = 8
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start streaming queries inside this block with ``partitions`` shuffle (state) partitions.
+
+    A streaming query copies the session settings when it starts and keeps its
+    number of state partitions in its checkpoint from then on, so the session's
+    own setting is restored right after the start. ``None`` keeps the session's setting.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -29,7 +29,7 @@ from blotter.sources.writers import (
     read_latest_snapshot,
     write_batch_snapshot,
 )
-from blotter.streaming.sources import report_stream
+from blotter.streaming.sources import SUMMARY_STATE_PARTITIONS, report_stream, state_partitions
 
 
 def start_running_aggregate(
@@ -40,12 +40,14 @@ def start_running_aggregate(
     checkpoint: str,
     available_now: bool = True,
     keep_snapshots: int = 3,
+    partitions: int | None = SUMMARY_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep ``aggregates`` per ``keys`` of a stream current as snapshots under ``table_root``.
 
     ``table_root`` belongs to ``checkpoint``: snapshots are named by batch id, so
     a new checkpoint needs a new table folder. Snapshots this run wrote are
-    removed once ``keep_snapshots`` newer ones exist.
+    removed once ``keep_snapshots`` newer ones exist. The state has ``partitions``
+    partitions (fixed by the checkpoint after the first run).
     """
     running = rows.groupBy(*keys).agg(*aggregates)
     superseded = SupersededSnapshots(rows.sparkSession, keep_snapshots)
@@ -59,7 +61,8 @@ def start_running_aggregate(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_partitions(rows.sparkSession, partitions):
+        return writer.start()
 
 
 def _run(spark, rows, keys, aggregates, name, output, checkpoint) -> DataFrame:

@@ -188,3 +188,15 @@ def test_running_summary_keeps_only_recent_snapshots_of_its_run(spark, sf001, sc
     snapshots = sorted(p for p in os.listdir(out) if p.startswith("snapshot=b"))
     assert 1 <= len(snapshots) <= 3
     assert os.path.isdir(os.path.join(out, "snapshot=a-earlier"))
+
+
+def test_summary_state_partitions_leave_the_session_setting(spark, sf001, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "57")
+    try:
+        root = os.path.join(scratch, uuid.uuid4().hex)
+        got = summaries.stream_day_part_counts(spark, sf001, os.path.join(root, "out"), os.path.join(root, "ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "57"
+        assert _rows(got) == _rows(day_part.street_incidents_by_day_part(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
