@@ -256,21 +256,23 @@ def nearest_station_per_report(spark: SparkSession, data: DataLocation) -> DataF
 
     Columns incident_id, area, division (own station), nearest_prec,
     nearest_division, own_km and nearest_km (3 decimals); ties go to the smaller
-    ``prec``. Up to the inline bound the nearest station comes from one
-    expression per row; above it the exact grid search runs once per distinct
-    place and is joined back on the coordinates.
+    ``prec``. The nearest station is searched once per distinct place (inline
+    fold up to the bound, exact grid search above it); that place table is
+    checkpointed, then joined back to the reports on the coordinates, broadcast
+    when its checked size allows.
     """
     stations = read_table(spark, data, "police_stations")
     rows = station_rows_if_few(stations, NEAREST_MAX_STATIONS)
     located = read_reports(spark, data).where(is_located(F.col("lat"), F.col("lon")))
     own = join_own_station(located.select("incident_id", "area", "lat", "lon"), stations, known_small=rows is not None)
-    own = own.withColumn("own_km", F.round(own_station_km(), 3))
+    places = own.select("lat", "lon").distinct()
     if rows is not None:
         found = nearest_station(F.col("lat"), F.col("lon"), rows)
-        with_nearest = own.withColumns({"nearest_prec": found["prec"], "nearest_km": found["km"]})
+        nearest = places.select("lat", "lon", found["prec"].alias("nearest_prec"), found["km"].alias("nearest_km"))
     else:
-        places = own.select("lat", "lon").distinct()
-        with_nearest = own.join(nearest_station_by_grid(places, stations), ["lat", "lon"], "inner")
+        nearest = nearest_station_by_grid(places, stations)
+    nearest = nearest.checkpoint()
+    with_nearest = own.join(broadcast_if_small(nearest), ["lat", "lon"], "inner")
     names = stations.select(F.col("prec").alias("nearest_prec"), F.col("division").alias("nearest_division"))
     return with_nearest.join(broadcast_if_small(names, bound=stations), "nearest_prec", "left").select(
         "incident_id",
@@ -278,6 +280,6 @@ def nearest_station_per_report(spark: SparkSession, data: DataLocation) -> DataF
         "division",
         "nearest_prec",
         "nearest_division",
-        "own_km",
+        F.round(own_station_km(), 3).alias("own_km"),
         F.round("nearest_km", 3).alias("nearest_km"),
     )
