@@ -12,7 +12,7 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
+    """True when ``df`` holds at most ``max_rows`` rows; each task stops after ``max_rows + 1`` rows."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
