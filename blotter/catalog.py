@@ -32,6 +32,7 @@ QUERIES: dict[str, Query] = {
     "top_crimes_per_area": months.top_crimes_per_area,
     "top_locations": months.top_locations,
     "report_delay_stats": months.report_delay_stats,
+    "area_year_over_year": months.area_year_over_year,
     "street_incidents_by_day_part": day_part.street_incidents_by_day_part,
     "report_day_part": day_part.report_day_part,
     "street_day_part_by_year": day_part.street_day_part_by_year,

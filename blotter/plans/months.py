@@ -207,3 +207,22 @@ def report_delay_stats(spark: SparkSession, data: DataLocation) -> DataFrame:
         F.round(F.avg("delay"), 2).alias("mean_delay_days"),
         F.max("delay").cast("int").alias("max_delay_days"),
     )
+
+
+def area_year_over_year(spark: SparkSession, data: DataLocation) -> DataFrame:
+    """Per area and report year: reports, the area's previous year with reports, and the change.
+
+    ``previous_reports`` and ``change`` are NULL for an area's first year. The
+    window runs per area over its yearly counts (one row per year), never over
+    raw reports. Undated reports are left out; NULL area is a group.
+    """
+    yearly = (
+        _dated(read_reports(spark, data))
+        .where(F.col("year").isNotNull())
+        .groupBy("area", "year")
+        .agg(F.count(F.lit(1)).alias("reports"))
+    )
+    previous = F.lag("reports").over(Window.partitionBy("area").orderBy("year"))
+    return yearly.withColumn("previous_reports", previous).withColumn(
+        "change", F.col("reports") - F.col("previous_reports")
+    )
