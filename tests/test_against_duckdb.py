@@ -14,8 +14,9 @@ from blotter.sources.tables import SCHEMAS
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 2)
+    """Values compare exactly; only NaN (unequal to itself) and time zone info are normalized."""
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
