@@ -46,3 +46,25 @@ def test_query_matches_duckdb(spark, test_data_root, folder_name, name):
     want = sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
     assert df.columns == columns
     assert got == want
+
+
+CORE_ANALYSES = [
+    "busiest_months",
+    "busiest_months_sql",
+    "street_incidents_by_day_part",
+    "descent_top_income",
+    "descent_bottom_income",
+    "descent_in_extreme_zips",
+    "division_avg_distance",
+    "division_total_distance",
+]
+
+
+@pytest.mark.parametrize("name", CORE_ANALYSES)
+def test_core_analyses_match_duckdb_at_larger_scale(spark, test_data_root, name):
+    folder = os.path.join(test_data_root, "sf0.1")
+    df = QUERIES[name](spark, folder)
+    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
+    columns, rows = _duckdb_rows(folder, check_sql(name))
+    assert df.columns == columns
+    assert got == sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
