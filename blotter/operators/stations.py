@@ -53,6 +53,8 @@ def nearest_station_prec(lat: Column, lon: Column, stations: DataFrame | list) -
 def nearest_station(lat: Column, lon: Column, stations: DataFrame | list) -> Column:
     """Struct (``prec``, ``km``) of the station nearest to (lat, lon), ties to the smaller ``prec``.
 
+    A point without coordinates gets a NULL ``prec`` (and an infinite ``km``).
+
     The size-checked station list (a frame, or rows from :func:`station_rows_if_few`)
     is inlined as an array literal and folded with ``aggregate``, so each row is
     compared with every station inside one expression: no join, no pairs
@@ -82,10 +84,7 @@ def nearest_station(lat: Column, lon: Column, stations: DataFrame | list) -> Col
         km = haversine_km(lat, lon, s["lat"], s["lon"])
         return F.when(km < best["km"], F.struct(s["prec"].alias("prec"), km.alias("km"))).otherwise(best)
 
-    found = F.aggregate(candidates, start, closer)
-    return F.when(found["prec"].isNotNull(), found).otherwise(
-        F.struct(F.lit(None).cast("int").alias("prec"), F.lit(None).cast("double").alias("km"))
-    )
+    return F.aggregate(candidates, start, closer)
 
 
 def nearest_station_by_grid(points: DataFrame, stations: DataFrame, cell_deg: float = GRID_CELL_DEG) -> DataFrame:

@@ -267,8 +267,9 @@ def nearest_station_per_report(spark: SparkSession, data: DataLocation) -> DataF
     own = join_own_station(located.select("incident_id", "area", "lat", "lon"), stations, known_small=rows is not None)
     places = own.select("lat", "lon").distinct()
     if rows is not None:
-        found = nearest_station(F.col("lat"), F.col("lon"), rows)
-        nearest = places.select("lat", "lon", found["prec"].alias("nearest_prec"), found["km"].alias("nearest_km"))
+        # One fold per place: the struct is computed once, then split into its fields.
+        found = places.select("lat", "lon", nearest_station(F.col("lat"), F.col("lon"), rows).alias("found"))
+        nearest = found.select("lat", "lon", F.col("found.prec").alias("nearest_prec"), F.col("found.km").alias("nearest_km"))
     else:
         nearest = nearest_station_by_grid(places, stations)
     nearest = nearest.checkpoint()
