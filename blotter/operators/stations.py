@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km
 from blotter.operators.bounded import broadcast_if_small, collect_bounded
+from blotter.sources.writers import shared_work_dir
 
 # Most stations inlined into the nearest-station expression of every row; larger
 # station tables use the grid search.
@@ -100,6 +101,7 @@ def nearest_station_by_grid(points: DataFrame, stations: DataFrame, cell_deg: fl
     once a cell spans 360° the nine cells hold every station. Each round's
     leftovers are checkpointed to cut lineage. Points without coordinates get NULL.
     """
+    shared_work_dir(points.sparkSession)
     indexed = points.withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
     pending = indexed.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("_pid", "lat", "lon")
     known = stations.where(F.col("y").isNotNull() & F.col("x").isNotNull())

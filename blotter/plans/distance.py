@@ -27,6 +27,7 @@ from blotter.operators.stations import (
     station_rows_if_few,
 )
 from blotter.sources.tables import DataLocation, read_reports, read_table
+from blotter.sources.writers import shared_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -272,6 +273,7 @@ def nearest_station_per_report(spark: SparkSession, data: DataLocation) -> DataF
         nearest = found.select("lat", "lon", F.col("found.prec").alias("nearest_prec"), F.col("found.km").alias("nearest_km"))
     else:
         nearest = nearest_station_by_grid(places, stations)
+    shared_work_dir(spark)
     nearest = nearest.checkpoint()
     with_nearest = own.join(broadcast_if_small(nearest), ["lat", "lon"], "inner")
     names = stations.select(F.col("prec").alias("nearest_prec"), F.col("division").alias("nearest_division"))
