@@ -55,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result as Parquet here (must not exist)")
     run.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
     run.add_argument("--arg", action="append", default=[], help="KEY=VALUE keyword argument of the query (repeatable)")
+    run.add_argument("--conf", action="append", default=[], help="KEY=VALUE Spark setting for the session (repeatable)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -67,7 +68,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give --data or --table")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("py4j").setLevel(logging.WARNING)
-    spark = SparkSession.builder.appName(f"blotter {args.query}").getOrCreate()
+    builder = SparkSession.builder.appName(f"blotter {args.query}")
+    for item in args.conf:
+        key, _, value = item.partition("=")
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     result = QUERIES[args.query](spark, _data_location(args), **_keyword_args(args.arg))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

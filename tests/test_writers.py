@@ -54,7 +54,10 @@ def test_command_line_runs_a_query(sf001):
     listed = subprocess.run([sys.executable, "-m", "blotter", "list"], capture_output=True, text=True, env=env, timeout=120)
     assert "busiest_months" in listed.stdout
     run = subprocess.run(
-        [sys.executable, "-m", "blotter", "run", "street_incidents_by_day_part", "--data", sf001, "--show", "5"],
+        [
+            sys.executable, "-m", "blotter", "run", "street_incidents_by_day_part",
+            "--data", sf001, "--show", "5", "--conf", "spark.ui.enabled=false",
+        ],
         capture_output=True,
         text=True,
         env=env,
