@@ -74,6 +74,19 @@ def clean_reports(spark: SparkSession, data: DataLocation, target: str | None =
     return spark.read.parquet(target).select(*CLEAN_REPORT_COLUMNS)
 
 
+def read_clean_reports(spark: SparkSession, path: str, years: list[int] | None = None) -> DataFrame:
+    """The table written by :func:`clean_reports`, optionally only some report years.
+
+    The year condition is on the partition column, so Spark prunes the other
+    years' folders before reading any file; undated reports sit in the NULL
+    partition and are left out when ``years`` is given.
+    """
+    table = spark.read.parquet(path)
+    if years is not None:
+        table = table.where(F.col("report_year").isin(years))
+    return table
+
+
 def decode_descent(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Every report row with its stored descent code and the code's full label."""
     return read_reports(spark, data).select(

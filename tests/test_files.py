@@ -227,3 +227,18 @@ def test_upsert_against_brute_force(spark, sf001, scratch):
             assert row in newer[key]
         else:
             assert row == older[key]
+
+
+def test_clean_table_years_are_pruned(spark, sf001, scratch):
+    import contextlib
+    import io
+
+    target = os.path.join(scratch, uuid.uuid4().hex)
+    reports.clean_reports(spark, sf001, target)
+    picked = reports.read_clean_reports(spark, target, years=[2015])
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        picked.explain()
+    assert "PartitionFilters: [isnotnull(report_year" in out.getvalue()
+    want = reports.read_clean_reports(spark, target).where("report_year = 2015").count()
+    assert picked.count() == want > 0
