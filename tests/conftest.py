@@ -6,6 +6,8 @@ import os
 import tempfile
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -45,19 +47,28 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="blotter-scratch-")
 
 
+_ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "double": pa.float64()}
+
+
+def _arrow_schema(schema) -> pa.Schema:
+    return pa.schema([pa.field(f.name, _ARROW_TYPES[f.dataType.simpleString()]) for f in schema.fields])
+
+
 @pytest.fixture
-def make_tables(spark, scratch):
+def make_tables(scratch):
     """Write small tables (name -> list of row dicts; missing columns NULL) and return their folder.
 
     Tables not given are written empty, so every query can run on the folder.
+    The files are written with pyarrow in the tables' declared schemas.
     """
 
     def make(**tables) -> str:
         folder = os.path.join(scratch, uuid.uuid4().hex)
+        os.makedirs(folder)
         for name, schema in SCHEMAS.items():
-            rows = tables.get(name, [])
-            values = [tuple(row.get(f.name) for f in schema.fields) for row in rows]
-            spark.createDataFrame(values, schema).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+            arrow = _arrow_schema(schema)
+            rows = [{f.name: row.get(f.name) for f in schema.fields} for row in tables.get(name, [])]
+            pq.write_table(pa.Table.from_pylist(rows, schema=arrow), os.path.join(folder, f"{name}.parquet"))
         return folder
 
     return make
