@@ -60,6 +60,7 @@ def test_csv_export_header_must_match(spark, make_tables):
 
 
 def test_merge_report_files_round_trip(spark, make_tables, scratch):
+    # Made-up report rows with awkward text: quotes, commas, blanks, zero padding.
     hist = [
         {"incident_id": 1, "reported_at": "01/08/2010 12:00:00 AM", "occurred_at": "x", "time_occ": 5, "area": 3,
          "area_name": "W Marigold", "district": 1, "part": 1, "crime_code": 1, "crime_desc": 'A, "B", C',
@@ -88,6 +89,7 @@ def test_merge_report_files_round_trip(spark, make_tables, scratch):
 
 
 def test_validate_report_csv_splits_lines(spark, make_tables, scratch):
+    # Made-up export lines: one good, one blank, one short, one long, one with a quoted comma.
     header = ",".join(EXPORT_HEADER)
     good = ",".join(["7"] * 27 + ["1.5"])
     lines = [
@@ -110,6 +112,7 @@ def test_validate_report_csv_splits_lines(spark, make_tables, scratch):
 
 
 def test_clean_reports_is_partitioned_by_year(spark, make_tables, scratch):
+    # Made-up rows with a malformed date and a zero coordinate.
     rows = [
         {"incident_id": 1, "reported_at": "01/08/2010 12:00:00 AM", "occurred_at": "bad", "time_occ": 5,
          "lat": 34.0, "lon": 0.0, "descent": " H"},

@@ -8,6 +8,7 @@ from blotter.plans import distance, geocodes, income, months, quality, reports
 
 
 def report(i, **kw):
+    """A made-up report row for these tests; keyword arguments override its fields."""
     base = {
         "incident_id": i,
         "reported_at": "06/15/2015 12:00:00 AM",
