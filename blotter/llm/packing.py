@@ -29,7 +29,7 @@ END = bytes(4)
 #: Pieces that are packed together in one task.
 GROUP_PIECES = 8192
 #: Word encodings that a worker keeps before it starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 PIECE_COLUMNS = "piece int, start long, length long, ids_crc32 long"
 
 _encoders: dict[int, Encoder] = {}
@@ -40,6 +40,9 @@ class Encoder:
 
     The tokenizer drops white space and never joins what it separates, so a text
     is encoded word by word, and each distinct word only once while it is cached.
+    Nor does it join letters with the punctuation behind them. New words are
+    therefore put together from their letters and their tail, and all new runs of
+    letters are encoded in one call: each gives one token that ends a word.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -47,19 +50,53 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
-        new = [w for w in set(words) if w not in self.known]
+        new = set(words) - self.known.keys()
         if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
+            if len(self.known) > CACHED_WORDS:
                 self.known = {}
-                new = list(set(words))
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update(zip(new, (np.array(e.ids, dtype="<u4").tobytes() for e in coded)))
+                new = set(words)
+            self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def plain(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    def learn(self, words: set[bytes]) -> None:
+        """Add ``words`` to the known ones."""
+        letters: dict[str, None] = {}
+        composed = []
+        for word in words:
+            text = word.decode()
+            stem = text.rstrip(".,;:!?#$%&*")
+            if stem.isalpha():
+                tail = text[len(stem) :]
+                stem = stem.lower() if stem.isascii() else stem
+                letters[stem] = None
+                composed.append((word, stem.encode(), tail.encode()))
+            else:
+                self.known[word] = self.plain(text).tobytes()
+        for tail in {tail for _, _, tail in composed} - self.known.keys():
+            self.known[tail] = self.plain(tail.decode()).tobytes()
+        stems = [s for s in letters if s.encode() not in self.known]
+        ids = self.plain(" ".join(stems))
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(stems):
+            data, start = ids.tobytes(), 0
+            for stem, end in zip(stems, (4 * ends).tolist()):
+                self.known[stem.encode()] = data[start:end]
+                start = end
+        else:  # some letter turns into a letter and a mark, which end a word each
+            self.known.update((stem.encode(), self.plain(stem).tobytes()) for stem in stems)
+        for word, stem, tail in composed:
+            self.known[word] = self.known[stem] + self.known[tail] if tail else self.known[stem]
+
 
 def encoder(tokenizer_json: str) -> Encoder:
     """This worker's encoder for a tokenizer, made on first use."""
