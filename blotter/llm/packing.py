@@ -57,7 +57,7 @@ class Encoder:
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
-        new = set(words) - self.known.keys()
+        new = {word for word in words if word not in self.known}
         if new:
             if len(self.known) > CACHED_WORDS:
                 self.known = {}
