@@ -15,6 +15,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from blotter.llm.tables import read_corpus_table, text_or_empty
 
 #: Labelled texts used for fitting, at most.
-LABELLED = 3000
+LABELLED = 2000
 WINDOW, STRIDE = 48, 24
 STATES, INPUTS = 8, 5
 GRAM_BUCKETS = 1 << 14
@@ -44,6 +45,7 @@ def words_of(text: str | None) -> list[bytes]:
     return [word.strip(MARKS) for word in (text or "").lower().encode().split()]
 
 
+@lru_cache(maxsize=CACHED_WORDS)
 def grams_of(word: bytes) -> list[int]:
     """Buckets of the character 4-grams of a word with its borders."""
     bordered = b"^" + word + b"$"
