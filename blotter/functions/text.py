@@ -24,8 +24,9 @@ def parse_zip(text: Column) -> Column:
 
 
 def parse_coordinate(text: Column) -> Column:
-    """Coordinate text read as a number (``34.0500`` equals 34.05); non-numbers give NULL."""
-    return text.try_cast(T.DoubleType())
+    """Coordinate text read as a number (``34.0500`` equals 34.05); anything but a decimal number gives NULL."""
+    number = text.rlike(r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$")
+    return F.when(number, text.try_cast(T.DoubleType()))
 
 
 def normalize_address(text: Column) -> Column:

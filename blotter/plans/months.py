@@ -210,9 +210,9 @@ def report_delay_stats(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 
 def area_year_over_year(spark: SparkSession, data: DataLocation) -> DataFrame:
-    """Per area and report year: reports, the area's previous year with reports, and the change.
+    """Per area and report year: reports, those of the year before, and the change.
 
-    ``previous_reports`` and ``change`` are NULL for an area's first year. The
+    ``previous_reports`` and ``change`` are NULL where the area has no reports in the year before. The
     window runs per area over its yearly counts (one row per year), never over
     raw reports. Undated reports are left out; NULL area is a group.
     """
@@ -222,7 +222,8 @@ def area_year_over_year(spark: SparkSession, data: DataLocation) -> DataFrame:
         .groupBy("area", "year")
         .agg(F.count(F.lit(1)).alias("reports"))
     )
-    previous = F.lag("reports").over(Window.partitionBy("area").orderBy("year"))
+    by_year = Window.partitionBy("area").orderBy("year")
+    previous = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("reports").over(by_year))
     return yearly.withColumn("previous_reports", previous).withColumn(
         "change", F.col("reports") - F.col("previous_reports")
     )

@@ -1,4 +1,4 @@
--- Reports per area and report year with the area's previous year and the change.
+-- Reports per area and report year with those of the year before and the change.
 WITH reports AS (
     SELECT area, reported_at FROM reports_hist
     UNION ALL
@@ -9,7 +9,5 @@ WITH reports AS (
     WHERE ts IS NOT NULL
     GROUP BY ALL
 )
-SELECT area, "year", reports,
-       LAG(reports) OVER (PARTITION BY area ORDER BY "year") AS previous_reports,
-       reports - LAG(reports) OVER (PARTITION BY area ORDER BY "year") AS change
-FROM yearly
+SELECT y.area, y."year", y.reports, p.reports AS previous_reports, y.reports - p.reports AS change
+FROM yearly y LEFT JOIN yearly p ON y.area IS NOT DISTINCT FROM p.area AND p."year" = y."year" - 1

@@ -4,7 +4,7 @@ WITH reports AS (
     UNION ALL
     SELECT crime_code, mo_codes FROM reports_current
 ), codes AS (
-    SELECT crime_code, unnest(string_split_regex(trim(mo_codes), ' +')) AS mo_code FROM reports
+    SELECT crime_code, unnest(list_distinct(string_split_regex(trim(mo_codes), ' +'))) AS mo_code FROM reports
 ), counts AS (
     SELECT crime_code, mo_code, COUNT(*) AS reports FROM codes WHERE mo_code <> '' GROUP BY ALL
 ), ranked AS (

@@ -32,7 +32,7 @@ def mo_codes_per_crime(spark: SparkSession, data: DataLocation, n: int = 5) -> D
     """
     codes = (
         read_reports(spark, data)
-        .select("crime_code", F.explode(F.split(F.trim(F.col("mo_codes")), " +")).alias("mo_code"))
+        .select("crime_code", F.explode(F.array_distinct(F.split(F.trim(F.col("mo_codes")), " +"))).alias("mo_code"))
         .where(F.col("mo_code") != "")
     )
     counts = codes.groupBy("crime_code", "mo_code").agg(F.count(F.lit(1)).alias("reports"))

@@ -13,8 +13,11 @@ from blotter.sources.writers import is_directory
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
-    """A path a file stream can watch: folders as they are, a single file as a glob matching only itself."""
-    if is_directory(spark, path):
+    """A path a file stream can watch: folders as they are, a single file as a glob matching only itself.
+
+    Paths that hold a glob already stay as they are.
+    """
+    if any(c in path for c in "*?[{") or is_directory(spark, path):
         return path
     head, name = path.rsplit("/", 1)
     return f"{head}/{name[:-1]}[{name[-1]}]"
