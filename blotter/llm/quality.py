@@ -157,7 +157,7 @@ def good_probability(measures: DataFrame) -> Column:
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that pass, with unchanged columns; empty and NULL texts are rejected."""
-    table = measured(documents)
+    table = settle(measured(documents))
     good = good_probability(table)
     return table.filter(~base_failed() & (good >= 0.5)).select("row.*")
 
