@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import logging
-import threading
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,29 +27,7 @@ def funnel(parts: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     return out
 
 
-def observed(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """``df`` with named aggregate ``metrics`` collected while the job that uses it runs.
-
-    The metrics ride along the job's own scan (no extra pass); filters written
-    after this point are not pushed below it, so counts are taken exactly here.
-    """
-    observation = Observation(name)
-    return df.observe(observation, *[expr.alias(key) for key, expr in metrics.items()]), observation
-
-
-def log_when_done(logger: logging.Logger, title: str, observations: Sequence[Observation], steps: Sequence[str]) -> threading.Thread:
-    """Log the observed step counts once the job has run, from a daemon thread.
-
-    Nothing is logged if the job never runs; the caller's action is never delayed.
-    """
-
-    def wait() -> None:
-        values: dict = {}
-        for observation in observations:
-            values.update(observation.get)
-        for step in steps:
-            logger.info("%s step %s: %d rows", title, step, values.get(step) or 0)
-
-    thread = threading.Thread(target=wait, name=f"{title} funnel", daemon=True)
-    thread.start()
-    return thread
+def log_counts(logger: logging.Logger, title: str, counts: DataFrame) -> None:
+    """Compute a funnel's (step, row_count) rows and log one line for each step."""
+    for row in counts.collect():
+        logger.info("%s step %s: %d rows", title, row["step"], row["row_count"])

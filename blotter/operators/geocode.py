@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import parse_coordinate, parse_income, parse_zip
-from blotter.operators.bounded import broadcast_if_small
 
 
 def clean_geocodes(geo_points: DataFrame) -> DataFrame:
@@ -23,25 +22,20 @@ def clean_income(zip_income: DataFrame) -> DataFrame:
     return zip_income.select("zip_code", "community", parse_income(F.col("median_income")).alias("income"))
 
 
-def geocode_income(geo_points: DataFrame, zip_income: DataFrame, income_bound: DataFrame | None = None) -> DataFrame:
+def geocode_income(geo_points: DataFrame, zip_income: DataFrame) -> DataFrame:
     """One row per matching (geocode row, income row): (lat, lon, zip_code, income).
 
-    ZIP incomes describe one city, so the income side is broadcast after a size
-    check (of ``income_bound``, the raw income table, when given). Repeated
-    geocode rows are kept: every matching pair counts.
+    Repeated geocode rows are kept: every matching pair counts.
     """
     geo = clean_geocodes(geo_points).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    income = broadcast_if_small(clean_income(zip_income).select("zip_code", "income"), bound=income_bound)
+    income = clean_income(zip_income).select("zip_code", "income")
     return geo.join(income, "zip_code", "inner").select("lat", "lon", "zip_code", "income")
 
 
-def join_on_coordinates(facts: DataFrame, places: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+def join_on_coordinates(facts: DataFrame, places: DataFrame) -> DataFrame:
     """Inner join of ``facts`` to ``places`` on numeric (lat, lon) equality.
 
-    ``places`` is broadcast when a count (of ``bound``, a table with at least as
-    many rows, when given) proves it small; otherwise both sides shuffle on the
-    coordinates and adaptive execution splits hot coordinates. Callers that only
-    need counts should aggregate ``facts`` per coordinate first, which makes a
-    hot place a single row before any shuffle.
+    Callers that only need counts should aggregate ``facts`` per coordinate first,
+    which makes a hot place a single row before any shuffle.
     """
-    return facts.join(broadcast_if_small(places, bound=bound), ["lat", "lon"], "inner")
+    return facts.join(places, ["lat", "lon"], "inner")

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from math import asin, sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km
-from blotter.operators.bounded import broadcast_if_small, collect_bounded
 from blotter.sources.writers import shared_work_dir
 
-# Most stations inlined into the nearest-station expression of every row; larger
-# station tables use the grid search.
-NEAREST_MAX_STATIONS = 5_000
-# Grid cell size (degrees) of the nearest-station grid search.
-GRID_CELL_DEG = 0.05
+# How much wider the cells get for places whose nearest station is not sure yet.
+WIDEN = 4
+# Cells this wide, in Earth radii, hold all stations in the cells around any place.
+WHOLE_GLOBE = 2.0
 
 
-def join_own_station(
-    reports: DataFrame, stations: DataFrame, known_small: bool = False, bound: DataFrame | None = None
-) -> DataFrame:
+def join_own_station(reports: DataFrame, stations: DataFrame) -> DataFrame:
     """Reports joined to the station whose ``prec`` equals their ``area`` (inner join).
 
-    Adds ``division``, ``station_lat`` (y) and ``station_lon`` (x). The station
-    table is size-checked (by counting ``bound``, the raw station table, when
-    given; or ``known_small`` when the caller already proved it) and broadcast,
-    so the reports are never shuffled for this join and a hot area costs nothing.
+    Adds ``division``, ``station_lat`` (y) and ``station_lon`` (x).
     """
     side = stations.select(
         F.col("prec").alias("area"),
@@ -32,7 +28,7 @@ def join_own_station(
         F.col("y").alias("station_lat"),
         F.col("x").alias("station_lon"),
     )
-    return reports.join(F.broadcast(side) if known_small else broadcast_if_small(side, bound=bound), "area", "inner")
+    return reports.join(side, "area", "inner")
 
 
 def own_station_km(lat: str = "lat", lon: str = "lon") -> Column:
@@ -40,116 +36,54 @@ def own_station_km(lat: str = "lat", lon: str = "lon") -> Column:
     return haversine_km(F.col(lat), F.col(lon), F.col("station_lat"), F.col("station_lon"))
 
 
-def station_rows_if_few(stations: DataFrame, max_rows: int = NEAREST_MAX_STATIONS) -> list | None:
-    """(prec, y, x) rows of the stations when there are at most ``max_rows``, else None (one bounded read)."""
-    rows = stations.select("prec", "y", "x").limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
-
-
-def nearest_station_prec(lat: Column, lon: Column, stations: DataFrame | list) -> Column:
-    """``prec`` of the station nearest to (lat, lon), ties to the smaller ``prec`` (see :func:`nearest_station`)."""
-    return nearest_station(lat, lon, stations)["prec"]
-
-
-def nearest_station(lat: Column, lon: Column, stations: DataFrame | list) -> Column:
-    """Struct (``prec``, ``km``) of the station nearest to (lat, lon), ties to the smaller ``prec``.
-
-    A point without coordinates gets a NULL ``prec`` (and an infinite ``km``).
-
-    The size-checked station list (a frame, or rows from :func:`station_rows_if_few`)
-    is inlined as an array literal and folded with ``aggregate``, so each row is
-    compared with every station inside one expression: no join, no pairs
-    materialized as rows.
-    """
-    if isinstance(stations, DataFrame):
-        rows = collect_bounded(stations.select("prec", "y", "x"), NEAREST_MAX_STATIONS, "police_stations")
-    else:
-        rows = stations
-    # Stations without a precinct or coordinates can never be the nearest one.
-    rows = sorted((r for r in rows if None not in (r["prec"], r["y"], r["x"])), key=lambda r: r["prec"])
-    if not rows:
-        return F.struct(F.lit(None).cast("int").alias("prec"), F.lit(None).cast("double").alias("km"))
-    candidates = F.array(
-        *[
-            F.struct(
-                F.lit(r["prec"]).cast("int").alias("prec"),
-                F.lit(float(r["y"])).alias("lat"),
-                F.lit(float(r["x"])).alias("lon"),
-            )
-            for r in rows
-        ]
-    )
-    start = F.struct(F.lit(None).cast("int").alias("prec"), F.lit(float("inf")).alias("km"))
+def _on_globe(lat: str, lon: str) -> list[Column]:
+    """The three coordinates of a place on a globe of radius 1, where no edge or pole needs care."""
+    phi, lam = F.radians(F.col(lat)), F.radians(F.col(lon))
+    return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
 
-    def closer(best: Column, s: Column) -> Column:
-        km = haversine_km(lat, lon, s["lat"], s["lon"])
-        return F.when(km < best["km"], F.struct(s["prec"].alias("prec"), km.alias("km"))).otherwise(best)
 
-    return F.aggregate(candidates, start, closer)
+def _spacing(stations: DataFrame) -> float:
+    """A cell width near the usual distance between neighbouring stations."""
+    middle = [F.percentile_approx(v, [0.05, 0.95]) for v in _on_globe("s_lat", "s_lon")]
+    row = stations.agg(F.count(F.lit(1)), *middle).first()
+    width = max(high - low for low, high in row[1:]) / sqrt(row[0]) if row[0] else 0.0
+    return min(width, WHOLE_GLOBE) or WHOLE_GLOBE
 
 
-def nearest_station_by_grid(points: DataFrame, stations: DataFrame, cell_deg: float = GRID_CELL_DEG) -> DataFrame:
-    """``points`` (with ``lat``, ``lon``) plus ``nearest_prec`` and ``nearest_km``, by an exact multi-resolution grid search.
+def with_nearest_station(places: DataFrame, stations: DataFrame) -> DataFrame:
+    """``places`` plus ``nearest_prec`` and ``nearest_km``, ties to the smaller ``prec``.
 
-    In round k stations are bucketed into square cells of ``cell_deg · 2^k``
-    degrees, and each unresolved point is equi-joined to the stations of the 3×3
-    cells around its own (a range join by bucketing: nine cells per point, never
-    all stations). Its best candidate (smallest distance, then smaller ``prec``)
-    is final when it is closer than any place outside those cells can be: at
-    least ``R·Δφ`` to the nearest bounding parallel and ``R·asin(sin Δλ·cos φ)``
-    to the nearest bounding meridian. Other points retry with doubled cells;
-    once a cell spans 360° the nine cells hold every station. Each round's
-    leftovers are checkpointed to cut lineage. Points without coordinates get NULL.
+    ``places`` has ``lat``, ``lon`` and any other columns, and no row twice. Space is
+    cut into cubes, and a place is compared with the stations of the 27 cubes around
+    it. The best of them is sure when it is closer than a cube is wide; other places
+    try again with wider cubes. Places without coordinates get NULL, and stations
+    without ``prec`` or coordinates are never the nearest.
     """
-    shared_work_dir(points.sparkSession)
-    indexed = points.withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
-    pending = indexed.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("_pid", "lat", "lon")
-    known = stations.where(F.col("y").isNotNull() & F.col("x").isNotNull())
-    resolved = None
-    size = cell_deg
+    shared_work_dir(places.sparkSession)
+    known = stations.select(F.col("prec").alias("s_prec"), F.col("y").alias("s_lat"), F.col("x").alias("s_lon")).dropna()
+    width, pending, found = _spacing(known), places, []
+    steps = F.array(*[F.lit(step) for step in (-1, 0, 1)])
     while True:
-        whole_globe = size >= 360.0
-        cells = known.select(
-            F.floor(F.col("y") / size).cast("long").alias("ci"),
-            F.floor(F.col("x") / size).cast("long").alias("cj"),
-            F.col("prec").alias("s_prec"),
-            F.col("y").alias("s_lat"),
-            F.col("x").alias("s_lon"),
-        )
-        nine = F.array(
-            *[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di in (-1, 0, 1) for dj in (-1, 0, 1)]
-        )
-        around = pending.select("_pid", "lat", "lon", F.explode(nine).alias("off")).select(
-            "_pid",
-            "lat",
-            "lon",
-            (F.floor(F.col("lat") / size).cast("long") + F.col("off.di")).alias("ci"),
-            (F.floor(F.col("lon") / size).cast("long") + F.col("off.dj")).alias("cj"),
-        )
+        x, y, z = (F.floor(v / width) for v in _on_globe("s_lat", "s_lon"))
+        around = known.withColumn("x", F.explode(F.transform(steps, lambda s: x + s)))
+        around = around.withColumn("y", F.explode(F.transform(steps, lambda s: y + s)))
+        around = around.withColumn("z", F.explode(F.transform(steps, lambda s: z + s)))
+        around = around.select("s_prec", "s_lat", "s_lon", F.struct("x", "y", "z").alias("cube"))
+        cube = F.struct(*[F.floor(v / width).alias(name) for name, v in zip("xyz", _on_globe("lat", "lon"))])
         km = haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
-        best = (
-            around.join(cells, ["ci", "cj"], "inner")
-            .groupBy("_pid", "lat", "lon")
-            .agg(F.min(F.struct(km.alias("km"), F.col("s_prec").alias("prec"))).alias("best"))
+        best = F.min(F.when(F.col("s_prec").isNotNull(), F.struct(km.alias("km"), F.col("s_prec").alias("prec"))))
+        tried = (
+            pending.withColumn("cube", cube).join(around, "cube", "left").groupBy(*places.columns).agg(best.alias("best")).checkpoint()
         )
-        base_i = F.floor(F.col("lat") / size)
-        base_j = F.floor(F.col("lon") / size)
-        south = F.col("lat") - (base_i - 1) * size
-        north = (base_i + 2) * size - F.col("lat")
-        west = F.col("lon") - (base_j - 1) * size
-        east = (base_j + 2) * size - F.col("lon")
-        lat_gap = F.radians(F.least(south, north))
-        lon_gap = F.radians(F.least(west, east, F.lit(90.0)))
-        outside_km = EARTH_RADIUS_KM * F.least(lat_gap, F.asin(F.sin(lon_gap) * F.cos(F.radians(F.col("lat")))))
-        final = F.lit(True) if whole_globe else F.col("best.km") < outside_km
-        decided = best.where(final).select(
-            "_pid", F.col("best.prec").alias("nearest_prec"), F.col("best.km").alias("nearest_km")
-        ).checkpoint()
-        resolved = decided if resolved is None else resolved.unionByName(decided)
-        if whole_globe:
-            break
-        pending = pending.join(decided.select("_pid"), "_pid", "left_anti").checkpoint()
-        if pending.limit(1).count() == 0:
+        # A little below the cube's width, so that rounding cannot hide an equally near station.
+        reach = 2 * EARTH_RADIUS_KM * asin(width / 2) * (1 - 1e-9)
+        placed = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+        sure = F.lit(width >= WHOLE_GLOBE) | ~placed | F.coalesce(F.col("best.km") < reach, F.lit(False))
+        found.append(tried.where(sure))
+        pending = tried.where(~sure).drop("best")
+        if width >= WHOLE_GLOBE or pending.isEmpty():
             break
-        size *= 2
-    return indexed.join(resolved, "_pid", "left").drop("_pid")
+        width = min(width * WIDEN, WHOLE_GLOBE)
+    return reduce(DataFrame.unionByName, found).select(
+        *places.columns, F.col("best.prec").alias("nearest_prec"), F.col("best.km").alias("nearest_km")
+    )

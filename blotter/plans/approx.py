@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import is_located
 from blotter.functions.text import normalize_address
-from blotter.operators.heavy_hitters import misra_gries_counts
 from blotter.sources.tables import DataLocation, read_reports
 
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01
-# Misra-Gries counters per task: estimates fall short by at most rows / (counters + 1),
-# here under 0.05 % of the report rows.
-ADDRESS_COUNTERS = 2_000
+# Addresses each frequent-items sketch tracks.
+TRACKED_ADDRESSES = 100_000
 
 
 def approx_distinct_locations_per_area(spark: SparkSession, data: DataLocation) -> DataFrame:
@@ -30,14 +28,14 @@ def approx_distinct_locations_per_area(spark: SparkSession, data: DataLocation)
 
 
 def approx_top_locations(spark: SparkSession, data: DataLocation, n: int = 20) -> DataFrame:
-    """The estimated ``n`` most reported street addresses with lower-bound counts.
+    """The estimated ``n`` most reported street addresses with their estimated counts.
 
-    Per-task Misra-Gries summaries bound each estimate's shortfall by
-    ``rows / (counters + 1)`` regardless of skew, and ship at most ``counters``
-    rows per task.
+    Frequent-items sketches of fixed size are merged, so the shuffle does not grow
+    with the number of addresses.
     """
     addresses = read_reports(spark, data).select(normalize_address(F.col("location")).alias("location"))
-    counts = misra_gries_counts(addresses, "location", ADDRESS_COUNTERS)
-    return counts.orderBy(F.col("estimate").desc(), F.col("location").asc()).limit(n).select(
-        "location", F.col("estimate").alias("reports_estimate")
+    top = F.expr(f"approx_top_k(location, {int(n)}, {TRACKED_ADDRESSES})")
+    counts = addresses.where(F.col("location").isNotNull()).agg(top.alias("top")).select(F.inline("top"))
+    return counts.select(F.col("item").alias("location"), F.col("count").alias("reports_estimate")).orderBy(
+        F.col("reports_estimate").desc(), "location"
     )

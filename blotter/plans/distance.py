@@ -1,9 +1,8 @@
 """Distances from reports to police stations, per division.
 
 A report is located when both coordinates are known (non-NULL, non-zero). Its own
-station is the one whose ``prec`` equals the report's ``area``; the station table
-is small and size-checked, so it is broadcast and the reports are never shuffled
-for the join. Per-division results are partial aggregates.
+station is the one whose ``prec`` equals the report's ``area``. Per-division
+results are partial aggregates.
 """
 
 from __future__ import annotations
@@ -15,19 +14,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_report_calendar, year_of
 from blotter.functions.geo import is_located, km_from_metres, mean_km_from_metres, whole_metres
-from blotter.operators.bounded import broadcast_if_small
-from blotter.operators.funnel import funnel, log_when_done, observed
-from blotter.operators.stations import (
-    NEAREST_MAX_STATIONS,
-    join_own_station,
-    nearest_station,
-    nearest_station_by_grid,
-    nearest_station_prec,
-    own_station_km,
-    station_rows_if_few,
-)
+from blotter.operators.funnel import funnel, log_counts
+from blotter.operators.stations import join_own_station, own_station_km, with_nearest_station
 from blotter.sources.tables import DataLocation, read_reports, read_table
-from blotter.sources.writers import shared_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -61,34 +50,11 @@ def division_avg_distance(spark: SparkSession, data: DataLocation, report: bool
     Each distance is rounded to 3 decimals before averaging; the mean comes from
     an exact sum of whole metres, so it is the same however the partial sums were
     combined. Ordered by count descending, then division. With ``report`` the
-    row counts before and after each filter and the join are logged when the
-    result has been computed: they are observed metrics of the same job, not
-    extra scans.
+    row counts before and after each filter and the join are logged first.
     """
     if report:
-        reports = read_reports(spark, data)
-        stations = read_table(spark, data, "police_stations")
-        firearm = is_firearm(F.col("weapon_code"))
-        located = firearm & is_located(F.col("lat"), F.col("lon"))
-        reports_seen, seen_reports = observed(
-            reports,
-            "distance job reports",
-            reports=F.count(F.lit(1)),
-            firearm=F.count_if(firearm),
-            located=F.count_if(located),
-        )
-        stations_seen, seen_stations = observed(stations, "distance job stations", stations=F.count(F.lit(1)))
-        joined = join_own_station(reports_seen.where(located), stations_seen, bound=stations)
-        joined_seen, seen_joined = observed(joined, "distance job joined", joined=F.count(F.lit(1)))
-        log_when_done(
-            log,
-            "distance job",
-            [seen_reports, seen_joined, seen_stations],
-            ["reports", "firearm", "located", "joined", "stations"],
-        )
-        rows = joined_seen.withColumn("metres", whole_metres(own_station_km()))
-    else:
-        rows = firearm_distances(spark, data)
+        log_counts(log, "distance job", distance_join_funnel(spark, data))
+    rows = firearm_distances(spark, data)
     per_division = rows.groupBy("division").agg(
         F.count(F.lit(1)).alias("incidents_total"),
         F.sum("metres").alias("total_metres"),
@@ -156,9 +122,7 @@ def nearest_station_mismatch(spark: SparkSession, data: DataLocation) -> DataFra
     """Per own-station division: located reports, and those nearer to another station than their own.
 
     Reports are first reduced to distinct (area, lat, lon) places with counts, so
-    the nearest-station search runs once per place. Up to a size-checked bound the
-    search is one expression over the inlined station list; larger station tables
-    use the exact grid search. Ties go to the smaller ``prec``.
+    the nearest-station search runs once per place. Ties go to the smaller ``prec``.
     """
     stations = read_table(spark, data, "police_stations")
     places = (
@@ -167,12 +131,7 @@ def nearest_station_mismatch(spark: SparkSession, data: DataLocation) -> DataFra
         .groupBy("area", "lat", "lon")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    rows = station_rows_if_few(stations, NEAREST_MAX_STATIONS)
-    if rows is not None:
-        own = join_own_station(places, stations, known_small=True)
-        with_nearest = own.withColumn("nearest_prec", nearest_station_prec(F.col("lat"), F.col("lon"), rows))
-    else:
-        with_nearest = nearest_station_by_grid(join_own_station(places, stations), stations)
+    with_nearest = join_own_station(with_nearest_station(places, stations), stations)
     flagged = with_nearest.withColumn("mismatch", ~F.equal_null(F.col("nearest_prec"), F.col("area")))
     return flagged.groupBy("division").agg(
         F.sum("n").alias("located"),
@@ -217,7 +176,7 @@ def distance_join_funnel(spark: SparkSession, data: DataLocation) -> DataFrame:
     )
     # Stations per precinct: the inner join gives one row per matching station.
     prec = stations.groupBy(F.col("prec").alias("area")).agg(F.count(F.lit(1)).alias("stations_here"))
-    per_area = per_area.join(broadcast_if_small(prec), "area", "left")
+    per_area = per_area.join(prec, "area", "left")
     counts = per_area.agg(
         F.coalesce(F.sum("n_all"), F.lit(0)).alias("reports"),
         F.coalesce(F.sum("n_firearm"), F.lit(0)).alias("firearm"),
@@ -257,27 +216,16 @@ def nearest_station_per_report(spark: SparkSession, data: DataLocation) -> DataF
 
     Columns incident_id, area, division (own station), nearest_prec,
     nearest_division, own_km and nearest_km (3 decimals); ties go to the smaller
-    ``prec``. The nearest station is searched once per distinct place (inline
-    fold up to the bound, exact grid search above it); that place table is
-    checkpointed, then joined back to the reports on the coordinates, broadcast
-    when its checked size allows.
+    ``prec``. The nearest station is searched once per distinct place and joined
+    back to the reports on the coordinates.
     """
     stations = read_table(spark, data, "police_stations")
-    rows = station_rows_if_few(stations, NEAREST_MAX_STATIONS)
     located = read_reports(spark, data).where(is_located(F.col("lat"), F.col("lon")))
-    own = join_own_station(located.select("incident_id", "area", "lat", "lon"), stations, known_small=rows is not None)
-    places = own.select("lat", "lon").distinct()
-    if rows is not None:
-        # One fold per place: the struct is computed once, then split into its fields.
-        found = places.select("lat", "lon", nearest_station(F.col("lat"), F.col("lon"), rows).alias("found"))
-        nearest = found.select("lat", "lon", F.col("found.prec").alias("nearest_prec"), F.col("found.km").alias("nearest_km"))
-    else:
-        nearest = nearest_station_by_grid(places, stations)
-    shared_work_dir(spark)
-    nearest = nearest.checkpoint()
-    with_nearest = own.join(broadcast_if_small(nearest), ["lat", "lon"], "inner")
+    own = join_own_station(located.select("incident_id", "area", "lat", "lon"), stations)
+    nearest = with_nearest_station(own.select("lat", "lon").distinct(), stations)
+    with_nearest = own.join(nearest, ["lat", "lon"], "inner")
     names = stations.select(F.col("prec").alias("nearest_prec"), F.col("division").alias("nearest_division"))
-    return with_nearest.join(broadcast_if_small(names, bound=stations), "nearest_prec", "left").select(
+    return with_nearest.join(names, "nearest_prec", "left").select(
         "incident_id",
         "area",
         "division",

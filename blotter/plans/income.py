@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import parse_report_calendar, year_of
 from blotter.functions.descent import descent_label
 from blotter.functions.geo import is_located
-from blotter.operators.bounded import broadcast_if_small
-from blotter.operators.funnel import funnel, log_when_done, observed
+from blotter.operators.funnel import funnel, log_counts
 from blotter.operators.geocode import clean_geocodes, geocode_income, join_on_coordinates
 from blotter.operators.ranking import top_n_per_group
 from blotter.plans.geocodes import geocode_key_audit
@@ -40,31 +39,13 @@ def victims_of_year(reports: DataFrame, year: int) -> DataFrame:
 
 
 def victims_by_place_income(spark: SparkSession, data: DataLocation, year: int) -> DataFrame:
-    """(descent, zip_code, income, victims) over every matching (report, geocode, income) triple."""
-    geo_points = read_table(spark, data, "geo_points")
-    zip_income = read_table(spark, data, "zip_income")
-    return place_victims(read_reports(spark, data), geo_points, zip_income, year, geo_points, zip_income)
-
+    """(descent, zip_code, income, victims) over every matching (report, geocode, income) triple.
 
-def place_victims(
-    reports: DataFrame,
-    geo_points: DataFrame,
-    zip_income: DataFrame,
-    year: int,
-    geo_bound: DataFrame,
-    income_bound: DataFrame,
-) -> DataFrame:
-    """The reverse-geocoded victims join, with reports aggregated per (lat, lon, descent) first.
-
-    ``geo_bound`` and ``income_bound`` are the raw dimension tables counted by the
-    broadcast size checks. ZIP codes are unique in the income table, so the
-    geocode-income join has at most one row per geocode row.
+    Reports are aggregated per (lat, lon, descent) before the join.
     """
-    places = victims_of_year(reports, year).groupBy("lat", "lon", "descent").agg(F.count(F.lit(1)).alias("n"))
-    geo = geocode_income(geo_points, zip_income, income_bound=income_bound)
-    return join_on_coordinates(places, geo, bound=geo_bound).select(
-        "descent", "zip_code", "income", F.col("n").alias("victims")
-    )
+    places = victims_of_year(read_reports(spark, data), year).groupBy("lat", "lon", "descent").agg(F.count(F.lit(1)).alias("n"))
+    geo = geocode_income(read_table(spark, data, "geo_points"), read_table(spark, data, "zip_income"))
+    return join_on_coordinates(places, geo).select("descent", "zip_code", "income", F.col("n").alias("victims"))
 
 
 def _per_descent_extreme_incomes(joined: DataFrame, highest: bool) -> DataFrame:
@@ -84,37 +65,13 @@ def descent_top_income(
 
     Each descent ranks its own income values (NULL last) and sums its victims at
     the top three. Labels are applied after the sum, so two unlisted codes give
-    two 'Missing Descent' rows. With ``report`` the geocode key audit is logged
-    first (one small job over the geocode table) and the row counts of the
-    inputs and of each filter and join step are logged when the result has been
-    computed: they are observed metrics of the same job, not extra scans.
+    two 'Missing Descent' rows. With ``report`` the geocode key audit and the row
+    counts of the inputs and of each filter and join step are logged first.
     """
-    if not report:
-        return _per_descent_extreme_incomes(victims_by_place_income(spark, data, year), highest=True)
-    log_geocode_key_audit(spark, data)
-    reports = read_reports(spark, data)
-    geo_points = read_table(spark, data, "geo_points")
-    zip_income = read_table(spark, data, "zip_income")
-    in_year = year_of(parse_report_calendar(F.col("reported_at"))) == year
-    year_step = f"year_{year}"
-    reports_seen, seen_reports = observed(
-        reports,
-        "income job reports",
-        reports=F.count(F.lit(1)),
-        **{year_step: F.count_if(in_year)},
-        with_descent=F.count_if(in_year & F.col("descent").isNotNull()),
-    )
-    geo_seen, seen_geo = observed(geo_points, "income job geocodes", geocodes=F.count(F.lit(1)))
-    income_seen, seen_income = observed(zip_income, "income job incomes", income=F.count(F.lit(1)))
-    joined = place_victims(reports_seen, geo_seen, income_seen, year, geo_points, zip_income)
-    joined_seen, seen_joined = observed(joined, "income job joined", joined=F.sum("victims"))
-    log_when_done(
-        log,
-        "income job",
-        [seen_income, seen_geo, seen_reports, seen_joined],
-        ["income", "geocodes", "reports", year_step, "with_descent", "joined"],
-    )
-    return _per_descent_extreme_incomes(joined_seen, highest=True)
+    if report:
+        log_geocode_key_audit(spark, data)
+        log_counts(log, "income job", income_join_funnel(spark, data, year))
+    return _per_descent_extreme_incomes(victims_by_place_income(spark, data, year), highest=True)
 
 
 def descent_bottom_income(spark: SparkSession, data: DataLocation, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -162,14 +119,13 @@ def victims_per_zip(spark: SparkSession, data: DataLocation, year: int = DEFAULT
 def reverse_geocode_reports(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Every report row with ZIP and income for each matching geocode row (exact coordinates).
 
-    A row-level join: the geocode side is broadcast when a count proves it small;
-    otherwise both sides shuffle on (lat, lon) and adaptive skew handling splits
-    hot places.
+    A row-level join: a geocode table too large to broadcast makes both sides shuffle
+    on (lat, lon), where adaptive skew handling splits hot places.
     """
     reports = read_reports(spark, data).select("incident_id", "lat", "lon")
     geo_points = read_table(spark, data, "geo_points")
     geo = geocode_income(geo_points, read_table(spark, data, "zip_income"))
-    return join_on_coordinates(reports, geo, bound=geo_points).select("incident_id", "lat", "lon", "zip_code", "income")
+    return join_on_coordinates(reports, geo).select("incident_id", "lat", "lon", "zip_code", "income")
 
 
 def geocode_coverage(spark: SparkSession, data: DataLocation) -> DataFrame:
@@ -193,7 +149,7 @@ def geocode_coverage(spark: SparkSession, data: DataLocation) -> DataFrame:
         .distinct()
         .withColumn("known", F.lit(True))
     )
-    flagged = places.join(broadcast_if_small(known, bound=geo_points), ["lat", "lon"], "left")
+    flagged = places.join(known, ["lat", "lon"], "left")
     return flagged.groupBy("area").agg(
         F.sum("n").alias("located"),
         F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).cast("bigint").alias("matched"),
@@ -224,7 +180,7 @@ def income_join_funnel(spark: SparkSession, data: DataLocation, year: int = DEFA
     geo_raw = read_table(spark, data, "geo_points")
     income_raw = read_table(spark, data, "zip_income")
     matches = geocode_income(geo_raw, income_raw).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("m"))
-    joined = per_place.join(broadcast_if_small(matches, bound=geo_raw), ["lat", "lon"], "left")
+    joined = per_place.join(matches, ["lat", "lon"], "left")
     counts = joined.agg(
         F.coalesce(F.sum("n_all"), F.lit(0)).alias("reports"),
         F.coalesce(F.sum("n_year"), F.lit(0)).alias(year_step),

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.dates import REPORT_TIME_FORMAT
 from blotter.sources.writers import SupersededSnapshots, fresh_output_path, read_latest_snapshot, write_batch_snapshot
-from blotter.streaming.sources import SUMMARY_STATE_PARTITIONS, state_partitions
+from blotter.streaming.sources import SUMMARY_STATE_PARTITIONS, state_partitions, stream_path
 
 # Default allowed lateness of a report's month behind the newest month seen.
 DEFAULT_LATENESS = "90 days"
@@ -97,18 +97,21 @@ def monthly_counts_late_cutoff(
 
 def stream_monthly_counts_late_cutoff(
     spark: SparkSession,
-    data,
+    arrivals: str,
     lateness: str = DEFAULT_LATENESS,
     max_files_per_trigger: int | None = 1,
     output: str | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:
-    """Occurrence-month report counts of the report files arriving at ``data``, late reports dropped.
+    """Occurrence-month report counts of the report files arriving at ``arrivals``, late reports dropped.
 
-    Files are taken oldest first, ``max_files_per_trigger`` per micro-batch, so
-    the watermark advances as newer files arrive.
+    ``arrivals`` is one folder or glob for the files of both report tables: as one
+    stream they are taken in order of arrival, ``max_files_per_trigger`` per
+    micro-batch (None: all that have arrived). With an ``output`` and ``checkpoint``
+    of an earlier call, the files that arrived since then are added.
     """
-    from blotter.streaming.sources import report_stream
-
-    reports = report_stream(spark, data, max_files_per_trigger)
+    reader = spark.readStream.schema("occurred_at string")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reports = reader.parquet(stream_path(spark, arrivals))
     return monthly_counts_late_cutoff(spark, reports, lateness, output, checkpoint)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import is_located
 from blotter.functions.text import normalize_address
-from blotter.operators.heavy_hitters import misra_gries_counts
 from blotter.plans import approx, distance
 from blotter.sources.tables import read_reports, read_table
 
@@ -49,18 +47,6 @@ def test_top_locations_within_error(spark, sf001):
             assert loc in listed
 
 
-def test_misra_gries_on_a_skewed_column(spark):
-    # One value holds a third of the rows; the rest are spread thin.
-    values = ["hot"] * 3000 + [f"v{i % 2500}" for i in range(6000)]
-    df = spark.createDataFrame(pd.DataFrame({"k": values})).repartition(4)
-    got = {r["k"]: r["estimate"] for r in misra_gries_counts(df, "k", 50).collect()}
-    exact = pd.Series(values).value_counts()
-    bound = len(values) / 51
-    assert exact["hot"] - bound <= got["hot"] <= exact["hot"]
-    for k, est in got.items():
-        assert exact[k] - bound <= est <= exact[k]
-
-
 def test_distance_quantiles_rank_error(spark, sf001):
     joined = distance.located_with_station(read_reports(spark, sf001), read_table(spark, sf001, "police_stations"))
     dists = joined.select("division", "distance_km").toPandas()

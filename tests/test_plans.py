@@ -19,9 +19,7 @@ def plan_text(df) -> str:
 
 
 def build(spark, name, data):
-    query = QUERIES[name]
-    kwargs = {"report": False} if name in ("descent_top_income", "division_avg_distance") else {}
-    return query(spark, data, **kwargs)
+    return QUERIES[name](spark, data)
 
 
 NATIVE_ONLY = [
@@ -37,6 +35,7 @@ NATIVE_ONLY = [
     "reverse_geocode_reports",
     "geocode_coverage",
     "top_locations",
+    "approx_top_locations",
     "report_key_audit",
     "repeated_report_rows",
 ]
@@ -80,9 +79,3 @@ def test_rankings_limit_each_group_before_the_shuffle(spark, sf001):
     for name in ("busiest_months", "top_crimes_per_area", "quietest_months"):
         plan = plan_text(build(spark, name, sf001))
         assert "WindowGroupLimit" in plan, name
-
-
-def test_heavy_hitters_are_the_only_python_step(spark, sf001):
-    plan = plan_text(build(spark, "approx_top_locations", sf001))
-    assert "MapInPandas" in plan
-    assert "BatchEvalPython" not in plan

@@ -6,13 +6,11 @@ import csv
 import io
 import math
 
-import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from blotter.functions import day_part, haversine_km, parse_income
-from blotter.operators.heavy_hitters import misra_gries_counts
 from blotter.sources.csv_text import field_count, parse_fields
 
 FEW = settings(max_examples=8, deadline=None)
@@ -88,15 +86,3 @@ def test_csv_fields_round_trip(spark, records):
         assert row["n"] == len(fields)
         parsed = [row["f"][f"f{i}"] for i in range(len(fields))]
         assert parsed == [v if v != "" else None for v in fields]
-
-
-@FEW
-@given(st.lists(st.integers(0, 30), min_size=1, max_size=3000), st.integers(2, 40))
-def test_misra_gries_bound(spark, values, counters):
-    df = spark.createDataFrame(pd.DataFrame({"k": [f"v{v}" for v in values]})).repartition(3)
-    got = {r["k"]: r["estimate"] for r in misra_gries_counts(df, "k", counters).collect()}
-    exact = pd.Series([f"v{v}" for v in values]).value_counts()
-    bound = len(values) / (counters + 1)
-    for key, n in exact.items():
-        est = got.get(key, 0)
-        assert n - bound <= est <= n

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import pytest
 
 from blotter.plans import distance, geocodes, income, months, quality, reports
@@ -209,46 +211,39 @@ def test_zip_income_ranks_mirror_each_other(spark, make_tables):
     assert got == {90003: (1, 3), 90001: (2, 2), 90002: (3, 1)}
 
 
-def test_grid_search_matches_inline_nearest_station(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from blotter.functions.geo import is_located
-    from blotter.operators.stations import nearest_station_by_grid, nearest_station_prec
-    from blotter.sources.tables import read_reports, read_table
-
-    stations = read_table(spark, sf001, "police_stations")
-    places = (
-        read_reports(spark, sf001)
-        .where(is_located(F.col("lat"), F.col("lon")))
-        .select("lat", "lon")
-        .distinct()
-    )
-    # Made-up far-away points so the search has to widen its cells many times.
-    extra = spark.createDataFrame([(0.001, 0.001), (-60.0, 120.0), (34.05, -118.25), (None, -118.0)], "lat double, lon double")
-    points = places.unionByName(extra)
-    inline = {(r["lat"], r["lon"]): r["p"] for r in points.select("lat", "lon", nearest_station_prec(F.col("lat"), F.col("lon"), stations).alias("p")).collect()}
-    grid = {(r["lat"], r["lon"]): r["nearest_prec"] for r in nearest_station_by_grid(points, stations, cell_deg=0.01).collect()}
-    assert grid == {k: (v if k[0] is not None else None) for k, v in inline.items()}
-
+def test_nearest_station_search_matches_brute_force(spark, sf001):
+    from math import asin, cos, radians, sin, sqrt
 
-@pytest.mark.parametrize("name", ["nearest_station_mismatch", "nearest_station_per_report"])
-def test_nearest_station_grid_path(spark, sf001, monkeypatch, name):
-    import blotter.plans.distance as dist
+    from blotter.operators.stations import with_nearest_station
+    from blotter.sources.tables import read_table
 
-    query = getattr(dist, name)
-    inline = sorted((tuple(r) for r in query(spark, sf001).collect()), key=str)
-    monkeypatch.setattr(dist, "NEAREST_MAX_STATIONS", 0)
-    grid = sorted((tuple(r) for r in query(spark, sf001).collect()), key=str)
-    assert grid == inline
+    def km(a, b, c, d):
+        a, b, c, d = map(radians, (a, b, c, d))
+        return 2 * 6371 * asin(sqrt(sin((c - a) / 2) ** 2 + cos(a) * cos(c) * sin((d - b) / 2) ** 2))
+
+    known = [(r["prec"], r["y"], r["x"]) for r in read_table(spark, sf001, "police_stations").collect()]
+    # Made-up stations: on both sides of longitude 180, without a precinct, and without a place.
+    made_up = [(901, 10.0, 179.99), (902, 10.0, -179.97), (None, 10.0, 179.999), (903, None, 0.0)]
+    stations = spark.createDataFrame([(p, y, x) for p, y, x in known + made_up], "prec int, y double, x double")
+    places = [(10.0, -179.999), (10.0, 179.98), (0.001, 0.001), (-60.0, 120.0), (34.05, -118.25), (89.9, 5.0)]
+    places += [(33.7 + i / 50, -118.7 + j / 50) for i in range(30) for j in range(30)]
+    usable = [s for s in known + made_up if None not in s]
+    got = with_nearest_station(spark.createDataFrame([*places, (None, -118.0)], "lat double, lon double"), stations).collect()
+    assert len(got) == len(places) + 1
+    for r in got:
+        if r["lat"] is None:
+            assert (r["nearest_prec"], r["nearest_km"]) == (None, None)
+            continue
+        distances = {p: km(r["lat"], r["lon"], y, x) for p, y, x in usable}
+        assert r["nearest_km"] == pytest.approx(min(distances.values()), abs=1e-6)
+        assert distances[r["nearest_prec"]] == pytest.approx(r["nearest_km"], abs=1e-6)
 
 
 @pytest.mark.parametrize("name", ["reverse_geocode_reports", "descent_bottom_income", "geocode_coverage", "division_total_distance"])
-def test_shuffle_join_path_gives_the_same_rows(spark, sf001, monkeypatch, name):
-    import blotter.operators.bounded as bounded
+def test_shuffle_join_path_gives_the_same_rows(spark, sf001, name):
     from blotter.catalog import QUERIES
 
     broadcast_rows = sorted(map(tuple, QUERIES[name](spark, sf001).collect()), key=str)
-    monkeypatch.setattr(bounded, "BROADCAST_MAX_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
@@ -293,8 +288,7 @@ def _logged_steps(caplog, title, expected_steps, timeout=30.0):
     raise AssertionError(f"{title} steps not logged")
 
 
-def test_jobs_report_their_funnels_from_observed_metrics(spark, sf001, caplog):
-    import logging
+def test_jobs_report_their_funnels(spark, sf001, caplog):
 
     caplog.set_level(logging.INFO, logger="blotter")
     income.descent_top_income(spark, sf001).collect()
@@ -313,3 +307,14 @@ def test_nearest_station_ignores_stations_without_coordinates(spark, make_tables
     ]
     data = make_tables(reports_hist=[report(1, area=2, lat=34.0, lon=-118.0)], police_stations=stations)
     assert [tuple(r) for r in distance.nearest_station_mismatch(spark, data).collect()] == [("B", 1, 1)]
+
+
+def test_jobs_report_counts_when_nothing_matches(spark, make_tables, caplog):
+    report = {"incident_id": 1, "reported_at": "01/02/2015 12:00:00 AM", "descent": "W", "area": 1, "weapon_code": 101, "lat": 34.0, "lon": -118.0}
+    data = make_tables(reports_hist=[report])
+    caplog.set_level(logging.INFO, logger="blotter")
+    assert distance.division_avg_distance(spark, data).collect() == []
+    assert income.descent_top_income(spark, data).collect() == []
+    said = [r.getMessage() for r in caplog.records]
+    for line in ("distance job step located: 1 rows", "distance job step joined: 0 rows", "income job step with_descent: 1 rows", "income job step joined: 0 rows"):
+        assert line in said

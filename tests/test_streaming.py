@@ -143,9 +143,8 @@ def test_late_reports_are_dropped_after_newer_months(spark, make_tables, scratch
         return {"incident_id": i, "reported_at": occurred, "occurred_at": occurred, "time_occ": 1200}
 
     root = os.path.join(scratch, uuid.uuid4().hex)
-    landing = {"reports_hist": os.path.join(root, "hist"), "reports_current": os.path.join(root, "current")}
+    arrivals = os.path.join(root, "arrivals")
     schema_source = make_tables()
-    hist_schema = read_table(spark, schema_source, "reports_hist").schema
     waves = [
         [rep(1, "01/10/2015 12:00:00 AM"), rep(2, "01/20/2015 12:00:00 AM")],
         [rep(3, "06/10/2015 12:00:00 AM")],
@@ -153,11 +152,11 @@ def test_late_reports_are_dropped_after_newer_months(spark, make_tables, scratch
         [rep(4, "01/25/2015 12:00:00 AM"), rep(5, "05/01/2015 12:00:00 AM")],
     ]
     for k, wave in enumerate(waves):
-        rows = [tuple(r.get(f.name) for f in hist_schema.fields) for r in wave]
-        _land(spark.createDataFrame(rows, hist_schema), landing["reports_hist"], f"w{k}")
-    current_schema = read_table(spark, schema_source, "reports_current").schema
-    _land(spark.createDataFrame([], current_schema), landing["reports_current"], "w0")
-    got = {(r["year"], r["month"]): r["reports"] for r in stream_monthly_counts_late_cutoff(spark, landing, "60 days").collect()}
+        # The newer table's files, with times as text, arrive after the older one's.
+        schema = read_table(spark, schema_source, "reports_hist" if k < 2 else "reports_current").schema
+        rows = [tuple(str(r[f.name]) if f.name == "time_occ" and k >= 2 else r.get(f.name) for f in schema.fields) for r in wave]
+        _land(spark.createDataFrame(rows, schema), arrivals, f"w{k}")
+    got = {(r["year"], r["month"]): r["reports"] for r in stream_monthly_counts_late_cutoff(spark, arrivals, "60 days").collect()}
     # June moved the watermark to early April; from the batch after next, January reports are dropped.
     assert got == {(2015, 1): 2, (2015, 6): 1, (2015, 7): 1, (2015, 5): 1}
 
