@@ -82,7 +82,7 @@ class Encoder:
                 composed.append((word, stem.encode(), tail.encode()))
             else:
                 self.known[word] = self.plain(text).tobytes()
-        for tail in {tail for _, _, tail in composed} - self.known.keys():
+        for tail in {tail for _, _, tail in composed if tail not in self.known}:
             self.known[tail] = self.plain(tail.decode()).tobytes()
         stems = [s for s in letters if s.encode() not in self.known]
         ids = self.plain(" ".join(stems))
