@@ -75,9 +75,10 @@ def shingles(text: str | None) -> np.ndarray:
 def registers(hashes: np.ndarray) -> np.ndarray:
     """The SetSketch of a set of 64-bit hashes."""
     least = np.full(BANDS * ROWS, np.iinfo(np.uint64).max)
-    for start in range(0, len(hashes), 2048):
-        part = (hashes[start : start + 2048, None] ^ _masks) * _multipliers
-        least = np.minimum(least, (part ^ (part >> np.uint64(32))).min(axis=0))
+    for start in range(0, len(hashes), 128):  # a part stays in the processor's cache
+        part = hashes[start : start + 128, None] ^ _masks
+        part *= _multipliers
+        np.minimum(least, part.min(axis=0), out=least)
     smallest = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64) / RATE
     return np.clip(np.floor(1 - np.log(np.maximum(smallest, 1e-300)) / np.log(BASE)), 0, 65535).astype(np.uint16)
 
