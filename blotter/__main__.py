@@ -6,6 +6,8 @@
     python -m blotter run top_locations --data /data/crime --output /out/top_locations
     python -m blotter run csv_to_parquet --table report_csv_lines=/in/lines --arg target=/out/exports
     python -m blotter run victims_per_zip --data /data/crime --arg year=2016
+    python -m blotter convert /in/exports /out/reports
+    python -m blotter merge /in/older.csv /in/newer.csv /out/merged
 
 The session comes from ``SparkSession.builder``, so ``spark-submit`` settings
 (master, executors, ``spark.checkpoint.dir``) apply unchanged.
@@ -21,6 +23,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from blotter.catalog import QUERIES
+from blotter.plans import exports, reports
 from blotter.sources.tables import SCHEMAS
 
 
@@ -56,8 +59,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
     run.add_argument("--arg", action="append", default=[], help="KEY=VALUE keyword argument of the query (repeatable)")
     run.add_argument("--conf", action="append", default=[], help="KEY=VALUE Spark setting for the session (repeatable)")
+    convert = sub.add_parser("convert", help="convert CSV export files to one Parquet table")
+    convert.add_argument("source", help="CSV file, folder or glob")
+    convert.add_argument("target", help="folder to write (must not exist)")
+    merge = sub.add_parser("merge", help="merge two CSV datasets under the first one's header")
+    merge.add_argument("first", help="CSV file, folder or glob")
+    merge.add_argument("second", help="CSV file, folder or glob with the same columns")
+    merge.add_argument("target", help="folder to write (must not exist)")
     args = parser.parse_args(argv)
 
+    if args.command == "convert":
+        exports.csv_files_to_parquet(SparkSession.builder.getOrCreate(), args.source, args.target)
+        return 0
+    if args.command == "merge":
+        reports.merge_csv_files(SparkSession.builder.getOrCreate(), args.first, args.second, args.target)
+        return 0
     if args.command == "list":
         for name, query in sorted(QUERIES.items()):
             doc = (query.__doc__ or "").strip().splitlines()

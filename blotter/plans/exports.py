@@ -74,14 +74,15 @@ def csv_files_to_parquet(spark: SparkSession, source: str, target: str | None =
     The same job as :func:`csv_to_parquet` for exports kept as files: Spark's CSV
     reader splits the files across tasks, binds the declared export schema by
     position (so ``AREA `` with a trailing blank needs no care), skips blank lines,
-    fills missing trailing fields with NULL, drops extra ones and turns
-    unparseable numbers into NULL. Fails, leaving the target unchanged, if it exists.
+    fills missing trailing fields with NULL, drops extra ones and turns empty
+    fields, quoted or not, and unparseable numbers into NULL. Fails, leaving the
+    target unchanged, if it exists.
     """
     raw = T.StructType([T.StructField(c, T.StringType(), True) for c in EXPORT_COLUMNS])
     text = spark.read.schema(raw).options(**CSV_READ_OPTIONS).option("header", True).csv(source)
     typed = text.select(
         *[
-            (F.col(c).try_cast(EXPORT_TYPES[c]) if c in EXPORT_TYPES else F.col(c)).alias(c)
+            (F.col(c).try_cast(EXPORT_TYPES[c]) if c in EXPORT_TYPES else F.nullif(F.col(c), F.lit(""))).alias(c)
             for c in EXPORT_COLUMNS
         ]
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_report_time
@@ -11,29 +11,33 @@ from blotter.operators.funnel import steps_to_rows
 from blotter.sources.tables import REPORT_COLUMN_NAMES, REPORT_SOURCES, DataLocation, hhmm, read_reports, read_table
 
 
+def row_hash() -> Column:
+    """64-bit hash of all 28 report columns; hashing skips NULLs, so each column's NULL flag is hashed too."""
+    return F.xxhash64(*REPORT_COLUMN_NAMES, *[F.col(c).isNull() for c in REPORT_COLUMN_NAMES])
+
+
 def repeated_report_rows(spark: SparkSession, data: DataLocation) -> DataFrame:
     """(source, incident_id, copies) for rows repeated verbatim (all 28 columns, NULL equal NULL) in a file.
 
-    Rows are grouped on every column: the shuffle spreads one report number's
-    different rows over many tasks and map-side aggregation merges copies early.
+    Only the report number and a hash of the row are shuffled. ``time_occ`` is
+    compared as stored: ``5`` and ``0005`` are different rows.
     """
-    rows = read_reports(spark, data, with_source=True)
-    copies = (
-        rows.groupBy("source", *REPORT_COLUMN_NAMES)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    rows = None
+    for name, label in REPORT_SOURCES.items():
+        part = read_table(spark, data, name).select(F.lit(label).alias("source"), "incident_id", row_hash().alias("row"))
+        rows = part if rows is None else rows.unionByName(part)
+    copies = rows.groupBy("source", "incident_id", "row").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     return copies.groupBy("source", "incident_id").agg(F.max("copies").alias("copies"))
 
 
 def report_key_audit(spark: SparkSession, data: DataLocation) -> DataFrame:
     """One row over both files: rows, distinct report numbers, repeated numbers, numbers with differing rows.
 
-    Two aggregation levels: distinct rows per report number (keyed on all columns,
-    so a hot number spreads over tasks), then one row per number.
+    Two aggregation levels: distinct rows per report number (keyed on the number and
+    a hash of the row, so a hot number spreads over tasks), then one row per number.
     """
-    rows = read_reports(spark, data)
-    distinct_rows = rows.groupBy(*REPORT_COLUMN_NAMES).agg(F.count(F.lit(1)).alias("n"))
+    rows = read_reports(spark, data).select("incident_id", row_hash().alias("row"))
+    distinct_rows = rows.groupBy("incident_id", "row").agg(F.count(F.lit(1)).alias("n"))
     per_key = distinct_rows.groupBy("incident_id").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("variants")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,8 +14,10 @@ from blotter.sources.tables import (
     REPORT_COLUMN_NAMES,
     DataLocation,
     hhmm,
+    is_csv_path,
     read_reports,
     read_table,
+    table_path,
 )
 from blotter.sources.writers import fresh_output_path, publish_snapshot, read_latest_snapshot, write_parquet_new
 
@@ -114,14 +116,24 @@ def upsert_current_reports(spark: SparkSession, data: DataLocation, target: str
     """Merge the newer report file into the older one by report number and publish the result.
 
     The merged table is written as a new snapshot of the table at ``target``
-    (default: a new table under the shared work folder); readers switch to it
-    atomically once all its files are committed. Returns the newest snapshot.
+    (default: a new table under the shared work folder). :func:`read_merged_reports`
+    switches to it atomically once all its files are committed. Returns the newest snapshot.
     """
     target = target or fresh_output_path(spark, "reports_merged")
     hist = read_reports_typed(spark, data, "reports_hist")
     current = read_reports_typed(spark, data, "reports_current")
-    publish_snapshot(upsert_of(hist, current), target)
-    return read_latest_snapshot(spark, target)
+    publish_snapshot(upsert_of(hist, current), _versions(target))
+    return read_merged_reports(spark, target)
+
+
+def _versions(target: str) -> str:
+    """Folder of a merged table's snapshots; Spark skips names with a leading underscore, so it never adds them up."""
+    return f"{target.rstrip('/')}/_versions"
+
+
+def read_merged_reports(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete state of the table that :func:`upsert_current_reports` keeps at ``target``."""
+    return read_latest_snapshot(spark, _versions(target))
 
 
 def read_reports_typed(spark: SparkSession, data: DataLocation, name: str) -> DataFrame:
@@ -131,22 +143,52 @@ def read_reports_typed(spark: SparkSession, data: DataLocation, name: str) -> Da
 
 def as_text(df: DataFrame) -> DataFrame:
     """Every column as text: integers as digits, doubles as their shortest decimal text, text unchanged."""
-    return df.select(*[F.col(f.name).cast(T.StringType()).alias(f.name) for f in df.schema.fields])
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*[(decimal_text(F.col(f"`{c}`")) if kinds[c] == T.DoubleType() else F.col(f"`{c}`").cast("string")).alias(c) for c in df.columns])
+
+
+def decimal_text(number: Column) -> Column:
+    """A double's shortest decimal text: ``0.0005`` instead of ``5.0E-4``.
+
+    Numbers that 20 digits before and 18 after the point cannot hold keep their exponent.
+    """
+    short = number.cast("string")
+    plain = short.try_cast("decimal(38,18)")
+    exact = short.contains("E") & (plain.cast("double") == number)
+    return F.when(exact, F.regexp_replace(plain.cast("string"), r"(\.\d+?)0+$", "$1")).otherwise(short)
+
+
+def merge_csv(first: DataFrame, second: DataFrame, target: str) -> DataFrame:
+    """Write two text tables, matched by column position, as one CSV folder under the first one's header.
+
+    Each part file carries the header line; fields holding commas or quotes are
+    quoted with inner quotes doubled, and no blanks are trimmed. Fails, leaving
+    the target unchanged, if it exists. Returns the written folder read back as text.
+    """
+    merged = first.union(second.toDF(*first.columns))
+    merged.write.mode("errorifexists").options(**CSV_OPTIONS).option("header", True).csv(target)
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in first.columns])
+    return first.sparkSession.read.schema(schema).options(**CSV_READ_OPTIONS).option("header", True).csv(target)
+
+
+def merge_csv_files(spark: SparkSession, first: str, second: str, target: str) -> DataFrame:
+    """Merge two raw CSV datasets of like columns under the first one's header; every cell keeps its text."""
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("header", True)
+    return merge_csv(reader.csv(first), reader.csv(second), target)
 
 
 def merge_report_files(spark: SparkSession, data: DataLocation, target: str | None = None) -> DataFrame:
     """Merge both report files into one CSV folder under the older file's header, keeping cell text.
 
     Rows are matched by column position and every cell becomes text, so zero
-    padding such as ``0005`` survives. Each part file carries the header line;
-    fields holding commas or quotes are quoted with inner quotes doubled, and no
-    blanks are trimmed. Fails, leaving the target unchanged, if it exists.
-    Returns the written folder read back as text columns.
+    padding such as ``0005`` survives, also in files that are CSV themselves.
+    Fails, leaving the target unchanged, if it exists. Returns the written
+    folder read back as text columns.
     """
-    target = target or fresh_output_path(spark, "merged_reports_csv")
-    hist = as_text(read_table(spark, data, "reports_hist"))
-    current = as_text(read_table(spark, data, "reports_current")).toDF(*hist.columns)
-    merged = hist.union(current)
-    merged.write.mode("errorifexists").options(**CSV_OPTIONS).option("header", True).csv(target)
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in hist.columns])
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("header", True).csv(target)
+    hist, current = (
+        spark.read.options(**CSV_READ_OPTIONS).option("header", True).csv(table_path(data, name))
+        if is_csv_path(table_path(data, name))
+        else as_text(read_table(spark, data, name))
+        for name in ("reports_hist", "reports_current")
+    )
+    return merge_csv(hist, current, target or fresh_output_path(spark, "merged_reports_csv"))

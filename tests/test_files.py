@@ -9,7 +9,8 @@ import uuid
 import pytest
 from pyspark.errors import AnalysisException
 
-from blotter.plans import exports, reports
+from blotter.__main__ import main
+from blotter.plans import exports, quality, reports
 from blotter.sources.csv_text import EXPORT_COLUMNS, EXPORT_HEADER, EXPORT_TYPES
 from blotter.sources.tables import read_table
 
@@ -78,6 +79,7 @@ def test_merge_report_files_round_trip(spark, make_tables, scratch):
     assert got["1"]["crime_desc"] == 'A, "B", C'
     assert got["1"]["location"] == "  12   MAIN  "
     assert got["1"]["lat"] == "34.017" and got["1"]["lon"] == "0.0"
+    assert got["2"]["lon"] == "0.00001"
     assert got["2"]["reported_at"] == "" and got["2"]["area"] is None
     for part in os.listdir(target):
         if part.endswith(".csv"):
@@ -88,6 +90,36 @@ def test_merge_report_files_round_trip(spark, make_tables, scratch):
         reports.merge_report_files(spark, data, target)
 
 
+def _text_file(scratch, *lines):
+    path = os.path.join(scratch, f"{uuid.uuid4().hex}.csv")
+    with open(path, "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    return path
+
+
+def test_merge_of_raw_csv_keeps_header_and_cell_text(spark, scratch):
+    # Made-up files whose headers differ.
+    first = _text_file(scratch, "No,TIME OCC,AREA ,LAT", '1,0005,"a, b",34.0500')
+    second = _text_file(scratch, "no,time,area,lat", "2,5,,0.10")
+    target = os.path.join(scratch, uuid.uuid4().hex)
+    assert main(["merge", first, second, target]) == 0
+    got = spark.read.option("header", True).csv(target)
+    assert got.columns == ["No", "TIME OCC", "AREA ", "LAT"]
+    assert sorted(map(tuple, got.collect())) == [("1", "0005", "a, b", "34.0500"), ("2", "5", None, "0.10")]
+    data = {"reports_hist": first, "reports_current": second}
+    assert sorted(map(tuple, reports.merge_report_files(spark, data).collect())) == sorted(map(tuple, got.collect()))
+
+
+def test_convert_reads_quoted_empty_fields_as_null(spark, scratch):
+    # A made-up export line with one quoted and one unquoted empty text field.
+    fields = ["7", '""', ""] + ["7"] * 25
+    source = _text_file(scratch, ",".join(EXPORT_HEADER), ",".join(fields))
+    target = os.path.join(scratch, uuid.uuid4().hex)
+    assert main(["convert", source, target]) == 0
+    row = spark.read.parquet(target).first()
+    assert row["DR_NO"] == 7 and row["Date_Rptd"] is None and row["DATE_OCC"] is None
+
+
 def test_validate_report_csv_splits_lines(spark, make_tables, scratch):
     # Made-up export lines: one good, one blank, one short, one long, one with a quoted comma.
     header = ",".join(EXPORT_HEADER)
@@ -232,6 +264,28 @@ def test_upsert_against_brute_force(spark, sf001, scratch):
             assert row == older[key]
 
 
+def test_upsert_twice_leaves_one_table(spark, make_tables, scratch):
+    data = make_tables(reports_hist=[{"incident_id": 1}, {"incident_id": 2}], reports_current=[{"incident_id": 2}])
+    target = os.path.join(scratch, uuid.uuid4().hex)
+    before = reports.upsert_current_reports(spark, data, target)
+    reports.upsert_current_reports(spark, data, target)
+    assert before.count() == 2  # a reader of the replaced table can finish
+    assert reports.read_merged_reports(spark, target).count() == 2
+    with pytest.raises(AnalysisException):  # a plain read never adds up the versions
+        spark.read.parquet(target)
+
+
+def test_repeated_rows_compare_stored_text(spark, make_tables):
+    same = {"incident_id": 1, "area": None, "part": 1}
+    data = make_tables(
+        reports_hist=[same, same, {"incident_id": 1, "area": 1, "part": None}],
+        reports_current=[{"incident_id": 3, "time_occ": "5"}, {"incident_id": 3, "time_occ": "0005"}],
+    )
+    assert [tuple(r) for r in quality.repeated_report_rows(spark, data).collect()] == [("hist", 1, 2)]
+    audit = quality.report_key_audit(spark, data).first()
+    assert (audit["row_count"], audit["repeated_keys"], audit["changed_keys"]) == (5, 2, 1)
+
+
 def test_clean_table_years_are_pruned(spark, sf001, scratch):
     import contextlib
     import io
