@@ -1,22 +1,26 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-A token's probability is that of its class times that of the token within its
-class, each a softmax over summed weights of the features of its history: the
-last token, the one before it (a skip), and both together, hashed into tables of
-fixed size. The most frequent tokens are members of the classes; all others form
-one open class and share its probability by their smoothed counts.
-
-Training runs over all training texts: every task makes gradient updates on its
-own texts, and the tasks' weights are averaged row by row, by how often each row
-was updated. Token counts are a table that grows with the corpus and is joined,
-not broadcast; only a fixed number of the most frequent tokens goes to the tasks.
+A token's probability is a product of choices, each a softmax over summed weights
+of the features of its history: the last token, the one before it (a skip), and
+both together, hashed into tables of weights.
+
+The first choice is among the most frequent tokens and sections of all others; its
+leaves and weights grow with a root of the corpus, so every task can hold them.
+Every task makes gradient updates on its own texts, and the tasks' weights are
+averaged row by row, by how often each row was updated.
+
+The second choice is among the tokens of one section. The tokens of a section are
+gathered from all texts with their histories, and one task learns its weights and
+applies them, so these tables grow with the corpus and are never in one place.
+Tokens seen fewer than ``LEAST`` times in a section share one leaf by their
+smoothed counts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +30,13 @@ from pyspark.sql import functions as F
 
 from blotter.llm.tables import read_corpus_table, settle, text_or_empty
 
-CLASSES, MEMBERS = 32, 32
-KNOWN = CLASSES * MEMBERS
-#: Most frequent tokens whose counts every task holds; the others' counts are joined.
-FREQUENT = 50_000
-#: Places of a history token: members, hashed others, and the start of a text.
-PLACES = 2 * KNOWN + 1
-PAIRS = 1 << 14
-WITHIN = 1 << 15
+#: Fewest training occurrences with which a token is predicted by itself.
+LEAST = 3
 #: Added to every count, with one more type for tokens never seen.
 SMOOTHING = 0.1
-RATE, BATCH = 0.5, 8192
+RATE, BATCH, SECTION_BATCH = 0.5, 8192, 1024
+#: Tokens a task gathers before it sends them to their sections, and scores it gathers before it adds them up.
+GATHERED = 1 << 20
 #: Stands for the end of a text; no word has its hash but by chance.
 END = xxhash.xxh3_64_intdigest(b"") - (1 << 63)
 
@@ -60,67 +60,6 @@ def tokens(text: str | None) -> np.ndarray:
     return np.fromiter((*map(_hashes.__getitem__, words), END), dtype=np.int64, count=len(words) + 1)
 
 
-@dataclass
-class Model:
-    """Counts of the frequent tokens in order of hash, their member numbers, and the two weight tables."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    members: np.ndarray
-    total: int
-    types: int
-    classes: np.ndarray = field(default_factory=lambda: np.zeros((2 * PLACES + PAIRS + 1, CLASSES + 1), np.float32))
-    within: np.ndarray = field(default_factory=lambda: np.zeros((WITHIN + CLASSES, MEMBERS), np.float32))
-
-    def look_up(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(count, member) of each token; a count of -1 where only the table of all counts tells, KNOWN for no member."""
-        at = np.minimum(np.searchsorted(self.hashes, found), max(len(self.hashes) - 1, 0))
-        if not len(self.hashes):
-            return np.full(len(found), -1), np.full(len(found), KNOWN)
-        hit = self.hashes[at] == found
-        return np.where(hit, self.counts[at], -1), np.where(hit, self.members[at], KNOWN)
-
-    @property
-    def open_class(self) -> tuple[float, float]:
-        """(tokens, types) of the open class."""
-        inside = self.members < KNOWN
-        return self.total - float(self.counts[inside].sum()), self.types - float(inside.sum())
-
-
-def new_model(frequent: list, total: int, types: int) -> Model:
-    """A model of single tokens: ``frequent`` has (hash, count), most frequent first."""
-    hashes = np.array([r[0] for r in frequent], np.int64)
-    counts = np.array([r[1] for r in frequent], np.int64)
-    members = np.minimum(np.arange(len(hashes)), KNOWN)
-    order = np.argsort(hashes)
-    model = Model(hashes[order], counts[order], members[order], total, types)
-    top = np.zeros(KNOWN)
-    top[: min(KNOWN, len(counts))] = counts[:KNOWN]
-    # Member m is number m // CLASSES of class m % CLASSES.
-    table = top.reshape(MEMBERS, CLASSES).T
-    mass = np.append(table.sum(axis=1), total - top.sum() + SMOOTHING)
-    model.classes[-1] = np.log(mass + 1e-3)
-    model.within[WITHIN:] = np.log(table + 1e-3)
-    return model
-
-
-def features(found: np.ndarray, members: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(rows of the class table, rows of the member table, member) for each token of texts that begin at ``starts``."""
-    place = np.where(members < KNOWN, members, KNOWN + (found & (KNOWN - 1)))
-    last, before = np.empty_like(place), np.empty_like(place)
-    last[1:], before[2:] = place[:-1], place[:-2]
-    last[starts], before[:1], before[starts] = PLACES - 1, PLACES - 1, PLACES - 1
-    seconds = starts[starts + 1 < len(place)] + 1
-    before[seconds] = PLACES - 1
-    pair = ((last * 40503 + before * 9973) * 2654435761 >> 12) & (PAIRS - 1)
-    kind = members % CLASSES
-    return (
-        np.stack([last, PLACES + before, 2 * PLACES + pair]),
-        np.stack([((last * CLASSES + kind) * 2654435761 >> 9) & (WITHIN - 1), WITHIN + kind]),
-        members,
-    )
-
-
 def softmax(logits: np.ndarray) -> np.ndarray:
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
@@ -128,12 +67,6 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def probabilities(model: Model, rows: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class probabilities for all columns of ``rows``, member probabilities for those of ``inner``."""
-    first = model.classes[rows[0]] + model.classes[rows[1]] + model.classes[rows[2]] + model.classes[-1]
-    return softmax(first), softmax(model.within[inner[0]] + model.within[inner[1]])
-
-
 def update(table: np.ndarray, used: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
     """Move the weights of each row against its mean gradient, the slower the more often the row was used."""
     order = np.argsort(rows, kind="stable")
@@ -144,37 +77,130 @@ def update(table: np.ndarray, used: np.ndarray, rows: np.ndarray, gradient: np.n
     table[distinct] -= np.add.reduceat(gradient[order], starts, axis=0) * (RATE * 4 / (3 + np.sqrt(used[distinct]) + n))[:, None].astype(np.float32)
 
 
-def train_batch(model: Model, used: tuple[np.ndarray, np.ndarray], rows: np.ndarray, inner: np.ndarray, members: np.ndarray) -> None:
-    """One gradient step on the log-likelihood of a batch of tokens."""
-    closed = members < KNOWN
-    inner = inner[:, closed]
-    first, second = probabilities(model, rows, inner)
-    first[np.arange(len(members)), np.where(closed, members % CLASSES, CLASSES)] -= 1
-    second[np.arange(inner.shape[1]), members[closed] // CLASSES] -= 1
-    for feature in rows:
-        update(model.classes, used[0], feature, first)
-    if inner.shape[1]:
-        update(model.within, used[1], inner[0], second)
+class Choice:
+    """A choice among leaves: first of a class, then of a member of the class, each given the history.
+
+    Leaf m is member m // width of class m % width. Both tables have ``rows`` hashed rows of weights;
+    the rows after them hold the logarithms of the leaves' counts.
+    """
+
+    def __init__(self, mass: np.ndarray, rows: int):
+        self.width = width = int(np.ceil(np.sqrt(len(mass))))
+        self.rows = max(64, rows)
+        table = np.append(mass, np.zeros(width * width - len(mass))).reshape(width, width).T
+        self.classes = np.zeros((self.rows + 1, width), np.float32)
+        self.within = np.zeros((self.rows + width, width), np.float32)
+        self.classes[-1] = np.log(table.sum(axis=1) + 1e-9)
+        self.within[self.rows :] = np.log(table + 1e-9)
+
+    def features(self, last: np.ndarray, before: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(rows of the class table, row of the member table) for each token."""
+        quarter, half = self.rows // 4, self.rows // 2
+        mixed = last * np.uint64(0x9E3779B97F4A7C15)
+        pair = (mixed + before * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(33)
+        inner = (mixed + (leaves % self.width + 1).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(33)
+        rows = np.stack([last % np.uint64(quarter), before % np.uint64(quarter) + np.uint64(quarter), pair % np.uint64(half) + np.uint64(half)])
+        return rows.astype(np.int64), (inner % np.uint64(self.rows)).astype(np.int64)
+
+    def probabilities(self, rows: np.ndarray, inner: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities of all classes, and of all members of the classes ``kinds``."""
+        first = self.classes[rows[0]] + self.classes[rows[1]] + self.classes[rows[2]] + self.classes[-1]
+        return softmax(first), softmax(self.within[inner] + self.within[self.rows + kinds])
+
+    def learn(self, used: tuple[np.ndarray, np.ndarray], last: np.ndarray, before: np.ndarray, leaves: np.ndarray, step: int) -> None:
+        """Gradient steps on the log-likelihood, each over ``step`` tokens."""
+        for at in range(0, len(leaves), step):
+            part = slice(at, at + step)
+            rows, inner = self.features(last[part], before[part], leaves[part])
+            each, kinds = np.arange(len(inner)), leaves[part] % self.width
+            first, second = self.probabilities(rows, inner, kinds)
+            first[each, kinds] -= 1
+            second[each, leaves[part] // self.width] -= 1
+            for feature in rows:
+                update(self.classes, used[0], feature, first)
+            update(self.within, used[1], inner, second)
+
+    def logs(self, last: np.ndarray, before: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Log10 probability of each leaf."""
+        out = np.empty(len(leaves))
+        for at in range(0, len(leaves), BATCH):
+            part = slice(at, at + BATCH)
+            rows, inner = self.features(last[part], before[part], leaves[part])
+            each, kinds = np.arange(len(inner)), leaves[part] % self.width
+            first, second = self.probabilities(rows, inner, kinds)
+            p = first[each, kinds].astype(np.float64) * second[each, leaves[part] // self.width]
+            out[part] = np.log10(np.maximum(p, 1e-30))
+        return out
+
+
+@dataclass
+class Model:
+    """The frequent tokens in order of hash with their counts and leaves, and the first choice."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    leaves: np.ndarray
+    known: int
+    sections: int
+    total: int
+    types: int
+    choice: Choice
+
+    def look_up(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(count, leaf) of each token; the count is -1 and the leaf a section where the token is not frequent."""
+        section = self.known + found % self.sections
+        if not len(self.hashes):
+            return np.full(len(found), -1), section
+        at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+        hit = self.hashes[at] == found
+        return np.where(hit, self.counts[at], -1), np.where(hit, self.leaves[at], section)
+
+
+def first_leaves(total: int) -> tuple[int, int]:
+    """(frequent tokens, sections) for a corpus of ``total`` tokens: both grow with its square root."""
+    width = max(32, int(total**0.25 / 2))
+    return width * width * 3 // 4, width * width - width * width * 3 // 4
 
 
-def in_batches(texts, model: Model) -> Iterator[tuple]:
-    """(tokens, counts, features, starts) of texts, some thousands of tokens at a time; texts stay whole."""
+def new_model(counts: DataFrame) -> Model:
+    """A model that knows only the counts (token, n)."""
+    total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    known, sections = first_leaves(total)
+    frequent = counts.orderBy(F.desc("n"), "token").limit(known).collect()
+    mass = np.zeros(known + sections)
+    for section, n in counts.groupBy(F.pmod("token", F.lit(sections))).agg(F.sum("n")).collect():
+        mass[known + section] = n
+    hashes, n = np.array([r[0] for r in frequent], np.int64), np.array([r[1] for r in frequent], np.int64)
+    np.subtract.at(mass, known + hashes % sections, n)
+    mass[known:] += SMOOTHING
+    mass[: len(n)] = n
+    order = np.argsort(hashes)
+    choice = Choice(mass, 1024 * int(np.sqrt(known + sections)))
+    return Model(hashes[order], n[order], order, known, sections, total, types, choice)
+
+
+def in_batches(texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(tokens, last, before, starts) of texts, some thousands of tokens at a time; texts stay whole."""
     held, size = [], 0
     for text in texts:
         held.append(tokens(text))
         size += len(held[-1])
         if size >= BATCH:
-            yield _joined(held, model)
+            yield _joined(held)
             held, size = [], 0
     if held:
-        yield _joined(held, model)
+        yield _joined(held)
 
 
-def _joined(held: list[np.ndarray], model: Model) -> tuple:
+def _joined(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     found, lengths = np.concatenate(held), np.array([len(x) for x in held])
-    counts, members = model.look_up(found)
     starts = np.cumsum(lengths) - lengths
-    return found, counts, features(found, members, starts), starts
+    places = found.view(np.uint64) >> np.uint64(32)
+    last, before = np.zeros_like(places), np.zeros_like(places)
+    last[1:], before[2:] = places[:-1], places[:-2]
+    last[starts] = before[starts] = 0
+    before[starts[lengths > 1] + 1] = 0
+    return found, last, before, starts
 
 
 def count_tokens(documents: DataFrame) -> DataFrame:
@@ -191,76 +217,151 @@ def count_tokens(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).filter("n > 0")
 
 
-def train(documents: DataFrame, counts: DataFrame) -> Model:
-    """Fit the model to all texts of ``documents``; ``counts`` are their token counts."""
-    total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = new_model(counts.orderBy(F.desc("n"), "token").limit(FREQUENT).collect(), total, types)
+def train(documents: DataFrame) -> Model:
+    """Fit the first choice to all texts of ``documents``."""
+    model = new_model(settle(count_tokens(documents)))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
-        mine = Model(start.hashes, start.counts, start.members, start.total, start.types, start.classes.copy(), start.within.copy())
+        mine = Choice.__new__(Choice)
+        mine.width, mine.rows, mine.classes, mine.within = start.choice.width, start.choice.rows, start.choice.classes.copy(), start.choice.within.copy()
         used = np.zeros(len(mine.classes)), np.zeros(len(mine.within))
-        for _, _, (rows, inner, members), _ in in_batches((t for b in batches for t in b["text"].to_pylist()), mine):
-            for at in range(0, len(members), BATCH):
-                part = slice(at, at + BATCH)
-                train_batch(mine, used, rows[:, part], inner[:, part], members[part])
+        for found, last, before, _ in in_batches(t for b in batches for t in b["text"].to_pylist()):
+            mine.learn(used, last, before, start.look_up(found)[1], BATCH)
         for number, (table, times) in enumerate(zip((mine.classes, mine.within), used)):
-            hit = np.flatnonzero(times)
-            packed = [(table[i] * times[i]).astype(np.float32).tolist() for i in hit]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(hit), number), pa.int32()), pa.array(hit, pa.int32()), pa.array(times[hit], pa.float64()), pa.array(packed, pa.list_(pa.float32()))],
-                names=["part", "row", "times", "weights"],
-            )
+            for hit in np.array_split(np.flatnonzero(times), 1 + len(times) // 10_000):
+                weights = (table[hit] * times[hit][:, None]).astype(np.float32)
+                ends = np.arange(len(hit) + 1, dtype=np.int32) * mine.width
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(hit), number), pa.int32()), pa.array(hit, pa.int32()), pa.array(times[hit]), pa.ListArray.from_arrays(ends, weights.ravel())],
+                    names=["part", "row", "times", "weights"],
+                )
 
     updates = documents.select("text").mapInArrow(fit, "part int, row int, times double, weights array<float>")
-    sums = [F.sum(F.get("weights", F.lit(i))).alias(f"w{i}") for i in range(CLASSES + 1)]
-    for row in updates.groupBy("part", "row").agg(F.sum("times").alias("times"), *sums).toLocalIterator():
-        table = (model.classes, model.within)[row[0]]
-        table[row[1]] = np.array(row[3 : 3 + table.shape[1]], dtype=np.float64) / row[2]
+    sums = [F.sum(F.get("weights", F.lit(i))).alias(f"w{i}") for i in range(model.choice.width)]
+    means = F.array(*[(F.col(f"w{i}") / F.col("times")).cast("float") for i in range(model.choice.width)])
+    for part, row, weights in updates.groupBy("part", "row").agg(F.sum("times").alias("times"), *sums).select("part", "row", means).toLocalIterator():
+        (model.choice.classes, model.choice.within)[part][row] = weights
     return model
 
 
-def score(documents: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
-    """(row, n_tokens, n_known, base_score, score) for every row of ``documents`` (row, text), scores in log10."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    rest, kinds = model.open_class
-    base_norm = float(np.log10(model.total + SMOOTHING * (model.types + 1)))
-    open_norm = float(np.log10(rest + SMOOTHING * (kinds + 1)))
+#: Arrays of a section's tokens: their hashes, twice their text's number plus 1 in training texts, and their histories.
+GATHERED_TYPES = {"tokens": np.int64, "marks": np.int64, "last": np.uint32, "before": np.uint32}
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = shared.value
+def section_scores(found: np.ndarray, marks: np.ndarray, last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(training count, log10 of the smoothed count, log10 probability within the section) of all its tokens."""
+    trained = marks % 2 == 1
+    kinds, at = np.unique(found, return_inverse=True)
+    counts = np.bincount(at[trained], minlength=len(kinds))
+    own = np.argsort(-counts, kind="stable")[: (counts >= LEAST).sum()]
+    leaf = np.zeros(len(kinds), np.int64)
+    leaf[own] = np.arange(len(own)) + 1
+    shared = counts[(leaf == 0) & (counts > 0)]
+    choice = Choice(np.append(shared.sum() + SMOOTHING, counts[own]), int(trained.sum()))
+    last, before, leaves = last.astype(np.uint64), before.astype(np.uint64), leaf[at]
+    used = np.zeros(len(choice.classes)), np.zeros(len(choice.within))
+    choice.learn(used, last[trained], before[trained], leaves[trained], SECTION_BATCH)
+    smooth = np.log10(counts[at] + SMOOTHING)
+    share = smooth - np.log10(shared.sum() + SMOOTHING * (len(shared) + 1))
+    return counts[at], smooth, choice.logs(last, before, leaves) + np.where(leaves == 0, share, 0.0)
+
+
+def score(documents: DataFrame, model: Model) -> DataFrame:
+    """(at, doc_id, n_tokens, n_known, base_score, score) for all rows of (at, doc_id, trained, text), scores in log10.
+
+    ``at`` numbers the rows. Each section learns from its tokens in the rows marked as ``trained``.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    doc_id = documents.schema["doc_id"].dataType.simpleString()
+    sums = f"at long, doc_id {doc_id}, n_tokens long, known long, base double, model double"
+    names = ["at", "doc_id", "n_tokens", "known", "base", "model"]
+
+    def sent(waiting: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+        """One row for each section, with all its waiting tokens."""
+        sections, *columns = map(np.concatenate, zip(*waiting))
+        order = np.argsort(sections, kind="stable")
+        present, starts = np.unique(sections[order], return_index=True)
+        packed = [[part.tobytes() for part in np.split(c[order].astype(t), starts[1:])] for c, t in zip(columns, GATHERED_TYPES.values())]
+        empty = [pa.nulls(len(present), t) for t in (pa.int64(), kind, pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+        return pa.RecordBatch.from_arrays([pa.array(present, pa.int64()), *empty, *[pa.array(p, pa.binary()) for p in packed]], names=["section", *names, *GATHERED_TYPES])
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting, size, kind = shared.value, [], 0, None
+        for batch in batches:
+            kind, rows, done = batch["doc_id"].type, batch["at"].to_numpy(), 0
+            marks = 2 * rows + batch["trained"].to_numpy(zero_copy_only=False)
+            parts = []
+            for found, last, before, starts in in_batches(batch["text"].to_pylist()):
+                counts, leaves = held.look_up(found)
+                lengths, rest = np.diff(np.append(starts, len(found))), counts < 0
+                smooth = np.where(rest, 0.0, np.log10(np.maximum(counts, 0) + SMOOTHING))
+                logs = held.choice.logs(last, before, leaves)
+                parts.append((lengths, *(np.add.reduceat(x, starts) for x in ((~rest).astype(np.int64), smooth, logs))))
+                mark = np.repeat(marks[done : done + len(starts)], lengths)
+                done += len(starts)
+                if rest.any():
+                    waiting.append(tuple(x[rest] for x in (leaves, found, mark, last, before)))
+                    size += rest.sum()
+                if size >= GATHERED:
+                    yield sent(waiting, kind)
+                    waiting, size = [], 0
+            if parts:
+                columns = [pa.array(np.concatenate(c)) for c in zip(*parts)]
+                empty = [pa.nulls(len(batch), pa.binary())] * len(GATHERED_TYPES)
+                section = pa.array(held.known + rows % held.sections, pa.int64())
+                yield pa.RecordBatch.from_arrays([section, batch["at"], batch["doc_id"], *columns, *empty], names=["section", *names, *GATHERED_TYPES])
+        if waiting:
+            yield sent(waiting, kind)
+
+    def added(scores: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+        """The sums of scores by text."""
+        rows, known, smooth, logs = map(np.concatenate, zip(*scores))
+        distinct, at = np.unique(rows, return_inverse=True)
+        known, smooth, logs = (np.bincount(at, x) for x in (known, smooth, logs))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(distinct), pa.nulls(len(distinct), kind), pa.nulls(len(distinct), pa.int64()), pa.array(known.astype(np.int64)), pa.array(smooth), pa.array(logs)], names=names
+        )
+
+    def scored(pieces: list[tuple]) -> tuple:
+        """Scores of the tokens of one section, in order of their texts whatever order the pieces came in."""
+        found, marks, last, before = (np.concatenate([np.frombuffer(p, t) for p in c]) for c, t in zip(zip(*pieces), GATHERED_TYPES.values()))
+        order = np.argsort(marks, kind="stable")
+        counts, smooth, logs = section_scores(found[order], marks[order], last[order], before[order])
+        return marks[order] // 2, counts > 0, smooth, logs
+
+    def second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, pieces, scores, size, kind = None, [], [], 0, None
         for batch in batches:
-            out = []
-            for found, seen, (rows, inner, members), starts in in_batches(batch["text"].to_pylist(), held):
-                logs = np.empty(len(found))
-                for at in range(0, len(found), BATCH):
-                    part = slice(at, at + BATCH)
-                    m = members[part]
-                    closed = m < KNOWN
-                    first, second = probabilities(held, rows[:, part], inner[:, part][:, closed])
-                    p = first[np.arange(len(m)), np.where(closed, m % CLASSES, CLASSES)].astype(np.float64)
-                    p[closed] *= second[np.arange(closed.sum()), m[closed] // CLASSES]
-                    logs[part] = np.log10(np.maximum(p, 1e-30))
-                smooth = np.where(seen >= 0, np.log10(np.maximum(seen, 0) + SMOOTHING), 0.0)
-                logs += np.where(members == KNOWN, smooth - open_norm, 0.0)
-                lengths = np.diff(np.append(starts, len(found)))
-                sums = [np.add.reduceat(x, starts) for x in (seen > 0, smooth, logs)]
-                rare = np.split(np.where(seen < 0, found, END), starts[1:])
-                out += zip(lengths.tolist(), *(np.asarray(s, float).tolist() for s in sums), ([*r[r != END].tolist()] for r in rare))
-            columns = list(zip(*out)) or [[]] * 5
-            types = (pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["row"], *[pa.array(c, t) for c, t in zip(columns, types)]], names=["row", "n_tokens", "known", "base", "model", "rare"])
-
-    kind = documents.schema["row"].dataType.simpleString()
-    table = settle(documents.select("row", "text").mapInArrow(run, f"row {kind}, n_tokens long, known double, base double, model double, rare array<long>"))
-    table = table.withColumn("base", F.col("base") - F.col("n_tokens") * base_norm)
-    rare = table.select("row", F.explode("rare").alias("token")).groupBy("row", "token").agg(F.count("*").alias("times"))
-    smooth = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)
-    added = rare.join(counts, "token", "left").groupBy("row").agg(F.sum(smooth).alias("more"), F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("found"))
-    more = F.coalesce("more", F.lit(0.0))
-    return table.join(added, "row", "left").select(
-        "row", "n_tokens", (F.col("known") + F.coalesce("found", F.lit(0))).cast("long").alias("n_known"), (F.col("base") + more).alias("base_score"), (F.col("model") + more).alias("score")
+            kind = batch["doc_id"].type
+            whole = batch["tokens"].is_null()
+            yield batch.filter(whole).select(names)
+            gathered = batch.filter(batch["tokens"].is_valid())
+            for section, *piece in zip(*(gathered[c].to_pylist() for c in ("section", *GATHERED_TYPES))):
+                if section != current and pieces:
+                    scores.append(scored(pieces))
+                    size, pieces = size + len(scores[-1][0]), []
+                    if size >= GATHERED:
+                        yield added(scores, kind)
+                        scores, size = [], 0
+                current = section
+                pieces.append(piece)
+        if pieces:
+            scores.append(scored(pieces))
+        if scores:
+            yield added(scores, kind)
+
+    binary = "".join(f", {c} binary" for c in GATHERED_TYPES)
+    parts = documents.select("at", "doc_id", "trained", "text").mapInArrow(first, f"section long, {sums}{binary}")
+    parts = parts.repartition("section").sortWithinPartitions("section").mapInArrow(second, sums)
+    norm = float(np.log10(model.total + SMOOTHING * (model.types + 1)))
+    return parts.groupBy("at").agg(
+        F.first("doc_id", ignorenulls=True).alias("doc_id"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum("known").alias("n_known"),
+        (F.sum("base") - F.sum("n_tokens") * norm).alias("base_score"),
+        F.sum("model").alias("score"),
     )
 
 
@@ -275,11 +376,8 @@ def scored_documents(spark: SparkSession, data: str) -> DataFrame:
     Both learn from the documents that are not held out. A NULL text is empty and consists of its end alone.
     """
     documents = read_corpus_table(spark, data, "documents").select("doc_id", text_or_empty().alias("text"))
-    training = documents.filter(~held_out(F.col("doc_id")))
-    counts = settle(count_tokens(training))
-    model = train(training, counts)
-    rows = documents.select(F.struct(F.monotonically_increasing_id().alias("at"), "doc_id").alias("row"), "text")
-    scored = score(rows, model, counts)
-    return scored.select(
-        "row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"
+    model = train(documents.filter(~held_out(F.col("doc_id"))))
+    rows = documents.select(F.monotonically_increasing_id().alias("at"), "doc_id", (~held_out(F.col("doc_id"))).alias("trained"), "text")
+    return score(rows, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -31,5 +31,14 @@ def test_scores(spark, stored):
     assert sum(r.score for r in unseen) > 0.8 * sum(r.base_score for r in unseen)
 
 
+def test_infrequent_words_are_predicted_from_context(spark, stored):
+    pick = random.Random(5)
+    pairs = [f"first{i} second{i}" for i in range(2000)] * 60  # far more words than the first choice has leaves
+    pick.shuffle(pairs)
+    texts = [" ".join(pairs[i : i + 50]) for i in range(0, len(pairs), 50)]
+    unseen = [r for r in scored_documents(spark, stored(texts)).collect() if r.held_out]
+    assert sum(r.score for r in unseen) > 0.8 * sum(r.base_score for r in unseen)
+
+
 def test_no_rows(spark, stored, documents):
     assert scored_documents(spark, stored(documents(["x"]).limit(0))).count() == 0
