@@ -2,9 +2,11 @@
 
 Patterns find candidates in every text. Their hashes are counted over the whole
 corpus by distinct repositories and owners: an example from a manual is copied
-by many owners, a live credential stays with one. The counts then decide about
-bare tokens, which look random but carry no keyword: one that also occurs as a
-credential somewhere, or that only few owners hold, is a secret as well.
+by many owners or through very many repositories of one, a live credential stays
+in few. Exact copies of a document count as one repository, so that copying a
+document does not turn its credentials into examples of that kind. The counts
+then decide about bare tokens, which look random but carry no keyword: one that
+also occurs as a credential somewhere, or that is not copied, is a secret as well.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ BASE_KINDS = [kind for kind, *_ in PATTERNS]
 BARE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=-])")
 #: A credential held by this many owners or more is a widely copied example.
 COPIED_OWNERS = 4
+#: So is one in this many repositories or more, whoever owns them; one owner may well use a live one in several.
+COPIED_REPOSITORIES = 100
 
 FOUND = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("hash", pa.int64())]))
 
@@ -56,7 +60,7 @@ def digest(secret: str) -> int:
 
 
 def with_candidates(documents: DataFrame) -> DataFrame:
-    """(row_id, doc_id, source, found): the candidates of every text; NULL counts as empty."""
+    """(row_id, doc_id, source, text_key, found): the candidates of every text; NULL counts as empty."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,37 +68,41 @@ def with_candidates(documents: DataFrame) -> DataFrame:
                 [{"kind": k, "start": a, "end": b, "hash": digest(s)} for k, a, b, s in find_candidates(text or "")]
                 for text in batch["text"].to_pylist()
             ]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, FOUND)], names=["row_id", "doc_id", "source", "found"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, FOUND)], names=["row_id", "doc_id", "source", "text_key", "found"])
 
-    rows = documents.select("row_id", F.col("doc_id").cast("long"), F.col("source").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(scan, "row_id long, doc_id long, source string, found array<struct<kind string, start long, end long, hash long>>")
+    rows = documents.select(
+        "row_id", F.col("doc_id").cast("long"), F.col("source").cast("string"), F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    return rows.mapInArrow(scan, "row_id long, doc_id long, source string, text_key long, found array<struct<kind string, start long, end long, hash long>>")
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
-    """(hash, repositories, owners, credential) over rows of (hash, kind, repository, owner).
+    """(hash, repositories, owners, credential) over rows of (hash, kind, repository, owner, text_key).
 
     ``credential`` says whether the secret ever stood behind a keyword or in a known format. A NULL owner
-    counts as one owner.
+    counts as one owner. Repositories with the same text count once.
     """
-    holders = candidates.groupBy("hash", "repository", "owner").agg(F.max(F.col("kind") != "bare").alias("credential"))
-    return holders.groupBy("hash").agg(
-        F.approx_count_distinct("repository", 0.01).alias("repositories"),
-        F.size(F.collect_set(F.coalesce("owner", F.lit("")))).alias("owners"),
-        F.max("credential").alias("credential"),
+    owners = candidates.groupBy("hash", F.coalesce("owner", F.lit("")).alias("owner")).agg(F.max(F.col("kind") != "bare").alias("credential"))
+    originals = candidates.groupBy("hash", "text_key").agg(F.min("repository").alias("repository")).select("hash", "repository").distinct()
+    counted = owners.select("hash", F.lit(0).alias("repositories"), F.lit(1).alias("owners"), "credential").unionByName(
+        originals.select("hash", F.lit(1).alias("repositories"), F.lit(0).alias("owners"), F.lit(False).alias("credential"))
     )
+    return counted.groupBy("hash").agg(F.sum("repositories").alias("repositories"), F.sum("owners").alias("owners"), F.max("credential").alias("credential"))
 
 
 def judged_spans(documents: DataFrame) -> DataFrame:
     """(row_id, doc_id, spans): per row its secrets as (start, rank, kind, end, copied), in order.
 
     ``documents`` has row_id, doc_id (the repository), source (its owner) and text. ``copied`` marks
-    examples that many owners hold. Bare tokens stay only where they are credentials elsewhere or not copied.
+    examples that many owners or very many repositories hold. Bare tokens stay only where they are credentials elsewhere or not copied.
     """
     table = settle(with_candidates(documents))
-    each = table.select("row_id", F.col("doc_id").alias("repository"), F.col("source").alias("owner"), F.explode("found").alias("f")).select(
-        "row_id", "repository", "owner", "f.*"
+    each = table.select("row_id", F.col("doc_id").alias("repository"), F.col("source").alias("owner"), "text_key", F.explode("found").alias("f")).select(
+        "row_id", "repository", "owner", "text_key", "f.*"
+    )
+    judged = each.join(ownership(each), "hash").withColumn(
+        "copied", (F.col("owners") >= COPIED_OWNERS) | (F.col("repositories") >= COPIED_REPOSITORIES)
     )
-    judged = each.join(ownership(each), "hash").withColumn("copied", F.col("owners") >= COPIED_OWNERS)
     rank = F.array_position(F.array(*map(F.lit, BASE_KINDS)), F.col("kind"))
     spans = (
         judged.filter("kind <> 'bare' OR credential OR NOT copied")

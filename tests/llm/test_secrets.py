@@ -23,3 +23,12 @@ def test_copied_examples_differ_from_owned_secrets(spark, documents):
     assert out[9] == "<secret> <secret>"
     assert out[10] is None
     assert redact_secrets(documents([(1, "x")]).limit(0)).count() == 0
+
+
+def test_examples_in_very_many_documents_of_one_owner(spark, documents):
+    live = "Qk3vQ9xLm2Tr8Wb5Nc7Ye"
+    rows = [(i, f"page {i}: password=example12 and {BARE}", "manual") for i in range(120)]
+    rows += [(i, f"password=mine12345 {live}", "mirror") for i in range(200, 320)]  # one document, copied
+    out = {r.doc_id: r.text for r in redact_secrets(documents(rows)).collect()}
+    assert out[7] == f"page 7: <example> and {BARE}"
+    assert out[207] == "<secret> <secret>"
