@@ -180,18 +180,19 @@ def pairs_across(members: DataFrame, classes: DataFrame) -> DataFrame:
     return dealt.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long").distinct()
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``documents``.
+#: Columns that tell shingle sets apart.
+SAME_SET = ["n_shingles", "set_1", "set_2"]
 
-    ``component_id`` is the smallest doc_id that a chain of links reaches. A
-    document without words is linked with nothing; a NULL doc_id stands alone
-    and gets a NULL component. Rows that repeat a doc_id are one node.
+
+def linked_classes(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sketched rows, their classes of equal shingle sets, and links (a, b) between near classes.
+
+    A class has an id and the doc_id and text_key of its first row. Rows without words or doc_id have none.
     """
     table = settle(sketched(documents))
-    same_set = ["n_shingles", "set_1", "set_2"]
     filled = table.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     first = F.min(F.struct("doc_id", "text_key")).alias("first")
-    classes = filled.groupBy(*same_set).agg(first, F.first("sketch").alias("sketch")).select(*same_set, "first.*", "sketch")
+    classes = filled.groupBy(*SAME_SET).agg(first, F.first("sketch").alias("sketch")).select(*SAME_SET, "first.*", "sketch")
     classes = settle(classes.withColumn("id", F.monotonically_increasing_id()))
 
     band = F.expr(f"transform(sequence(0, {BANDS - 1}), k -> xxhash64(k, substring(sketch, k * {2 * ROWS} + 1, {2 * ROWS})))")
@@ -202,16 +203,27 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     found = connected_components(links)
     labelled = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
     more = settle(confirmed(pairs_across(settle(labelled), classes), classes, documents))
+    return table, classes, links.unionByName(more)
+
+
+def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``documents``.
+
+    ``component_id`` is the smallest doc_id that a chain of links reaches. A
+    document without words is linked with nothing; a NULL doc_id stands alone
+    and gets a NULL component. Rows that repeat a doc_id are one node.
+    """
+    table, classes, links = linked_classes(documents)
+    filled = table.filter("n_shingles > 0 AND doc_id IS NOT NULL")
 
     # Links between classes become links between documents; a repeated doc_id ties its classes together.
     ends = classes.select("id", "doc_id")
     linked = (
-        links.unionByName(more)
-        .join(ends.select(F.col("id").alias("a"), F.col("doc_id").alias("doc_a")), "a")
+        links.join(ends.select(F.col("id").alias("a"), F.col("doc_id").alias("doc_a")), "a")
         .join(ends.select(F.col("id").alias("b"), F.col("doc_id").alias("doc_b")), "b")
         .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
     )
-    copies = filled.select("doc_id", *same_set).join(classes.select(*same_set, F.col("doc_id").alias("b")), same_set)
+    copies = filled.select("doc_id", *SAME_SET).join(classes.select(*SAME_SET, F.col("doc_id").alias("b")), SAME_SET)
     groups = connected_components(linked.unionByName(copies.select(F.col("doc_id").alias("a"), "b")))
     return table.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
@@ -221,16 +233,23 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 def keep_first_of_groups(documents: DataFrame) -> DataFrame:
     """One row of each near-duplicate group, with unchanged columns.
 
-    That with the smallest doc_id stays, and of rows that repeat it the first by text. Rows without
-    words or doc_id all stay.
+    That with the smallest doc_id stays, and of rows that repeat it the first by text. Each row goes by its
+    own text, whatever other rows share its doc_id. Rows without words or doc_id all stay.
     """
-    groups = near_duplicate_groups(documents).filter("n_shingles > 0 AND doc_id <> component_id").select("doc_id").distinct()
+    table, classes, links = linked_classes(documents)
+    key = ["doc_id", "text_key"]
+    groups = classes.join(connected_components(links), "id", "left").groupBy(F.coalesce("component", "id").alias("component"))
+    firsts = groups.agg(F.min(F.struct(*key)).alias("first")).select("first.*")
+    texts = settle(
+        table.filter("n_shingles > 0 AND doc_id IS NOT NULL")
+        .groupBy(*key)
+        .agg(F.count("*").alias("n"))
+        .join(firsts.withColumn("stays", F.lit(True)), key, "left")
+    )
     rows = documents.select(packed(documents).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
-    left = rows.join(groups, "doc_id", "left_anti")
-    repeated = left.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1 AND doc_id IS NOT NULL").select("doc_id")
-    once = left.join(repeated, "doc_id", "left_anti").select("row")
-    firsts = left.join(repeated, "doc_id").groupBy("doc_id").agg(F.min_by("row", "text_key").alias("row")).select("row")
-    return once.unionByName(firsts).select("row.*")
+    once = rows.join(texts.filter("stays IS NULL OR n > 1").select(*key), key, "left_anti").select("row")
+    repeated = rows.join(texts.filter("stays AND n > 1").select(*key), key).groupBy(*key).agg(F.first("row").alias("row")).select("row")
+    return once.unionByName(repeated).select("row.*")
 
 
 def grouped_documents(spark: SparkSession, data: str) -> DataFrame:

@@ -41,3 +41,9 @@ def test_odd_rows(spark, documents):
     assert kept.columns == rows.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "None"]
     assert keep_first_of_groups(rows.limit(0)).count() == 0
+
+
+def test_rows_that_share_a_doc_id_go_by_their_own_texts(spark, documents):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "g h i j k l"), (3, "m n o p q r"), (3, "s t u v w x"), (2, ""), (2, None)]
+    kept = keep_first_of_groups(documents(rows)).collect()
+    assert sorted((r.doc_id, str(r.text)) for r in kept) == sorted((i, str(t)) for i, t in rows if (i, t) != rows[1])
