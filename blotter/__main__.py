@@ -7,6 +7,7 @@
     python -m blotter run csv_to_parquet --table report_csv_lines=/in/lines --arg target=/out/exports
     python -m blotter run victims_per_zip --data /data/crime --arg year=2016
     python -m blotter convert /in/exports /out/reports
+    python -m blotter load /in/any_layout.csv /out/table
     python -m blotter merge /in/older.csv /in/newer.csv /out/merged
 
 The session comes from ``SparkSession.builder``, so ``spark-submit`` settings
@@ -24,7 +25,9 @@ from pyspark.sql import SparkSession
 
 from blotter.catalog import QUERIES
 from blotter.plans import exports, reports
+from blotter.sources.csv_inferred import read_csv_inferred
 from blotter.sources.tables import SCHEMAS
+from blotter.sources.writers import write_parquet_new
 
 
 def _data_location(args):
@@ -62,6 +65,9 @@ def main(argv: list[str] | None = None) -> int:
     convert = sub.add_parser("convert", help="convert CSV export files to one Parquet table")
     convert.add_argument("source", help="CSV file, folder or glob")
     convert.add_argument("target", help="folder to write (must not exist)")
+    load = sub.add_parser("load", help="load CSV files of any layout, with types inferred from all values")
+    load.add_argument("source", help="CSV file, folder or glob, each file with a header line")
+    load.add_argument("target", help="folder to write as Parquet (must not exist)")
     merge = sub.add_parser("merge", help="merge two CSV datasets under the first one's header")
     merge.add_argument("first", help="CSV file, folder or glob")
     merge.add_argument("second", help="CSV file, folder or glob with the same columns")
@@ -71,6 +77,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "convert":
         exports.csv_files_to_parquet(SparkSession.builder.getOrCreate(), args.source, args.target)
         return 0
+    if args.command == "load":
+        write_parquet_new(read_csv_inferred(SparkSession.builder.getOrCreate(), args.source), args.target)
+        return 0
     if args.command == "merge":
         reports.merge_csv_files(SparkSession.builder.getOrCreate(), args.first, args.second, args.target)
         return 0

@@ -13,7 +13,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import approx, day_part, distance, exports, geocodes, income, months, quality, reports, victims
+from blotter.plans import approx, day_part, distance, enrich, exports, geocodes, hot_spots, income, months, quality, reports, station_sites, victims
 from blotter.streaming import ingest, late_data, summaries
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -76,6 +76,12 @@ QUERIES: dict[str, Query] = {
     "infer_report_csv_schema": exports.infer_report_csv_schema,
     "approx_distinct_locations_per_area": approx.approx_distinct_locations_per_area,
     "approx_top_locations": approx.approx_top_locations,
+    "near_repeat_crimes": hot_spots.near_repeat_crimes,
+    "crime_hot_cells": hot_spots.crime_hot_cells,
+    "propose_station_sites": station_sites.propose_station_sites,
+    "recover_coordinates": enrich.recover_coordinates,
+    "enrich_reports": enrich.enrich_reports,
+    "load_csv_inferred": exports.load_csv_inferred,
     "weapon_share_by_division": distance.weapon_share_by_division,
     "status_changes_by_area": quality.status_changes_by_area,
     "victim_age_bands": victims.victim_age_bands,

@@ -22,6 +22,12 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(a), F.sqrt(1 - a))
 
 
+def on_globe(lat: str, lon: str) -> list[Column]:
+    """The three coordinates of a place on a globe of radius 1, where no edge or pole needs care."""
+    phi, lam = F.radians(F.col(lat)), F.radians(F.col(lon))
+    return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
+
+
 def is_located(lat: Column, lon: Column) -> Column:
     """True when both coordinates are known: non-NULL and non-zero (0 marks an unknown place)."""
     return lat.isNotNull() & lon.isNotNull() & (lat != 0) & (lon != 0)

@@ -8,7 +8,7 @@ from math import asin, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km
+from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km, on_globe
 from blotter.sources.writers import shared_work_dir
 
 # How much wider the cells get for places whose nearest station is not sure yet.
@@ -36,15 +36,9 @@ def own_station_km(lat: str = "lat", lon: str = "lon") -> Column:
     return haversine_km(F.col(lat), F.col(lon), F.col("station_lat"), F.col("station_lon"))
 
 
-def _on_globe(lat: str, lon: str) -> list[Column]:
-    """The three coordinates of a place on a globe of radius 1, where no edge or pole needs care."""
-    phi, lam = F.radians(F.col(lat)), F.radians(F.col(lon))
-    return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
-
-
 def _spacing(stations: DataFrame) -> float:
     """A cell width near the usual distance between neighbouring stations."""
-    middle = [F.percentile_approx(v, [0.05, 0.95]) for v in _on_globe("s_lat", "s_lon")]
+    middle = [F.percentile_approx(v, [0.05, 0.95]) for v in on_globe("s_lat", "s_lon")]
     row = stations.agg(F.count(F.lit(1)), *middle).first()
     width = max(high - low for low, high in row[1:]) / sqrt(row[0]) if row[0] else 0.0
     return min(width, WHOLE_GLOBE) or WHOLE_GLOBE
@@ -64,12 +58,12 @@ def with_nearest_station(places: DataFrame, stations: DataFrame) -> DataFrame:
     width, pending, found = _spacing(known), places, []
     steps = F.array(*[F.lit(step) for step in (-1, 0, 1)])
     while True:
-        x, y, z = (F.floor(v / width) for v in _on_globe("s_lat", "s_lon"))
+        x, y, z = (F.floor(v / width) for v in on_globe("s_lat", "s_lon"))
         around = known.withColumn("x", F.explode(F.transform(steps, lambda s: x + s)))
         around = around.withColumn("y", F.explode(F.transform(steps, lambda s: y + s)))
         around = around.withColumn("z", F.explode(F.transform(steps, lambda s: z + s)))
         around = around.select("s_prec", "s_lat", "s_lon", F.struct("x", "y", "z").alias("cube"))
-        cube = F.struct(*[F.floor(v / width).alias(name) for name, v in zip("xyz", _on_globe("lat", "lon"))])
+        cube = F.struct(*[F.floor(v / width).alias(name) for name, v in zip("xyz", on_globe("lat", "lon"))])
         km = haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
         best = F.min(F.when(F.col("s_prec").isNotNull(), F.struct(km.alias("km"), F.col("s_prec").alias("prec"))))
         tried = (

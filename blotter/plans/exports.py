@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators.ranking import top_n_per_group
+from blotter.sources.csv_inferred import csv_lines_inferred
 from blotter.sources.csv_text import (
     CSV_READ_OPTIONS,
     EXPORT_COLUMNS,
@@ -168,3 +169,12 @@ def infer_report_csv_schema(spark: SparkSession, data: DataLocation) -> DataFram
         )
         .orderBy("position")
     )
+
+
+def load_csv_inferred(spark: SparkSession, data: DataLocation) -> DataFrame:
+    """All records of the CSV export lines as a table, named after the header and typed by the values.
+
+    Nothing is declared: the same call loads exports of any other layout. For CSV kept as files, see
+    :func:`blotter.sources.csv_inferred.read_csv_inferred`.
+    """
+    return csv_lines_inferred(read_table(spark, data, "report_csv_lines"))
