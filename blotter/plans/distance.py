@@ -17,6 +17,7 @@ from blotter.functions.geo import is_located, km_from_metres, mean_km_from_metre
 from blotter.operators.funnel import funnel, log_counts
 from blotter.operators.stations import join_own_station, own_station_km, with_nearest_station
 from blotter.sources.tables import DataLocation, read_reports, read_table
+from blotter.sources.writers import shared_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -44,20 +45,34 @@ def firearm_distances(spark: SparkSession, data: DataLocation) -> DataFrame:
     return joined.withColumn("metres", whole_metres(F.col("distance_km")))
 
 
+def firearm_places(spark: SparkSession, data: DataLocation) -> DataFrame:
+    """Reports per area and, for located firearm reports, place: (area, lat, lon, n_all, n_firearm, n_located)."""
+    firearm = is_firearm(F.col("weapon_code"))
+    located = F.coalesce(firearm & is_located(F.col("lat"), F.col("lon")), F.lit(False))
+    place = [F.when(located, F.col(c)).alias(c) for c in ("lat", "lon")]
+    return read_reports(spark, data).groupBy("area", *place).agg(
+        F.count(F.lit(1)).alias("n_all"), F.count_if(firearm).alias("n_firearm"), F.count_if(located).alias("n_located")
+    )
+
+
 def division_avg_distance(spark: SparkSession, data: DataLocation, report: bool = True) -> DataFrame:
     """Per division: located firearm reports and their mean distance (km, 3 decimals) to the own station.
 
     Each distance is rounded to 3 decimals before averaging; the mean comes from
     an exact sum of whole metres, so it is the same however the partial sums were
     combined. Ordered by count descending, then division. With ``report`` the
-    row counts before and after each filter and the join are logged first.
+    row counts before and after each filter and the join are logged first; they
+    and the result come from one read of the reports, kept as counts per place.
     """
+    places, stations = firearm_places(spark, data), read_table(spark, data, "police_stations")
     if report:
-        log_counts(log, "distance job", distance_join_funnel(spark, data))
-    rows = firearm_distances(spark, data)
-    per_division = rows.groupBy("division").agg(
-        F.count(F.lit(1)).alias("incidents_total"),
-        F.sum("metres").alias("total_metres"),
+        shared_work_dir(spark)
+        places = places.checkpoint()
+        log_counts(log, "distance job", _distance_funnel(places, stations))
+    joined = located_with_station(places.where("n_located > 0"), stations)
+    per_division = joined.groupBy("division").agg(
+        F.sum("n_located").alias("incidents_total"),
+        F.sum(whole_metres(F.col("distance_km")) * F.col("n_located")).alias("total_metres"),
     )
     return per_division.select(
         F.col("division").alias("DIVISION"),
@@ -162,18 +177,11 @@ def distance_join_funnel(spark: SparkSession, data: DataLocation) -> DataFrame:
     One scan of the reports counts each filter step per area; a left join of
     those per-area counts to the stations gives the join count.
     """
-    stations = read_table(spark, data, "police_stations")
-    firearm = is_firearm(F.col("weapon_code"))
-    located = firearm & is_located(F.col("lat"), F.col("lon"))
-    per_area = (
-        read_reports(spark, data)
-        .groupBy("area")
-        .agg(
-            F.count(F.lit(1)).alias("n_all"),
-            F.count_if(firearm).alias("n_firearm"),
-            F.count_if(located).alias("n_located"),
-        )
-    )
+    return _distance_funnel(firearm_places(spark, data), read_table(spark, data, "police_stations"))
+
+
+def _distance_funnel(places: DataFrame, stations: DataFrame) -> DataFrame:
+    per_area = places.groupBy("area").agg(*[F.sum(c).alias(c) for c in ("n_all", "n_firearm", "n_located")])
     # Stations per precinct: the inner join gives one row per matching station.
     prec = stations.groupBy(F.col("prec").alias("area")).agg(F.count(F.lit(1)).alias("stations_here"))
     per_area = per_area.join(prec, "area", "left")

@@ -23,6 +23,7 @@ from blotter.operators.geocode import clean_geocodes, geocode_income, join_on_co
 from blotter.operators.ranking import top_n_per_group
 from blotter.plans.geocodes import geocode_key_audit
 from blotter.sources.tables import DataLocation, read_reports, read_table
+from blotter.sources.writers import shared_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +44,22 @@ def victims_by_place_income(spark: SparkSession, data: DataLocation, year: int)
 
     Reports are aggregated per (lat, lon, descent) before the join.
     """
-    places = victims_of_year(read_reports(spark, data), year).groupBy("lat", "lon", "descent").agg(F.count(F.lit(1)).alias("n"))
+    places = victims_of_year(read_reports(spark, data), year).groupBy("lat", "lon", "descent").agg(F.count(F.lit(1)).alias("n_descent"))
+    return _with_income(spark, data, places)
+
+
+def _with_income(spark: SparkSession, data: DataLocation, places: DataFrame) -> DataFrame:
     geo = geocode_income(read_table(spark, data, "geo_points"), read_table(spark, data, "zip_income"))
-    return join_on_coordinates(places, geo).select("descent", "zip_code", "income", F.col("n").alias("victims"))
+    return join_on_coordinates(places, geo).select("descent", "zip_code", "income", F.col("n_descent").alias("victims"))
+
+
+def places_by_step(spark: SparkSession, data: DataLocation, year: int) -> DataFrame:
+    """Reports per place and, for victims of ``year``, descent: (lat, lon, descent, n_all, n_year, n_descent)."""
+    in_year = F.coalesce(year_of(parse_report_calendar(F.col("reported_at"))) == year, F.lit(False))
+    counted = read_reports(spark, data).select("lat", "lon", in_year.alias("in_year"), F.when(in_year, F.col("descent")).alias("descent"))
+    return counted.groupBy("lat", "lon", "descent").agg(
+        F.count(F.lit(1)).alias("n_all"), F.count_if("in_year").alias("n_year"), F.count("descent").alias("n_descent")
+    )
 
 
 def _per_descent_extreme_incomes(joined: DataFrame, highest: bool) -> DataFrame:
@@ -66,12 +80,16 @@ def descent_top_income(
     Each descent ranks its own income values (NULL last) and sums its victims at
     the top three. Labels are applied after the sum, so two unlisted codes give
     two 'Missing Descent' rows. With ``report`` the geocode key audit and the row
-    counts of the inputs and of each filter and join step are logged first.
+    counts of the inputs and of each filter and join step are logged first; they
+    and the result come from one read of the reports, kept as counts per place.
     """
-    if report:
-        log_geocode_key_audit(spark, data)
-        log_counts(log, "income job", income_join_funnel(spark, data, year))
-    return _per_descent_extreme_incomes(victims_by_place_income(spark, data, year), highest=True)
+    if not report:
+        return _per_descent_extreme_incomes(victims_by_place_income(spark, data, year), highest=True)
+    log_geocode_key_audit(spark, data)
+    shared_work_dir(spark)
+    places = places_by_step(spark, data, year).checkpoint()
+    log_counts(log, "income job", _income_funnel(spark, data, places, year))
+    return _per_descent_extreme_incomes(_with_income(spark, data, places.where("n_descent > 0")), highest=True)
 
 
 def descent_bottom_income(spark: SparkSession, data: DataLocation, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -164,23 +182,15 @@ def income_join_funnel(spark: SparkSession, data: DataLocation, year: int = DEFA
     number of geocode-income matches per pair then gives the joined count as
     the sum of (reports there) x (matches there), without materializing joined rows.
     """
-    ts = parse_report_calendar(F.col("reported_at"))
-    in_year = year_of(ts) == year
-    with_descent = in_year & F.col("descent").isNotNull()
+    return _income_funnel(spark, data, places_by_step(spark, data, year), year)
+
+
+def _income_funnel(spark: SparkSession, data: DataLocation, places: DataFrame, year: int) -> DataFrame:
     year_step = f"year_{year}"
-    per_place = (
-        read_reports(spark, data)
-        .groupBy("lat", "lon")
-        .agg(
-            F.count(F.lit(1)).alias("n_all"),
-            F.count_if(in_year).alias("n_year"),
-            F.count_if(with_descent).alias("n_descent"),
-        )
-    )
     geo_raw = read_table(spark, data, "geo_points")
     income_raw = read_table(spark, data, "zip_income")
     matches = geocode_income(geo_raw, income_raw).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("m"))
-    joined = per_place.join(matches, ["lat", "lon"], "left")
+    joined = places.join(matches, ["lat", "lon"], "left")
     counts = joined.agg(
         F.coalesce(F.sum("n_all"), F.lit(0)).alias("reports"),
         F.coalesce(F.sum("n_year"), F.lit(0)).alias(year_step),
@@ -205,4 +215,3 @@ def log_geocode_key_audit(spark: SparkSession, data: DataLocation) -> None:
         audit["key_count"],
         audit["has_duplicates"],
     )
-

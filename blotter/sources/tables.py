@@ -66,6 +66,8 @@ def _report_schema(time_occ_type: T.DataType) -> T.StructType:
 SCHEMAS: dict[str, T.StructType] = {
     "reports_hist": _report_schema(T.IntegerType()),
     "reports_current": _report_schema(T.StringType()),
+    # Report files in order of arrival: rows with the same file_no arrived together.
+    "report_arrivals": T.StructType([*_report_schema(T.IntegerType()).fields, T.StructField("file_no", T.LongType(), True)]),
     "report_csv_lines": T.StructType(
         [
             T.StructField("file_name", T.StringType(), True),

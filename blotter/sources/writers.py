@@ -105,11 +105,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
-def append_batch(df: DataFrame, table_root: str, batch_id: int) -> None:
-    """Append one micro-batch's rows to the table at ``table_root`` exactly once (see :func:`write_batch_snapshot`)."""
-    write_batch_snapshot(df, table_root, batch_id)
-
-
 class SupersededSnapshots:
     """Removes the snapshots a running query wrote in this run once ``keep`` newer ones exist.
 
@@ -131,14 +126,6 @@ class SupersededSnapshots:
             remove_own_folder(self.spark, self.written.pop(0))
 
 
-def read_batches(spark: SparkSession, table_root: str, schema) -> DataFrame:
-    """All committed micro-batches of an appended table (empty with ``schema`` when there are none)."""
-    paths = _complete_snapshots(spark, table_root)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def publish_snapshot(df: DataFrame, table_root: str) -> str:
     """Write ``df`` as a new snapshot folder of the table at ``table_root`` and return its path.
 

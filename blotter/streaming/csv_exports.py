@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.functions.text import parse_coordinate
 from blotter.sources.csv_text import OK, line_status, normalized_header_name, parse_fields
-from blotter.sources.writers import append_batch, fresh_output_path, read_batches
+from blotter.sources.writers import fresh_output_path
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -25,13 +26,6 @@ RECORD_SCHEMA = T.StructType(
         T.StructField("file_name", T.StringType()),
     ]
 )
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
 
 
 def export_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,8 +43,8 @@ def _typed(ok: DataFrame) -> DataFrame:
     return ok.select(
         f["f0"].try_cast("bigint").alias("incident_id"),
         f["f3"].try_cast("int").alias("time_occ"),
-        f["f26"].try_cast("double").alias("lat"),
-        f["f27"].try_cast("double").alias("lon"),
+        parse_coordinate(f["f26"]).alias("lat"),
+        parse_coordinate(f["f27"]).alias("lon"),
         "file_name",
     )
 
@@ -63,29 +57,23 @@ def start_csv_exports(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Start parsing arriving export files into the ``records`` and ``quarantine`` tables.
+) -> list[StreamingQuery]:
+    """Start parsing arriving export files into the ``records`` and ``quarantine`` tables, one stream for each.
 
-    Each micro-batch is written to both tables under its batch id, once: a
-    replayed batch finds its output committed and writes nothing again.
+    Both write through Spark's file sink with progress of their own under ``checkpoint``, so that each line
+    reaches its table exactly once, also after a stop. Read the tables with ``spark.read.parquet``.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Both tables come from one read of the batch's files.
-        batch.persist()
-        try:
-            append_batch(_typed(batch.where(F.col("status") == OK)), records, batch_id)
-            append_batch(batch.where(F.col("status") != OK).select("file_name", "line", "status"), quarantine, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = (
-        export_line_stream(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    lines = export_line_stream(spark, landing, max_files_per_trigger)
+    outputs = {
+        records: _typed(lines.where(F.col("status") == OK)),
+        quarantine: lines.where(F.col("status") != OK).select("file_name", "line", "status"),
+    }
+    started = []
+    for name, (path, rows) in zip(("records", "quarantine"), outputs.items()):
+        writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/{name}")
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        started.append(writer.start(path))
+    return started
 
 
 def csv_export_records(
@@ -99,5 +87,6 @@ def csv_export_records(
     records = records or fresh_output_path(spark, "export_stream_records")
     quarantine = quarantine or fresh_output_path(spark, "export_stream_quarantine")
     checkpoint = checkpoint or fresh_output_path(spark, "export_stream_checkpoint")
-    start_csv_exports(spark, landing, records, quarantine, checkpoint).awaitTermination()
-    return read_batches(spark, records, RECORD_SCHEMA).select("incident_id", "time_occ", "lat", "lon")
+    for query in start_csv_exports(spark, landing, records, quarantine, checkpoint):
+        query.awaitTermination()
+    return spark.read.schema(RECORD_SCHEMA).parquet(records).select("incident_id", "time_occ", "lat", "lon")

@@ -1,10 +1,10 @@
 """Monthly report counts over a stream that drops reports arriving too late.
 
-Reports arrive in filing order, but they are counted in the month the crime
-occurred. Once a newer occurrence month has been seen, the watermark moves to
-that month minus ``lateness``; a report for an older month arriving after that is
-dropped, and that month's running count is final and leaves the state store.
-So state stays bounded however long the stream runs.
+Reports arrive in files, but they are counted in the month the crime occurred.
+Once a newer occurrence month has been seen, the watermark moves to that month
+minus ``lateness``; a report for an older month arriving after that is dropped,
+and that month's running count is final and leaves the state store. So state
+stays bounded however long the stream runs.
 
 Spark filters late rows with the watermark of the previous micro-batch, so a
 month closes one batch after the watermark passes it.
@@ -16,102 +16,92 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.functions.dates import REPORT_TIME_FORMAT
-from blotter.sources.writers import SupersededSnapshots, fresh_output_path, read_latest_snapshot, write_batch_snapshot
-from blotter.streaming.sources import SUMMARY_STATE_PARTITIONS, state_partitions, stream_path
+from blotter.functions.dates import parse_report_calendar
+from blotter.sources.tables import DataLocation, read_table
+from blotter.sources.writers import fresh_output_path, shared_work_dir
+from blotter.streaming.sources import state_partitions
 
-# Default allowed lateness of a report's month behind the newest month seen.
-DEFAULT_LATENESS = "90 days"
+# Default allowed lateness of a report's month behind the newest month seen: any three months, but not four.
+DEFAULT_LATENESS = "93 days"
+# The state is one row for each open month, at any volume, and each task sends one row a month at most.
+STATE_PARTITIONS = 1
 
+ARRIVING = "month_start timestamp, n bigint"
+COUNTS = "month_start timestamp, reports bigint"
 
-def month_starts(reports: DataFrame, event_column: str = "occurred_at") -> DataFrame:
-    """``month_start`` (event-time timestamp) of each report with a parseable date."""
-    ts = F.try_to_timestamp(F.col(event_column), F.lit(REPORT_TIME_FORMAT))
-    return reports.select(F.date_trunc("month", ts).alias("month_start")).where(F.col("month_start").isNotNull())
+
+def month_starts(reports: DataFrame) -> DataFrame:
+    """``month_start`` (event time) and ``n`` (1) of each report with a readable occurrence date."""
+    month = F.date_trunc("month", parse_report_calendar(F.col("occurred_at")))
+    return reports.select(month.alias("month_start"), F.lit(1).cast("bigint").alias("n")).where(F.col("month_start").isNotNull())
 
 
 def start_monthly_counts_with_cutoff(
-    reports: DataFrame,
-    table_root: str,
+    arriving: DataFrame,
+    output: str,
     checkpoint: str,
     lateness: str = DEFAULT_LATENESS,
-    event_column: str = "occurred_at",
     available_now: bool = True,
-    partitions: int | None = SUMMARY_STATE_PARTITIONS,
+    partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
-    """Start keeping per-month counts of a report stream, dropping reports later than ``lateness``.
+    """Start adding up ``n`` per ``month_start`` of a stream, dropping rows later than ``lateness``.
 
-    Update mode emits only months whose count changed in a micro-batch; each
-    batch merges them into the previous snapshot of the result table.
+    Each micro-batch appends the new counts of the months it changed to the table at ``output``. Counts
+    only grow, so the largest one of a month is its current one, also when a batch is written twice
+    after a failure; :func:`read_monthly_counts` reads them so.
     """
-    counts = (
-        month_starts(reports, event_column)
-        .withWatermark("month_start", lateness)
-        .groupBy("month_start")
-        .agg(F.count(F.lit(1)).alias("reports"))
-    )
-
-    superseded = SupersededSnapshots(reports.sparkSession)
-
-    def merge(updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        try:
-            previous = read_latest_snapshot(spark, table_root)
-        except FileNotFoundError:
-            merged = updated
-        else:
-            merged = previous.join(updated.select("month_start"), "month_start", "left_anti").unionByName(updated)
-        superseded.add(write_batch_snapshot(merged, table_root, batch_id))
-
+    spark = arriving.sparkSession
+    spark.createDataFrame([], COUNTS).write.mode("append").parquet(output)
+    counts = arriving.withWatermark("month_start", lateness).groupBy("month_start").agg(F.sum("n").alias("reports"))
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        .foreachBatch(lambda changed, _: changed.coalesce(1).write.mode("append").parquet(output))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    with state_partitions(reports.sparkSession, partitions):
+    with state_partitions(spark, partitions):
         return writer.start()
 
 
-def monthly_counts_late_cutoff(
-    spark: SparkSession,
-    reports: DataFrame,
-    lateness: str = DEFAULT_LATENESS,
-    output: str | None = None,
-    checkpoint: str | None = None,
-) -> DataFrame:
-    """Run a report stream to the end and return (year, month, reports) of the accepted reports."""
-    output = output or fresh_output_path(spark, "monthly_late_cutoff")
-    checkpoint = checkpoint or fresh_output_path(spark, "monthly_late_cutoff_checkpoint")
-    start_monthly_counts_with_cutoff(reports, output, checkpoint, lateness).awaitTermination()
-    try:
-        result = read_latest_snapshot(spark, output)
-    except FileNotFoundError:
-        return spark.createDataFrame([], "year int, month int, reports bigint")
-    return result.select(
-        F.year("month_start").cast("int").alias("year"),
-        F.month("month_start").cast("int").alias("month"),
-        "reports",
+def read_monthly_counts(spark: SparkSession, output: str) -> DataFrame:
+    """(year, month, reports) from a table kept by :func:`start_monthly_counts_with_cutoff`."""
+    current = spark.read.schema(COUNTS).parquet(output).groupBy("month_start").agg(F.max("reports").alias("reports"))
+    return current.select(
+        F.year("month_start").cast("int").alias("year"), F.month("month_start").cast("int").alias("month"), "reports"
     )
 
 
+def replay_arrivals(spark: SparkSession, data: DataLocation) -> str:
+    """Let the stored ``report_arrivals`` arrive again: a new folder with one file for each report file, in their order.
+
+    Each file holds the months of its reports and their numbers of reports, so it stays small whatever
+    the size of the original.
+    """
+    shared_work_dir(spark)
+    landing = fresh_output_path(spark, "report_arrivals")
+    month = F.date_trunc("month", parse_report_calendar(F.col("occurred_at")))
+    months = read_table(spark, data, "report_arrivals").groupBy("file_no", month.alias("month_start")).agg(F.count(F.lit(1)).alias("n")).dropna().checkpoint()
+    spark.createDataFrame([], ARRIVING).write.parquet(landing)
+    for row in months.select("file_no").distinct().orderBy("file_no").collect():
+        months.where(F.col("file_no") == row["file_no"]).select("month_start", "n").coalesce(1).write.mode("append").parquet(landing)
+    return landing
+
+
 def stream_monthly_counts_late_cutoff(
     spark: SparkSession,
-    arrivals: str,
+    data: DataLocation,
     lateness: str = DEFAULT_LATENESS,
-    max_files_per_trigger: int | None = 1,
     output: str | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:
-    """Occurrence-month report counts of the report files arriving at ``arrivals``, late reports dropped.
+    """(year, month, reports): reports per month of occurrence as known when the month was closed.
 
-    ``arrivals`` is one folder or glob for the files of both report tables: as one
-    stream they are taken in order of arrival, ``max_files_per_trigger`` per
-    micro-batch (None: all that have arrived). With an ``output`` and ``checkpoint``
-    of an earlier call, the files that arrived since then are added.
+    Streams the report files of ``report_arrivals`` in order of arrival, one per micro-batch. Reports
+    for a month more than ``lateness`` behind the newest month seen came too late to be counted. For
+    files that are still arriving, start :func:`start_monthly_counts_with_cutoff` on a stream of them.
     """
-    reader = spark.readStream.schema("occurred_at string")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    reports = reader.parquet(stream_path(spark, arrivals))
-    return monthly_counts_late_cutoff(spark, reports, lateness, output, checkpoint)
+    output = output or fresh_output_path(spark, "monthly_late_cutoff")
+    checkpoint = checkpoint or fresh_output_path(spark, "monthly_late_cutoff_checkpoint")
+    arriving = spark.readStream.schema(ARRIVING).option("maxFilesPerTrigger", 1).parquet(replay_arrivals(spark, data))
+    start_monthly_counts_with_cutoff(arriving, output, checkpoint, lateness).awaitTermination()
+    return read_monthly_counts(spark, output)

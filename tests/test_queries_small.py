@@ -196,7 +196,10 @@ def test_upsert_prefers_newer_file_and_is_repeatable(spark, make_tables, scratch
     assert first == {1: (1200, "IC"), 2: (930, "AA"), 3: (5, "IC")}
     again = {r["incident_id"]: (r["time_occ"], r["status"]) for r in reports.upsert_current_reports(spark, data, target).collect()}
     assert again == first
-    assert len([p for p in os.listdir(target) if p.startswith("snapshot=")]) == 2
+    versions = [p for p in os.listdir(os.path.join(target, "_versions")) if p.startswith("snapshot=")]
+    assert len(versions) == 2
+    merged = [r["incident_id"] for r in reports.read_merged_reports(spark, target).collect()]
+    assert sorted(merged) == [1, 2, 3]
 
 
 def test_zip_income_ranks_mirror_each_other(spark, make_tables):

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from blotter.plans import day_part, distance, months
 from blotter.sources.tables import read_table
 from blotter.streaming import ingest, summaries
-from blotter.streaming.csv_exports import RECORD_SCHEMA, csv_export_records, start_csv_exports
-from blotter.streaming.late_data import stream_monthly_counts_late_cutoff
-from blotter.sources.writers import read_batches
+from blotter.streaming import late_data
+from blotter.streaming.csv_exports import csv_export_records, start_csv_exports
 
 
 def _land(df, folder, name):
@@ -102,12 +101,14 @@ def test_csv_export_stream_quarantines_and_resumes(spark, scratch):
     header = ",".join(EXPORT_HEADER).replace("AREA,", "AREA ,")
     _write_csv_file(landing, "a.csv", [header, record(1), "", record(2, desc='"A, ""B"""'), record(3) + ",extra"])
     out, bad, ck = (os.path.join(root, x) for x in ("out", "bad", "ck"))
-    start_csv_exports(spark, landing, out, bad, ck, max_files_per_trigger=1).awaitTermination()
-    _write_csv_file(landing, "b.csv", [header, record(4, time_occ="2400", lat="abc"), "1,2,3"])
-    start_csv_exports(spark, landing, out, bad, ck, max_files_per_trigger=1).awaitTermination()
-    got = sorted(tuple(r) for r in read_batches(spark, out, RECORD_SCHEMA).select("incident_id", "time_occ", "lat", "lon").collect())
-    assert got == [(1, 5, 34.05, -118.25), (2, 5, 34.05, -118.25), (4, 2400, None, -118.25)]
-    bad_rows = sorted(r["status"] for r in spark.read.parquet(bad + "/*").collect())
+    for query in start_csv_exports(spark, landing, out, bad, ck, max_files_per_trigger=1):
+        query.awaitTermination()
+    _write_csv_file(landing, "b.csv", [header, record(4, time_occ="2400", lat="abc"), record(5, lat="NaN"), record(6, lat="34.05d"), "1,2,3"])
+    for query in start_csv_exports(spark, landing, out, bad, ck, max_files_per_trigger=1):
+        query.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("incident_id", "time_occ", "lat", "lon").collect())
+    assert got == [(1, 5, 34.05, -118.25), (2, 5, 34.05, -118.25), (4, 2400, None, -118.25), (5, 5, None, -118.25), (6, 5, None, -118.25)]
+    bad_rows = sorted(r["status"] for r in spark.read.parquet(bad).collect())
     assert bad_rows == ["blank", "too_few_fields", "too_many_fields"]
 
 
@@ -138,27 +139,49 @@ def test_csv_export_stream_matches_python_csv(spark, test_data_root, scratch):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
 
 
-def test_late_reports_are_dropped_after_newer_months(spark, make_tables, scratch):
-    def rep(i, occurred):
-        return {"incident_id": i, "reported_at": occurred, "occurred_at": occurred, "time_occ": 1200}
+WAVES = [["01/10/2015", "01/20/2015"], ["06/10/2015"], ["07/02/2015"], ["01/25/2015", "05/01/2015", None]]
+# June moved the watermark to early April; from the batch after next, January reports are dropped.
+ON_TIME = {(2015, 1): 2, (2015, 6): 1, (2015, 7): 1, (2015, 5): 1}
 
+
+def test_late_reports_are_dropped_after_newer_months(spark, make_tables):
+    rows = [{"incident_id": i, "occurred_at": day and f"{day} 12:00:00 AM", "file_no": k} for k, wave in enumerate(WAVES) for i, day in enumerate(wave)]
+    got = late_data.stream_monthly_counts_late_cutoff(spark, make_tables(report_arrivals=rows[::-1]), "60 days")
+    assert {(r["year"], r["month"]): r["reports"] for r in got.collect()} == ON_TIME
+
+
+def test_late_cutoff_of_no_arrivals_is_empty(spark, make_tables):
+    assert late_data.stream_monthly_counts_late_cutoff(spark, make_tables()).collect() == []
+
+
+def test_late_cutoff_goes_on_after_a_stop(spark, scratch):
     root = os.path.join(scratch, uuid.uuid4().hex)
-    arrivals = os.path.join(root, "arrivals")
-    schema_source = make_tables()
-    waves = [
-        [rep(1, "01/10/2015 12:00:00 AM"), rep(2, "01/20/2015 12:00:00 AM")],
-        [rep(3, "06/10/2015 12:00:00 AM")],
-        [rep(6, "07/02/2015 12:00:00 AM")],
-        [rep(4, "01/25/2015 12:00:00 AM"), rep(5, "05/01/2015 12:00:00 AM")],
-    ]
-    for k, wave in enumerate(waves):
-        # The newer table's files, with times as text, arrive after the older one's.
-        schema = read_table(spark, schema_source, "reports_hist" if k < 2 else "reports_current").schema
-        rows = [tuple(str(r[f.name]) if f.name == "time_occ" and k >= 2 else r.get(f.name) for f in schema.fields) for r in wave]
-        _land(spark.createDataFrame(rows, schema), arrivals, f"w{k}")
-    got = {(r["year"], r["month"]): r["reports"] for r in stream_monthly_counts_late_cutoff(spark, arrivals, "60 days").collect()}
-    # June moved the watermark to early April; from the batch after next, January reports are dropped.
-    assert got == {(2015, 1): 2, (2015, 6): 1, (2015, 7): 1, (2015, 5): 1}
+    landing, out, ck = (os.path.join(root, name) for name in ("landing", "out", "ck"))
+    for k, wave in enumerate(WAVES):
+        _land(spark.createDataFrame([(day and f"{day} 12:00:00 AM",) for day in wave], "occurred_at string"), landing, f"w{k}")
+        arriving = late_data.month_starts(spark.readStream.schema("occurred_at string").parquet(landing))
+        late_data.start_monthly_counts_with_cutoff(arriving, out, ck, "60 days").awaitTermination()
+    got = {(r["year"], r["month"]): r["reports"] for r in late_data.read_monthly_counts(spark, out).collect()}
+    # Each run closes the months it can before it ends, so that May is over when its report arrives.
+    assert got == {month: n for month, n in ON_TIME.items() if month != (2015, 5)}
+
+
+def test_late_cutoff_counts_every_report_that_arrives_on_time(spark, sf001):
+    import datetime as dt
+    from collections import Counter
+
+    month = F.date_trunc("month", F.try_to_timestamp("occurred_at", F.lit("MM/dd/yyyy hh:mm:ss a")))
+    files = {}
+    for r in read_table(spark, sf001, "report_arrivals").select("file_no", month.alias("m")).where("m IS NOT NULL").collect():
+        files.setdefault(r["file_no"], []).append(r["m"])
+    expected, closed, newest = Counter(), dt.datetime.min, dt.datetime.min
+    for _, arrived in sorted(files.items()):
+        expected.update((m.year, m.month) for m in arrived if m > closed)
+        newest = max([newest, *arrived])
+        closed = newest - dt.timedelta(days=93)
+    got = late_data.stream_monthly_counts_late_cutoff(spark, sf001).collect()
+    assert {(r["year"], r["month"]): r["reports"] for r in got} == expected
+    assert 0 < sum(expected.values()) < sum(map(len, files.values()))
 
 
 def test_continuous_trigger_ingests_then_stops(spark, sf001, scratch):

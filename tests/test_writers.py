@@ -13,7 +13,6 @@ from pyspark.errors import AnalysisException
 from blotter.sources.writers import (
     latest_snapshot_path,
     publish_snapshot,
-    read_batches,
     read_latest_snapshot,
     write_batch_snapshot,
     write_parquet_new,
@@ -22,11 +21,10 @@ from blotter.sources.writers import (
 
 def test_replayed_batch_is_written_once(spark, scratch):
     root = os.path.join(scratch, uuid.uuid4().hex)
-    df = spark.range(5)
-    write_batch_snapshot(df, root, 7)
+    write_batch_snapshot(spark.range(5), root, 7)
     write_batch_snapshot(spark.range(100), root, 7)
     assert len(os.listdir(root)) == 1
-    assert read_batches(spark, root, df.schema).count() == 5
+    assert read_latest_snapshot(spark, root).count() == 5
 
 
 def test_uncommitted_snapshot_is_ignored(spark, scratch):
