@@ -30,3 +30,8 @@ def packed(df: DataFrame) -> Column:
 def text_or_empty(column: str = "text") -> Column:
     """The text, with NULL read as an empty text."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def seeded_id(seed: int) -> Column:
+    """``seed:doc_id`` as text, to draw random numbers from; a NULL doc_id counts as empty."""
+    return F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
