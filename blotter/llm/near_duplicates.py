@@ -8,9 +8,12 @@ sets agree in a register with about the probability of their Jaccard similarity.
 1. Documents with equal sets form a class; only one per class goes on.
 2. Bands of registers deal the classes into buckets. Every class is compared with
    the first of its bucket, which is linear in the size of a bucket.
-3. Where a bucket still holds classes that are not connected, the pairs across
-   them are estimated from their registers by maximum likelihood, block against
-   block, and only likely ones go on.
+3. Classes outside the largest component of their bucket ask the others in it: the
+   similarity is estimated from the registers by maximum likelihood, and each sends
+   on its most similar likely partner in another component. Components that links
+   connect merge before the next round, in which each class may send more partners,
+   until none is left out. So the pairs grow with the classes, not with the squares
+   of their groups.
 4. Every link is confirmed on the full shingle sets.
 """
 
@@ -22,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
@@ -37,8 +40,12 @@ BANDS, ROWS = 48, 5
 BASE, RATE = 1.001, 20.0
 #: Pairs estimated below this similarity are not confirmed: over five standard errors below the threshold.
 LIKELY = 0.58
-#: Classes compared with each other in one task.
+#: Classes of one bucket compared with each other at a time.
 BLOCK = 1024
+#: Partners that a class may send in the first round, and how many times more in each round after it.
+FIRST_PARTNERS, MORE = 4, 16
+#: Parts that the pairs of one class are split into when its text is moved to them.
+PARTS = 64
 CACHED_WORDS = 500_000
 
 _seeds = np.random.default_rng(7).integers(1, 2**63, size=(2, BANDS * ROWS), dtype=np.uint64)
@@ -138,46 +145,64 @@ def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> Dat
                 keep.append(100 * common >= PERCENT * (len(first) + len(second) - common))
             yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
 
-    pairs = settle(pairs)
+    # The first class of a large bucket has very many partners, so they meet its text in parts.
+    pairs = settle(pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(PARTS)).alias("part")))
     paired = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
     wanted = classes.select("id", "doc_id", "text_key").join(paired, "id")
     rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     texts = rows.join(wanted, ["doc_id", "text_key"]).groupBy("id").agg(F.min("text").alias("text"))
-    with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
+    with_b = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    in_parts = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(pairs.select("a", "part").distinct(), "a")
+    return with_b.join(in_parts, ["a", "part"]).select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
 
 
-def pairs_across(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Likely pairs (a, b) of one bucket but different components.
+def best_partners(members: DataFrame, classes: DataFrame, most: int) -> DataFrame:
+    """(a, b, left_out, rank): for each class its ``most`` likeliest partners, and one more, in other components of its buckets.
 
-    ``members`` is (bucket, id, component). Buckets are cut into blocks of about
-    ``BLOCK`` classes, and each pair of blocks is a group of its own.
+    ``members`` is (bucket, id, component). The largest component of a bucket only answers, so a bucket
+    that is all but connected costs no more than its size. ``left_out`` tells whether the class has more
+    partners than it could send.
     """
-    mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = (
-        members.join(mixed.filter("x < y").select("bucket", blocks.alias("blocks")), "bucket")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("bucket", "id", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .join(classes.select("id", "n_shingles", "sketch"), "id")
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    mixed = (
+        parts.groupBy("bucket")
+        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
+        .filter("n > main.n")
+        .select("bucket", F.col("main.component").alias("main"), blocks(F.col("n")).alias("blocks"), blocks(F.col("n") - F.col("main.n")).alias("askers"))
     )
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    placed = members.join(mixed, "bucket")
+    among = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    asking = placed.filter("component <> main").select("bucket", "id", "component", F.lit(True).alias("asks"), among("askers").alias("i"), each("blocks").alias("j"))
+    answering = placed.select("bucket", "id", "component", F.lit(False).alias("asks"), each("askers").alias("i"), among("blocks").alias("j"))
+    dealt = asking.unionByName(answering).join(classes.select("id", "n_shingles", "sketch"), "id")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        left = group[group["block"] == group["i"]]
-        right = group[group["block"] == group["j"]]
-        sketches = np.frombuffer(b"".join(right["sketch"]), dtype=np.uint16).reshape(len(right), -1)
-        sizes, found = right["n_shingles"].to_numpy(dtype=np.float64), []
-        for row in left.itertuples():
-            new = (right["component"].to_numpy() != row.component) & ((right["id"].to_numpy() > row.id) | (row.i != row.j))
-            if new.any():
-                mine = np.frombuffer(row.sketch, dtype=np.uint16)[None, :]
-                near = likely_pairs(mine, sketches[new], np.full(new.sum(), float(row.n_shingles)), sizes[new])
-                found += [(min(row.id, b), max(row.id, b)) for b in right["id"].to_numpy()[new][near].tolist()]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return dealt.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+        group = group.sort_values("n_shingles")
+        others = group[~group["asks"]]
+        ids, components, sizes = others["id"].to_numpy(), others["component"].to_numpy(), others["n_shingles"].to_numpy(dtype=np.float64)
+        sketches = np.frombuffer(b"".join(others["sketch"]), dtype=np.uint16).reshape(len(others), -1)
+        found = []
+        for row in group[group["asks"]].itertuples():
+            # No set is similar enough to one of a very different size.
+            low, high = np.searchsorted(sizes, [row.n_shingles * PERCENT / 100 - 1, row.n_shingles * 100 / PERCENT + 1])
+            mine = np.frombuffer(row.sketch, dtype=np.uint16)
+            same = np.count_nonzero(sketches[low:high] == mine, axis=1)
+            near = np.flatnonzero((same >= LIKELY * len(mine)) & (components[low:high] != row.component))
+            near = near[likely_pairs(mine[None, :], sketches[low + near], np.full(len(near), float(row.n_shingles)), sizes[low + near])]
+            best = near[np.argsort(-same[near], kind="stable")[:most]]
+            found += [(row.id, ids[low + i], same[i], len(near) > most) for i in best]
+        return pd.DataFrame(found, columns=["id", "partner", "same", "left_out"])
+
+    sent = dealt.groupBy("bucket", "i", "j").applyInPandas(compare, "id long, partner long, same long, left_out boolean")
+    partners = sent.groupBy("id", "partner").agg(F.max("same").alias("same"), F.max("left_out").alias("left_out"))
+    best_first = Window.partitionBy("id").orderBy(F.desc("same"), "partner")
+    ranked = partners.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= most + 1)
+    # One more than a class may send shows that it has more.
+    return ranked.select(
+        F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"), (F.col("left_out") | (F.col("rank") > most)).alias("left_out"), "rank"
+    )
 
 
 #: Columns that tell shingle sets apart.
@@ -199,11 +224,18 @@ def linked_classes(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     banded = classes.select("id", F.explode(band).alias("bucket"))
     firsts = banded.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n")).filter("n > 1")
     members = settle(banded.join(firsts, "bucket").select("bucket", "id", "a"))
-    links = settle(confirmed(members.filter("a < id").select("a", F.col("id").alias("b")).distinct(), classes, documents))
-    found = connected_components(links)
-    labelled = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    more = settle(confirmed(pairs_across(settle(labelled), classes), classes, documents))
-    return table, classes, links.unionByName(more)
+    pairs = settle(members.filter("a < id").select("a", F.col("id").alias("b")).distinct())
+    links = settle(confirmed(pairs, classes, documents))
+    most, left_out = FIRST_PARTNERS, True
+    while left_out:
+        found = connected_components(links)
+        labelled = settle(members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")))
+        partners = settle(best_partners(labelled, classes, most))
+        left_out = partners.agg(F.max("left_out")).first()[0]
+        fresh = settle(partners.filter(F.col("rank") <= most).select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
+        links = links.unionByName(settle(confirmed(fresh, classes, documents)))
+        pairs, most = pairs.unionByName(fresh), most * MORE
+    return table, classes, links
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:

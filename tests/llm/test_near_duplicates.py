@@ -47,3 +47,15 @@ def test_rows_that_share_a_doc_id_go_by_their_own_texts(spark, documents):
     rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "g h i j k l"), (3, "m n o p q r"), (3, "s t u v w x"), (2, ""), (2, None)]
     kept = keep_first_of_groups(documents(rows)).collect()
     assert sorted((r.doc_id, str(r.text)) for r in kept) == sorted((i, str(t)) for i, t in rows if (i, t) != rows[1])
+
+
+def test_large_group_of_near_copies_equals_all_pairs(spark, stored):
+    """Copies with changes of their own are mostly too different from each other, but not from the original."""
+    pick = random.Random(8)
+    original = [f"w{i}" for i in range(200)]
+    texts = [" ".join(f"x{pick.random()}" if i in changed else w for i, w in enumerate(original)) for changed in (pick.sample(range(200), pick.randint(1, 9)) for _ in range(700))]
+    texts += [" ".join(original), *(" ".join(f"y{i}-{j}" for j in range(60)) for i in range(50))]
+    sets, group = plain_groups(texts)
+    out = {r.doc_id: r for r in grouped_documents(spark, stored(texts)).collect()}
+    assert [(out[i].n_shingles, out[i].component_id) for i in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group)]
+    assert 700 > group.count(0) > 400
