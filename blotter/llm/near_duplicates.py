@@ -10,9 +10,9 @@ sets agree in a register with about the probability of their Jaccard similarity.
    the first of its bucket, which is linear in the size of a bucket.
 3. Classes outside the largest component of their bucket ask the others in it: the
    similarity is estimated from the registers by maximum likelihood, and each sends
-   on its most similar likely partner in another component. Components that links
-   connect merge before the next round, in which each class may send more partners,
-   until none is left out. So the pairs grow with the classes, not with the squares
+   on its most similar likely partner in another component, at first from its largest
+   bucket only. Components that links connect merge before the next round, in which
+   each class may send more partners, until none is left out. So the pairs grow with the classes, not with the squares
    of their groups.
 4. Every link is confirmed on the full shingle sets.
 """
@@ -42,8 +42,8 @@ BASE, RATE = 1.001, 20.0
 LIKELY = 0.58
 #: Classes of one bucket compared with each other at a time.
 BLOCK = 1024
-#: Partners that a class may send in the first round, and how many times more in each round after it.
-FIRST_PARTNERS, MORE = 4, 16
+#: How many times more partners a class may send in each round than in the one before.
+MORE = 32
 #: Parts that the pairs of one class are split into when its text is moved to them.
 PARTS = 64
 CACHED_WORDS = 500_000
@@ -156,46 +156,59 @@ def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> Dat
     return with_b.join(in_parts, ["a", "part"]).select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
 
 
-def best_partners(members: DataFrame, classes: DataFrame, most: int) -> DataFrame:
+def best_partners(members: DataFrame, classes: DataFrame, most: int, everywhere: bool = True) -> DataFrame:
     """(a, b, left_out, rank): for each class its ``most`` likeliest partners, and one more, in other components of its buckets.
 
     ``members`` is (bucket, id, component). The largest component of a bucket only answers, so a bucket
-    that is all but connected costs no more than its size. ``left_out`` tells whether the class has more
-    partners than it could send.
+    that is all but connected costs no more than its size. Unless ``everywhere``, a class asks in the
+    largest of its buckets alone. ``left_out`` tells whether the class has more partners than it could send.
     """
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    mixed = (
-        parts.groupBy("bucket")
-        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
-        .filter("n > main.n")
-        .select("bucket", F.col("main.component").alias("main"), blocks(F.col("n")).alias("blocks"), blocks(F.col("n") - F.col("main.n")).alias("askers"))
-    )
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    placed = members.join(mixed, "bucket")
-    among = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    asking = placed.filter("component <> main").select("bucket", "id", "component", F.lit(True).alias("asks"), among("askers").alias("i"), each("blocks").alias("j"))
-    answering = placed.select("bucket", "id", "component", F.lit(False).alias("asks"), each("askers").alias("i"), among("blocks").alias("j"))
-    dealt = asking.unionByName(answering).join(classes.select("id", "n_shingles", "sketch"), "id")
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("n_shingles")
-        others = group[~group["asks"]]
-        ids, components, sizes = others["id"].to_numpy(), others["component"].to_numpy(), others["n_shingles"].to_numpy(dtype=np.float64)
-        sketches = np.frombuffer(b"".join(others["sketch"]), dtype=np.uint16).reshape(len(others), -1)
+    mixed = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")).filter("n > main.n")
+    placed = members.join(mixed.select("bucket", "n", F.col("main.component").alias("main")), "bucket")
+    outside = placed.filter("component <> main")
+    if not everywhere:
+        largest = outside.groupBy("id").agg(F.max(F.struct("n", "bucket")).alias("largest")).select("id", "largest.bucket")
+        outside = outside.join(largest, ["id", "bucket"])
+    asking_here = settle(outside.groupBy("bucket").agg(F.count("*").alias("n_asking"), F.max("n").alias("size")))
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    among = lambda n: F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
+    columns = ["bucket", "id", "component", (F.col("component") == F.col("main")).alias("main")]
+    asking = outside.join(asking_here, "bucket").select(*columns, F.lit(True).alias("asks"), among("n_asking").alias("i"), each("size").alias("j"))
+    answering = placed.join(asking_here, "bucket").select(*columns, F.lit(False).alias("asks"), each("n_asking").alias("i"), among("size").alias("j"))
+    # Small buckets share groups, each about as large as a block of a large one.
+    shared = max(1, (asking_here.agg(F.sum("size")).first()[0] or 0) // BLOCK)
+    group = F.when(F.col("size") > BLOCK, F.xxhash64("bucket", "i", "j")).otherwise(F.pmod("bucket", F.lit(shared)))
+    dealt = asking.unionByName(answering).join(asking_here.select("bucket", "size"), "bucket").withColumn("group", group)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["bucket", "i", "j", "n_shingles"])
+        block = rows[["bucket", "i", "j"]].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]).any(axis=1)])
+        ids, components, main, asks = (rows[c].to_numpy() for c in ("id", "component", "main", "asks"))
+        sizes = rows["n_shingles"].to_numpy(dtype=np.float64)
+        sketches = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint16).reshape(len(rows), -1)
         found = []
-        for row in group[group["asks"]].itertuples():
-            # No set is similar enough to one of a very different size.
-            low, high = np.searchsorted(sizes, [row.n_shingles * PERCENT / 100 - 1, row.n_shingles * 100 / PERCENT + 1])
-            mine = np.frombuffer(row.sketch, dtype=np.uint16)
-            same = np.count_nonzero(sketches[low:high] == mine, axis=1)
-            near = np.flatnonzero((same >= LIKELY * len(mine)) & (components[low:high] != row.component))
-            near = near[likely_pairs(mine[None, :], sketches[low + near], np.full(len(near), float(row.n_shingles)), sizes[low + near])]
-            best = near[np.argsort(-same[near], kind="stable")[:most]]
-            found += [(row.id, ids[low + i], same[i], len(near) > most) for i in best]
+        for start, end in zip(starts, np.r_[starts[1:], len(rows)]):
+            others = start + np.flatnonzero(~asks[start:end])
+            theirs = sketches[others]
+            for row in start + np.flatnonzero(asks[start:end]):
+                # No set is similar enough to one of a very different size.
+                low, high = np.searchsorted(sizes[others], [sizes[row] * PERCENT / 100 - 1, sizes[row] * 100 / PERCENT + 1])
+                near, same = others[low:high], np.count_nonzero(theirs[low:high] == sketches[row], axis=1)
+                # Of two classes that both ask, the one with the greater id compares them.
+                new = (same >= LIKELY * sketches.shape[1]) & (components[near] != components[row])
+                new &= main[near] | (ids[near] < ids[row]) | (not everywhere)
+                near, same = near[new], same[new]
+                if len(near):
+                    likely = likely_pairs(sketches[row][None, :], sketches[near], np.full(len(near), sizes[row]), sizes[near])
+                    near, same = near[likely], same[likely]
+                    best = np.argsort(-same, kind="stable")[:most]
+                    found += [(ids[row], ids[near[i]], same[i], len(near) > most) for i in best]
         return pd.DataFrame(found, columns=["id", "partner", "same", "left_out"])
 
-    sent = dealt.groupBy("bucket", "i", "j").applyInPandas(compare, "id long, partner long, same long, left_out boolean")
+    sent = dealt.join(classes.select("id", "n_shingles", "sketch"), "id").groupBy("group").applyInPandas(compare, "id long, partner long, same long, left_out boolean")
     partners = sent.groupBy("id", "partner").agg(F.max("same").alias("same"), F.max("left_out").alias("left_out"))
     best_first = Window.partitionBy("id").orderBy(F.desc("same"), "partner")
     ranked = partners.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= most + 1)
@@ -226,15 +239,15 @@ def linked_classes(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     members = settle(banded.join(firsts, "bucket").select("bucket", "id", "a"))
     pairs = settle(members.filter("a < id").select("a", F.col("id").alias("b")).distinct())
     links = settle(confirmed(pairs, classes, documents))
-    most, left_out = FIRST_PARTNERS, True
+    most, everywhere, left_out = 1, False, True
     while left_out:
         found = connected_components(links)
         labelled = settle(members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")))
-        partners = settle(best_partners(labelled, classes, most))
-        left_out = partners.agg(F.max("left_out")).first()[0]
+        partners = settle(best_partners(labelled, classes, most, everywhere))
+        left_out = not everywhere or partners.agg(F.max("left_out")).first()[0]
         fresh = settle(partners.filter(F.col("rank") <= most).select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
         links = links.unionByName(settle(confirmed(fresh, classes, documents)))
-        pairs, most = pairs.unionByName(fresh), most * MORE
+        pairs, most, everywhere = pairs.unionByName(fresh), most * MORE, True
     return table, classes, links
 
 
