@@ -12,7 +12,9 @@ sets agree in a register with about the probability of their Jaccard similarity.
    similarity is estimated from the registers by maximum likelihood, and each sends
    on its most similar likely partner in another component, at first from its largest
    bucket only. Components that links connect merge before the next round, in which
-   each class may send more partners, until none is left out. So the pairs grow with the classes, not with the squares
+   each class may send more partners, until none is left out. In these rounds a
+   sample of the smallest shingle hashes, which holds all of a usual text, turns
+   away the many pairs that only seem likely, as texts around a common passage do. So the pairs grow with the classes, not with the squares
    of their groups.
 4. Every link is confirmed on the full shingle sets.
 """
@@ -42,6 +44,8 @@ BASE, RATE = 1.001, 20.0
 LIKELY = 0.58
 #: Classes of one bucket compared with each other at a time.
 BLOCK = 1024
+#: Smallest shingle hashes kept to look at likely pairs more closely.
+SMALLEST = 512
 #: How many times more partners a class may send in each round than in the one before.
 MORE = 32
 #: Parts that the pairs of one class are split into when its text is moved to them.
@@ -130,6 +134,41 @@ def sketched(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, set_1 long, set_2 long, sketch binary")
 
 
+def texts_of(ids: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """(id, text) of the classes in ``ids``; other texts are not moved."""
+    wanted = classes.select("id", "doc_id", "text_key").join(ids, "id")
+    rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    return rows.join(wanted, ["doc_id", "text_key"]).groupBy("id").agg(F.min("text").alias("text"))
+
+
+def smallest_hashes(texts: DataFrame) -> DataFrame:
+    """(id, smallest): the ``SMALLEST`` smallest distinct shingle hashes of each text, in order, by their upper 32 bits."""
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = [np.unique((shingles(text) >> np.uint64(32)).astype(np.uint32))[:SMALLEST].tobytes() for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(least, pa.binary())], names=["id", "smallest"])
+
+    return texts.mapInArrow(take, "id long, smallest binary")
+
+
+def still_likely(mine: np.ndarray, theirs: list[np.ndarray]) -> np.ndarray:
+    """Which of ``theirs`` can be similar enough to ``mine``, all of them smallest hashes.
+
+    Below the greatest hash of a full sample nothing is missing, so there the shares of common hashes are
+    those of the sets, up to a sampling error of which five times are allowed.
+    """
+    reach = lambda sample: sample[-1] if len(sample) == SMALLEST else np.uint32(0xFFFFFFFF)
+    starts = np.cumsum([0, *map(len, theirs[:-1])])
+    hashes = np.concatenate(theirs)
+    found = mine[np.minimum(np.searchsorted(mine, hashes), len(mine) - 1)] == hashes
+    common = np.add.reduceat(found, starts, dtype=np.int64)
+    either = np.searchsorted(mine, np.array([reach(t) for t in theirs]), "right") + np.add.reduceat(hashes <= reach(mine), starts, dtype=np.int64) - common
+    sampled = np.array([len(t) == SMALLEST for t in theirs]) | (len(mine) == SMALLEST)
+    similarity = PERCENT / 100
+    return common + 1 >= either * (similarity - sampled * 5 * np.sqrt(similarity * (1 - similarity) / np.maximum(either, 1)))
+
+
 def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
     """The (a, b) of ``pairs`` whose full shingle sets are similar enough; only texts of paired classes are moved."""
 
@@ -148,20 +187,18 @@ def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> Dat
     # The first class of a large bucket has very many partners, so they meet its text in parts.
     pairs = settle(pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(PARTS)).alias("part")))
     paired = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    wanted = classes.select("id", "doc_id", "text_key").join(paired, "id")
-    rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    texts = rows.join(wanted, ["doc_id", "text_key"]).groupBy("id").agg(F.min("text").alias("text"))
+    texts = texts_of(paired, classes, documents)
     with_b = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     in_parts = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(pairs.select("a", "part").distinct(), "a")
     return with_b.join(in_parts, ["a", "part"]).select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
 
 
-def best_partners(members: DataFrame, classes: DataFrame, most: int, everywhere: bool = True) -> DataFrame:
+def best_partners(members: DataFrame, classes: DataFrame, documents: DataFrame, most: int, everywhere: bool = True) -> DataFrame:
     """(a, b, left_out, rank): for each class its ``most`` likeliest partners, and one more, in other components of its buckets.
 
     ``members`` is (bucket, id, component). The largest component of a bucket only answers, so a bucket
     that is all but connected costs no more than its size. Unless ``everywhere``, a class asks in the
-    largest of its buckets alone. ``left_out`` tells whether the class has more partners than it could send.
+    largest of its buckets alone, by the registers alone. ``left_out`` tells whether the class has more partners than it could send.
     """
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")).filter("n > main.n")
@@ -189,6 +226,7 @@ def best_partners(members: DataFrame, classes: DataFrame, most: int, everywhere:
         ids, components, main, asks = (rows[c].to_numpy() for c in ("id", "component", "main", "asks"))
         sizes = rows["n_shingles"].to_numpy(dtype=np.float64)
         sketches = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint16).reshape(len(rows), -1)
+        smallest = [np.frombuffer(s, dtype=np.uint32) for s in rows["smallest"]] if everywhere else []
         found = []
         for start, end in zip(starts, np.r_[starts[1:], len(rows)]):
             others = start + np.flatnonzero(~asks[start:end])
@@ -204,11 +242,18 @@ def best_partners(members: DataFrame, classes: DataFrame, most: int, everywhere:
                 if len(near):
                     likely = likely_pairs(sketches[row][None, :], sketches[near], np.full(len(near), sizes[row]), sizes[near])
                     near, same = near[likely], same[likely]
+                if everywhere and len(near):
+                    likely = still_likely(smallest[row], [smallest[i] for i in near])
+                    near, same = near[likely], same[likely]
+                if len(near):
                     best = np.argsort(-same, kind="stable")[:most]
                     found += [(ids[row], ids[near[i]], same[i], len(near) > most) for i in best]
         return pd.DataFrame(found, columns=["id", "partner", "same", "left_out"])
 
-    sent = dealt.join(classes.select("id", "n_shingles", "sketch"), "id").groupBy("group").applyInPandas(compare, "id long, partner long, same long, left_out boolean")
+    looks = classes.select("id", "n_shingles", "sketch")
+    if everywhere:
+        looks = looks.join(settle(smallest_hashes(texts_of(dealt.select("id").distinct(), classes, documents))), "id")
+    sent = dealt.join(looks, "id").groupBy("group").applyInPandas(compare, "id long, partner long, same long, left_out boolean")
     partners = sent.groupBy("id", "partner").agg(F.max("same").alias("same"), F.max("left_out").alias("left_out"))
     best_first = Window.partitionBy("id").orderBy(F.desc("same"), "partner")
     ranked = partners.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= most + 1)
@@ -243,7 +288,7 @@ def linked_classes(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     while left_out:
         found = connected_components(links)
         labelled = settle(members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")))
-        partners = settle(best_partners(labelled, classes, most, everywhere))
+        partners = settle(best_partners(labelled, classes, documents, most, everywhere))
         left_out = not everywhere or partners.agg(F.max("left_out")).first()[0]
         fresh = settle(partners.filter(F.col("rank") <= most).select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
         links = links.unionByName(settle(confirmed(fresh, classes, documents)))
