@@ -7,7 +7,8 @@ sets agree in a register with about the probability of their Jaccard similarity.
 
 1. Documents with equal sets form a class; only one per class goes on.
 2. Bands of registers deal the classes into buckets. Every class is compared with
-   the first of its bucket, which is linear in the size of a bucket.
+   the first of its bucket, which is linear in the size of a bucket: by registers,
+   and if these make it likely, by text.
 3. Classes outside the largest component of their bucket ask the others in it: the
    similarity is estimated from the registers by maximum likelihood, and each sends
    on its most similar likely partner in another component, at first from its largest
@@ -134,6 +135,20 @@ def sketched(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, set_1 long, set_2 long, sketch binary")
 
 
+def without_unlikely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The (a, b) of ``pairs`` that their registers make likely, so that the texts of the others are not moved."""
+
+    def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch[c]), dtype=np.uint16).reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
+            sizes = [batch[c].to_numpy(dtype=np.float64) for c in ("n_a", "n_b")]
+            yield batch.loc[likely_pairs(left, right, *sizes), ["a", "b"]]
+
+    for end in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}")), end)
+    return pairs.mapInPandas(estimate, "a long, b long")
+
+
 def texts_of(ids: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
     """(id, text) of the classes in ``ids``; other texts are not moved."""
     wanted = classes.select("id", "doc_id", "text_key").join(ids, "id")
@@ -283,7 +298,7 @@ def linked_classes(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     firsts = banded.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n")).filter("n > 1")
     members = settle(banded.join(firsts, "bucket").select("bucket", "id", "a"))
     pairs = settle(members.filter("a < id").select("a", F.col("id").alias("b")).distinct())
-    links = settle(confirmed(pairs, classes, documents))
+    links = settle(confirmed(without_unlikely(pairs, classes), classes, documents))
     most, everywhere, left_out = 1, False, True
     while left_out:
         found = connected_components(links)
