@@ -45,12 +45,12 @@ def firearm_distances(spark: SparkSession, data: DataLocation) -> DataFrame:
     return joined.withColumn("metres", whole_metres(F.col("distance_km")))
 
 
-def firearm_places(spark: SparkSession, data: DataLocation) -> DataFrame:
+def firearm_places(reports: DataFrame) -> DataFrame:
     """Reports per area and, for located firearm reports, place: (area, lat, lon, n_all, n_firearm, n_located)."""
     firearm = is_firearm(F.col("weapon_code"))
     located = F.coalesce(firearm & is_located(F.col("lat"), F.col("lon")), F.lit(False))
     place = [F.when(located, F.col(c)).alias(c) for c in ("lat", "lon")]
-    return read_reports(spark, data).groupBy("area", *place).agg(
+    return reports.groupBy("area", *place).agg(
         F.count(F.lit(1)).alias("n_all"), F.count_if(firearm).alias("n_firearm"), F.count_if(located).alias("n_located")
     )
 
@@ -64,11 +64,13 @@ def division_avg_distance(spark: SparkSession, data: DataLocation, report: bool
     row counts before and after each filter and the join are logged first; they
     and the result come from one read of the reports, kept as counts per place.
     """
-    places, stations = firearm_places(spark, data), read_table(spark, data, "police_stations")
+    reports, stations = read_reports(spark, data), read_table(spark, data, "police_stations")
     if report:
         shared_work_dir(spark)
-        places = places.checkpoint()
+        places = firearm_places(reports).checkpoint()
         log_counts(log, "distance job", _distance_funnel(places, stations))
+    else:
+        places = firearm_places(reports.where(is_firearm(F.col("weapon_code"))))
     joined = located_with_station(places.where("n_located > 0"), stations)
     per_division = joined.groupBy("division").agg(
         F.sum("n_located").alias("incidents_total"),
@@ -177,7 +179,7 @@ def distance_join_funnel(spark: SparkSession, data: DataLocation) -> DataFrame:
     One scan of the reports counts each filter step per area; a left join of
     those per-area counts to the stations gives the join count.
     """
-    return _distance_funnel(firearm_places(spark, data), read_table(spark, data, "police_stations"))
+    return _distance_funnel(firearm_places(read_reports(spark, data)), read_table(spark, data, "police_stations"))
 
 
 def _distance_funnel(places: DataFrame, stations: DataFrame) -> DataFrame:

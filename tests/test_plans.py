@@ -60,13 +60,20 @@ def test_street_filter_is_pushed_and_columns_pruned(spark, sf001):
 
 
 def test_distance_job_broadcasts_stations_and_prunes(spark, sf001):
-    plan = plan_text(build(spark, "division_avg_distance", sf001))
+    plan = plan_text(QUERIES["division_avg_distance"](spark, sf001, report=False))
     assert "BroadcastHashJoin" in plan
     assert "GreaterThanOrEqual(weapon_code,100)" in plan
     for schema in _read_schemas(plan):
         assert "crime_desc" not in schema and "location" not in schema
 
 
+@pytest.mark.parametrize("name", ["division_avg_distance", "descent_top_income"])
+def test_reported_row_counts_cost_no_second_read(spark, sf001, name):
+    plan = plan_text(build(spark, name, sf001))
+    assert "Scan ExistingRDD" in plan
+    assert "reports_hist" not in plan and "reports_current" not in plan
+
+
 def test_income_job_aggregates_places_before_the_join(spark, sf001):
     plan = plan_text(build(spark, "descent_bottom_income", sf001))
     join_at = plan.index("BroadcastHashJoin")
