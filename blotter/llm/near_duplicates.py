@@ -48,7 +48,7 @@ BLOCK = 1024
 #: Smallest shingle hashes kept to look at likely pairs more closely.
 SMALLEST = 512
 #: How many times more partners a class may send in each round than in the one before.
-MORE = 32
+MORE = 256
 #: Parts that the pairs of one class are split into when its text is moved to them.
 PARTS = 64
 CACHED_WORDS = 500_000
