@@ -13,7 +13,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import approx, day_part, distance, enrich, exports, geocodes, hot_spots, income, months, quality, reports, station_sites, victims
+from blotter.plans import approx, day_part, distance, enrich, exports, forecasts, geocodes, hot_spots, income, months, quality, reports, station_sites, victims, yearbook
 from blotter.streaming import ingest, late_data, summaries
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -82,6 +82,10 @@ QUERIES: dict[str, Query] = {
     "recover_coordinates": enrich.recover_coordinates,
     "enrich_reports": enrich.enrich_reports,
     "load_csv_inferred": exports.load_csv_inferred,
+    "crime_yearbook": yearbook.crime_yearbook,
+    "forecast_area_reports": forecasts.forecast_area_reports,
+    "project_late_reports": forecasts.project_late_reports,
+    "nearest_zip_per_report": geocodes.nearest_zip_per_report,
     "weapon_share_by_division": distance.weapon_share_by_division,
     "status_changes_by_area": quality.status_changes_by_area,
     "victim_age_bands": victims.victim_age_bands,

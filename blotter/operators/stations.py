@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from math import asin, sqrt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km, on_globe
-from blotter.sources.writers import shared_work_dir
-
-# How much wider the cells get for places whose nearest station is not sure yet.
-WIDEN = 4
-# Cells this wide, in Earth radii, hold all stations in the cells around any place.
-WHOLE_GLOBE = 2.0
+from blotter.functions.geo import haversine_km
+from blotter.operators.nearest import with_nearest
 
 
 def join_own_station(reports: DataFrame, stations: DataFrame) -> DataFrame:
@@ -36,48 +28,13 @@ def own_station_km(lat: str = "lat", lon: str = "lon") -> Column:
     return haversine_km(F.col(lat), F.col(lon), F.col("station_lat"), F.col("station_lon"))
 
 
-def _spacing(stations: DataFrame) -> float:
-    """A cell width near the usual distance between neighbouring stations."""
-    middle = [F.percentile_approx(v, [0.05, 0.95]) for v in on_globe("s_lat", "s_lon")]
-    row = stations.agg(F.count(F.lit(1)), *middle).first()
-    width = max(high - low for low, high in row[1:]) / sqrt(row[0]) if row[0] else 0.0
-    return min(width, WHOLE_GLOBE) or WHOLE_GLOBE
-
-
 def with_nearest_station(places: DataFrame, stations: DataFrame) -> DataFrame:
     """``places`` plus ``nearest_prec`` and ``nearest_km``, ties to the smaller ``prec``.
 
-    ``places`` has ``lat``, ``lon`` and any other columns, and no row twice. Space is
-    cut into cubes, and a place is compared with the stations of the 27 cubes around
-    it. The best of them is sure when it is closer than a cube is wide; other places
-    try again with wider cubes. Places without coordinates get NULL, and stations
-    without ``prec`` or coordinates are never the nearest.
+    ``places`` has ``lat``, ``lon`` and any other columns, and no row twice. Places without
+    coordinates get NULL, and stations without ``prec`` or coordinates are never the nearest.
     """
-    shared_work_dir(places.sparkSession)
-    known = stations.select(F.col("prec").alias("s_prec"), F.col("y").alias("s_lat"), F.col("x").alias("s_lon")).dropna()
-    width, pending, found = _spacing(known), places, []
-    steps = F.array(*[F.lit(step) for step in (-1, 0, 1)])
-    while True:
-        x, y, z = (F.floor(v / width) for v in on_globe("s_lat", "s_lon"))
-        around = known.withColumn("x", F.explode(F.transform(steps, lambda s: x + s)))
-        around = around.withColumn("y", F.explode(F.transform(steps, lambda s: y + s)))
-        around = around.withColumn("z", F.explode(F.transform(steps, lambda s: z + s)))
-        around = around.select("s_prec", "s_lat", "s_lon", F.struct("x", "y", "z").alias("cube"))
-        cube = F.struct(*[F.floor(v / width).alias(name) for name, v in zip("xyz", on_globe("lat", "lon"))])
-        km = haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
-        best = F.min(F.when(F.col("s_prec").isNotNull(), F.struct(km.alias("km"), F.col("s_prec").alias("prec"))))
-        tried = (
-            pending.withColumn("cube", cube).join(around, "cube", "left").groupBy(*places.columns).agg(best.alias("best")).checkpoint()
-        )
-        # A little below the cube's width, so that rounding cannot hide an equally near station.
-        reach = 2 * EARTH_RADIUS_KM * asin(width / 2) * (1 - 1e-9)
-        placed = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-        sure = F.lit(width >= WHOLE_GLOBE) | ~placed | F.coalesce(F.col("best.km") < reach, F.lit(False))
-        found.append(tried.where(sure))
-        pending = tried.where(~sure).drop("best")
-        if width >= WHOLE_GLOBE or pending.isEmpty():
-            break
-        width = min(width * WIDEN, WHOLE_GLOBE)
-    return reduce(DataFrame.unionByName, found).select(
-        *places.columns, F.col("best.prec").alias("nearest_prec"), F.col("best.km").alias("nearest_km")
+    points = stations.select(F.col("prec").alias("rank"), F.col("y").alias("p_lat"), F.col("x").alias("p_lon"))
+    return with_nearest(places, points).select(
+        *places.columns, F.col("nearest.rank").alias("nearest_prec"), F.col("nearest.km").alias("nearest_km")
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.geo import is_located
 from blotter.functions.text import parse_coordinate
 from blotter.operators.geocode import clean_geocodes as _clean_geocodes
 from blotter.operators.geocode import clean_income as _clean_income
-from blotter.sources.tables import DataLocation, read_table
+from blotter.operators.nearest import with_nearest
+from blotter.sources.tables import DataLocation, read_reports, read_table
 
 
 def clean_income(spark: SparkSession, data: DataLocation) -> DataFrame:
@@ -83,3 +85,20 @@ def zip_income_rank(spark: SparkSession, data: DataLocation) -> DataFrame:
         F.row_number().over(desc).alias("rank_desc"),
         F.row_number().over(asc).alias("rank_asc"),
     )
+
+
+def nearest_zip_per_report(spark: SparkSession, data: DataLocation) -> DataFrame:
+    """Every located report row with the ZIP code of the nearest geocoded point, and its distance in km.
+
+    Keeps reports in income jobs whose exact coordinates were never geocoded. Points count if their
+    coordinates are numbers and their ZIP is digits above 0. Distances are rounded to 3 decimals, and
+    ties go to the larger ZIP; both columns are NULL if there is no such point. The search runs once
+    per place, however many reports it has.
+    """
+    points = dedupe_geocodes(spark, data).where("zip_code > 0")
+    points = points.select(F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), (-F.col("zip_code")).alias("rank"))
+    located = read_reports(spark, data).where(is_located(F.col("lat"), F.col("lon"))).select("incident_id", "lat", "lon")
+    places = with_nearest(located.select("lat", "lon").distinct(), points, decimals=3)
+    return located.join(places, ["lat", "lon"]).select(
+        "incident_id", (-F.col("nearest.rank")).alias("zip_code"), F.col("nearest.km").alias("distance_km")
+    )
