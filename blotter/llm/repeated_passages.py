@@ -3,11 +3,13 @@
 A byte goes if any window of 50 bytes around it also starts in a document with a
 smaller id. Windows are compared by content without moving every window:
 
-1. Every window is owned by an anchor, the 16-byte gram in it with the smallest
-   hash. Equal windows have equal anchors, and about one gram in 18 is an anchor.
-2. Anchors that occur in one document only are dropped.
-3. For the others the stretch of text that holds the anchor's windows is taken,
-   and equal stretches become one before their windows are compared.
+1. Every window is owned by an anchor, the 32-byte gram in it with the smallest
+   hash. Equal windows have equal anchors, and about one gram in 10 is an anchor.
+2. Anchors that occur in one text only are dropped.
+3. For the others the stretch of text that holds the anchor's windows is taken.
+   A stretch that an earlier document holds as well goes as a whole.
+4. Single windows are compared only where an anchor has different stretches, as at
+   the ends of a passage, and only in the first document with each stretch.
 
 Of exact copies only the first takes part; the others are repeated as a whole.
 """
@@ -25,7 +27,9 @@ from blotter.llm.tables import read_corpus_table, settle
 
 #: Bytes that must match.
 LENGTH = 50
-GRAM = 16
+GRAM = 32
+#: Anchors sent on at a time.
+BATCH = 200_000
 #: Bytes hashed at a time, which bounds the memory that a very long text takes.
 CHUNK = 1 << 18
 
@@ -33,7 +37,7 @@ _bytes = np.random.default_rng(11).integers(0, 2**63, size=256, dtype=np.uint64)
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """64-bit hashes of all 16-byte grams, put together from those of half their length."""
+    """64-bit hashes of all grams, put together from those of half their length."""
     out, width = _bytes[data], 1
     while width < GRAM:
         out = (out[:-width] * np.uint64(0x9E3779B97F4A7C15)) ^ (out[width:] + np.uint64(0x632BE59BD9B4E019))
@@ -61,91 +65,90 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, count, key
 
 
-def _map_texts(rows: DataFrame, find, schema: str, arrow: pa.Schema) -> DataFrame:
-    """Run ``find(key, data, extra)`` on the key columns, text bytes and last column of every row; it yields rows."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, keys = batch["doc_id"].to_pylist(), batch["text_key"].to_pylist()
-            extra = batch["extra"] if "extra" in batch.schema.names else [None] * len(ids)
-            found = []
-            for doc_id, key, text, more in zip(ids, keys, batch["data"], extra):
-                found += find(doc_id, key, text.as_py(), more)
-                if len(found) > 50_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), arrow)], schema=arrow)
-                    found = []
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), arrow)], schema=arrow)
-
-    return rows.mapInArrow(run, schema)
-
-
 def _anchor_keys(texts: DataFrame) -> DataFrame:
     """(doc_id, text_key, anchor): the distinct anchors of every text."""
+    names = ["doc_id", "text_key", "anchor"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["data"]):
-                found = np.unique(anchors(np.frombuffer(text.as_buffer(), dtype=np.uint8))[2]).view(np.int64)
-                if len(found):
-                    same = lambda x: pa.array(np.full(len(found), x.as_py()))
-                    yield pa.RecordBatch.from_arrays([same(doc_id), same(key), pa.array(found)], names=["doc_id", "text_key", "anchor"])
+            ids, keys = (batch[c].to_numpy() for c in names[:2])
+            found, rows, size = [], [], 0
+            for row, text in enumerate(batch["data"]):
+                found.append(np.unique(anchors(np.frombuffer(text.as_buffer(), dtype=np.uint8))[2]).view(np.int64))
+                rows.append(row)
+                size += len(found[-1])
+                if size > BATCH or row == len(ids) - 1:
+                    of = np.repeat(rows, [len(f) for f in found])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[of]), pa.array(keys[of]), pa.array(np.concatenate(found))], names=names)
+                    found, rows, size = [], [], 0
 
     return texts.select("doc_id", "text_key", "data").mapInArrow(run, "doc_id long, text_key long, anchor long")
 
 
 def _stretches(texts: DataFrame) -> DataFrame:
-    """(doc_id, text_key, start, anchor, stretch) for the anchors listed in ``extra``."""
+    """(doc_id, text_key, start, anchor, stretch) for the anchors listed in ``wanted``."""
+    types = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("anchor", pa.int64()), ("stretch", pa.binary())])
 
-    def find(doc_id, key, text, wanted):
+    def find(doc_id: int, key: int, text: bytes, wanted: np.ndarray) -> Iterator[tuple]:
         first, count, hashes = anchors(np.frombuffer(text, dtype=np.uint8))
         hashes = hashes.view(np.int64)
-        hit = np.isin(hashes, wanted.values.to_numpy())
+        hit = np.isin(hashes, wanted)
         for start, n, anchor in zip(first[hit].tolist(), count[hit].tolist(), hashes[hit].tolist()):
             # Equal grams side by side can make one anchor own very many windows; they are cut into even parts.
             for at in range(start, start + n, LENGTH):
                 yield doc_id, key, at, anchor, text[at : min(at + LENGTH, start + n) + LENGTH - 1]
 
-    types = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("anchor", pa.int64()), ("stretch", pa.binary())])
-    return _map_texts(texts, find, "doc_id long, text_key long, start long, anchor long, stretch binary", types)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), types)], schema=types)
+        for batch in batches:
+            found = []
+            for doc_id, key, text, wanted in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), batch["data"], batch["wanted"]):
+                for row in find(doc_id, key, text.as_py(), wanted.values.to_numpy()):
+                    found.append(row)
+                    if len(found) >= BATCH // 4:
+                        yield packed(found)
+                        found = []
+            if found:
+                yield packed(found)
+
+    columns = texts.select("doc_id", "text_key", "data", "wanted")
+    return columns.mapInArrow(run, "doc_id long, text_key long, start long, anchor long, stretch binary")
 
 
-def repeated_windows(texts: DataFrame) -> DataFrame:
-    """(doc_id, text_key, starts): first bytes of all windows that a smaller doc_id holds as well.
+def repeated_parts(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(doc_id, text_key, parts): pieces (start, end) of each text that a smaller doc_id holds as well; they may overlap.
 
-    ``texts`` has one row per (doc_id, text_key) with the bytes as ``data``.
+    ``texts`` has the bytes as ``data``; only those whose (doc_id, text_key) is in ``firsts`` are looked at.
     """
+    key = ["doc_id", "text_key"]
     keys = _anchor_keys(texts)
-    shared = keys.groupBy("anchor").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).filter("x < y").select("anchor")
-    wanted = keys.join(shared, "anchor").groupBy("doc_id", "text_key").agg(F.collect_list("anchor").alias("extra"))
-    found = settle(_stretches(texts.join(wanted, ["doc_id", "text_key"]).select("doc_id", "text_key", "data", "extra")))
-
-    distinct = found.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    window = F.expr(f"transform(sequence(1, length(stretch) - {LENGTH - 1}), i -> substring(stretch, i, {LENGTH}))")
-    windows = distinct.select("anchor", "stretch", "first", F.posexplode(window).alias("place", "window")).withColumn("window", F.xxhash64("window"))
-    earliest = windows.groupBy("anchor", "window").agg(F.min("first").alias("earliest"))
-    seen = (
-        windows.join(earliest, ["anchor", "window"])
-        .groupBy("anchor", "stretch")
-        .agg(F.collect_list(F.struct("place", "earliest")).alias("seen"))
-    )
-    hits = F.expr("transform(filter(seen, s -> s.earliest < doc_id), s -> start + s.place)")
-    return (
-        found.join(seen, ["anchor", "stretch"])
-        .select("doc_id", "text_key", hits.alias("hits"))
-        .filter(F.size("hits") > 0)
-        .groupBy("doc_id", "text_key")
-        .agg(F.flatten(F.collect_list("hits")).alias("starts"))
-    )
-
-
-def removed_runs(starts: np.ndarray) -> list[tuple[int, int]]:
-    """Maximal runs (start, end) of bytes that windows at ``starts`` cover."""
-    starts = np.unique(starts)
-    if not len(starts):
-        return []
-    gaps = np.flatnonzero(np.diff(starts) > LENGTH)
-    return list(zip(starts[np.append(0, gaps + 1)].tolist(), (starts[np.append(gaps, len(starts) - 1)] + LENGTH).tolist()))
+    ends = [how(c).alias(f"{how.__name__}_{c}") for c in key for how in (F.min, F.max)]
+    shared = keys.groupBy("anchor").agg(*ends).filter("min_doc_id < max_doc_id AND min_text_key < max_text_key").select("anchor")
+    wanted = keys.join(settle(shared), "anchor").groupBy(*key).agg(F.collect_set("anchor").alias("wanted")).join(firsts, key, "left_semi")
+    end = (F.col("start") + F.octet_length("stretch")).alias("end")
+    found = _stretches(texts.join(settle(wanted), key)).select(*key, "start", end, "anchor", F.xxhash64("stretch").alias("same"), "stretch")
+    found = settle(found)
+
+    earliest = found.groupBy("anchor", "same").agg(F.min("doc_id").alias("first"))
+    several = earliest.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    known = settle(earliest.join(several.withColumn("several", F.lit(True)), "anchor", "left"))
+    placed = found.join(known, ["anchor", "same"])
+    whole = placed.filter("doc_id > first").select(*key, "start", "end")
+
+    window = F.expr(f"transform(sequence(1, octet_length(stretch) - {LENGTH - 1}), i -> xxhash64(substring(stretch, i, {LENGTH})))")
+    windows = placed.filter("doc_id = first AND several").select(*key, "start", F.posexplode(window).alias("place", "window"))
+    windows = settle(windows.select(*key, (F.col("start") + F.col("place")).alias("start"), "window"))
+    before = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    single = windows.join(before, "window").filter("doc_id > first").select(*key, "start", (F.col("start") + LENGTH).alias("end"))
+    return whole.unionByName(single).groupBy(*key).agg(F.collect_set(F.struct("start", "end")).alias("parts"))
+
+
+def joined_runs(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """Maximal runs (start, end) of bytes that the given pieces cover."""
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    gaps = np.flatnonzero(starts[1:] > reach[:-1])
+    return list(zip(starts[np.append(0, gaps + 1)].tolist(), reach[np.append(gaps, len(starts) - 1)].tolist()))
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -159,19 +162,18 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     long = rows.filter((F.octet_length("data") >= LENGTH) & F.col("doc_id").isNotNull())
     same = long.groupBy("text_key", F.crc32("data").alias("crc"), F.octet_length("data").alias("n")).agg(F.min("doc_id").alias("doc_id"))
     firsts = settle(same.select("doc_id", "text_key").distinct())
-    texts = long.join(firsts, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
-    starts = settle(repeated_windows(texts))
-    marked = firsts.join(starts, ["doc_id", "text_key"], "left").withColumn("first", F.lit(True))
+    parts = settle(repeated_parts(long, firsts))
+    marked = firsts.join(parts, ["doc_id", "text_key"], "left").withColumn("first", F.lit(True))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs, kept = [], []
-            for doc_id, text, first, at in zip(batch["doc_id"], batch["data"], batch["first"].to_pylist(), batch["starts"]):
+            for doc_id, text, first, at in zip(batch["doc_id"], batch["data"], batch["first"].to_pylist(), batch["parts"]):
                 text = text.as_py()
                 if not first and doc_id.is_valid and len(text) >= LENGTH:
                     gone = [(0, len(text))]
                 else:
-                    gone = removed_runs(at.values.to_numpy()) if at.is_valid else []
+                    gone = joined_runs(*(at.values.field(c).to_numpy() for c in ("start", "end"))) if at.is_valid else []
                 ends = [0, *[end for _, end in gone]]
                 kept.append(b"".join(text[a:b] for a, b in zip(ends, [*[start for start, _ in gone], len(text)])))
                 runs.append([{"start": a, "end": b} for a, b in gone])
@@ -179,7 +181,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
             spans = pa.array(runs, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes, spans, pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "runs", "kept"])
 
-    every = rows.join(marked, ["doc_id", "text_key"], "left").select("doc_id", "data", "first", "starts")
+    every = rows.join(marked, ["doc_id", "text_key"], "left").select("doc_id", "data", "first", "parts")
     return every.mapInArrow(cut, "doc_id long, n_bytes long, runs array<struct<start long, end long>>, kept binary")
 
 

@@ -9,6 +9,8 @@ from blotter.sources.writers import shared_work_dir
 
 #: A word: a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Setting that makes Spark delete the shuffle files of a query when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data: str, name: str) -> DataFrame:
@@ -17,9 +19,19 @@ def read_corpus_table(spark: SparkSession, data: str, name: str) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so that lost executors cost no recomputation."""
+    """``df`` computed once and kept in the shared checkpoint folder, so that lost executors cost no recomputation.
+
+    Nothing reads the step's shuffle files again, so Spark deletes them at once: a job of many steps needs
+    the disk of its largest one, not of all together.
+    """
     shared_work_dir(df.sparkSession)
-    return df.checkpoint()
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()  # the setting counts for tables defined under it
+    finally:
+        conf.set(FREE_SHUFFLES, before)
 
 
 def packed(df: DataFrame) -> Column:
