@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 from blotter.llm.repeated_passages import deduplicated_passages
 
@@ -36,3 +38,25 @@ def test_odd_rows(spark, stored):
     text = "".join(map(chr, range(40, 110)))
     out = deduplicated_passages(spark, stored([(1, text), (1, text), (None, text), (2, text)])).collect()
     assert sorted((str(r.doc_id), r.n_removed) for r in out) == [("1", 0), ("1", 0), ("2", 70), ("None", 0)]
+
+
+def test_long_texts(spark, stored):
+    pick = random.Random(6)
+    long = "".join(pick.choices("abcdefgh ", k=300_000))
+    texts = [long[100_000:100_400], long, long[7:150_000] + "é" + long[150_000:], long[131_000:131_200] + "b" * 500]
+    out = {r.doc_id: tuple(r)[1:5] for r in deduplicated_passages(spark, stored(texts)).collect()}
+    assert [out[i] for i in range(len(texts))] == plain(texts)
+
+
+def test_stored_steps_are_smaller_than_the_texts(spark, stored):
+    pick = random.Random(8)
+    letters = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    shared = [letters(120) for _ in range(50)]
+    texts = ["".join(letters(40) + pick.choice(shared) for _ in range(20)) for _ in range(1000)]
+    data = stored(texts)
+    deduplicated_passages(spark, stored(texts[:1])).count()
+    folder = Path(urlparse(spark.sparkContext._jsc.sc().getCheckpointDir().get()).path)
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = size()
+    assert deduplicated_passages(spark, data).filter("n_removed > 0").count() > 900
+    assert size() - before < sum(map(len, texts))
