@@ -18,13 +18,13 @@ smoothed counts.
 
 from __future__ import annotations
 
-from collections import Counter
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,27 +37,53 @@ SMOOTHING = 0.1
 RATE, BATCH, SECTION_BATCH = 0.5, 8192, 1024
 #: Tokens a task gathers before it sends them to their sections, and scores it gathers before it adds them up.
 GATHERED = 1 << 20
+#: Bytes of texts that are cut into tokens together, and of long ones at a time.
+TOGETHER, PIECE = 40_000, 1 << 20
 #: Stands for the end of a text; no word has its hash but by chance.
-END = xxhash.xxh3_64_intdigest(b"") - (1 << 63)
-
-
-class TokenHashes(dict):
-    """Signed 64-bit hashes of words, kept up to a bound."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word) - (1 << 63)
-        return value
-
-
-_hashes = TokenHashes()
-
-
-def tokens(text: str | None) -> np.ndarray:
-    """Hashes of the words of a text and of its end."""
-    words = (text or "").encode().lower().split()
-    return np.fromiter((*map(_hashes.__getitem__, words), END), dtype=np.int64, count=len(words) + 1)
+END = 0x2D06800538D394C2 - (1 << 63)
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+#: A random number for each byte, the same for A-Z as for a-z, and 0 for white space.
+_bytes = np.random.default_rng(13).integers(1, 2**63, size=256, dtype=np.uint64)
+_bytes[65:91] = _bytes[97:123]
+_bytes[[32, *range(9, 14)]] = 0
+_FACTOR = 0x9E3779B97F4A7C15
+
+
+@lru_cache(maxsize=2)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd factor modulo 2^64, and those of its inverse."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(size - 1, f, np.uint64)), dtype=np.uint64) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+
+
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, hashes) of the words in ``data``, which ends with white space."""
+    values = _bytes[np.frombuffer(data, np.uint8)]
+    word = values != 0
+    starts = np.flatnonzero(word & ~np.append(False, word[:-1]))
+    if not len(starts):
+        return starts, np.empty(0, np.int64)
+    # A word's bytes weigh by their place in the word: by that in the data, less the word's own.
+    weights, inverse = powers(1 << (len(data) - 1).bit_length())
+    values *= weights[: len(data)]
+    hashes = np.add.reduceat(values, starts) * inverse[starts]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return starts, (hashes ^ (hashes >> np.uint64(32))).view(np.int64)
+
+
+def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of each text and of its end, one text after the other, and their number in each."""
+    encoded = [(text or "").encode() for text in texts]
+    data, parts, at = b"\n".join([*encoded, b""]), [], 0
+    while at < len(data):
+        gap = _SPACE.search(data, at + PIECE)
+        end = gap.end() if gap else len(data)
+        starts, hashes = word_hashes(data[at:end])
+        parts.append((starts + at, hashes))
+        at = end
+    starts, hashes = map(np.concatenate, zip(*parts))
+    words = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in encoded]))
+    return np.insert(hashes, words, END), np.diff(np.append(0, words)) + 1
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -183,17 +209,16 @@ def in_batches(texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     """(tokens, last, before, starts) of texts, some thousands of tokens at a time; texts stay whole."""
     held, size = [], 0
     for text in texts:
-        held.append(tokens(text))
-        size += len(held[-1])
-        if size >= BATCH:
-            yield _joined(held)
+        held.append(text)
+        size += len(text or "")
+        if size >= TOGETHER:
+            yield _with_histories(*tokens(held))
             held, size = [], 0
     if held:
-        yield _joined(held)
+        yield _with_histories(*tokens(held))
 
 
-def _joined(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    found, lengths = np.concatenate(held), np.array([len(x) for x in held])
+def _with_histories(found: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     starts = np.cumsum(lengths) - lengths
     places = found.view(np.uint64) >> np.uint64(32)
     last, before = np.zeros_like(places), np.zeros_like(places)
@@ -208,13 +233,12 @@ def count_tokens(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: Counter = Counter()
-            for text in batch["text"].to_pylist():
-                sums.update((text or "").encode().lower().split())
-            keys = [xxhash.xxh3_64_intdigest(word) - (1 << 63) for word in sums]
-            yield pa.RecordBatch.from_arrays([pa.array([*keys, END], pa.int64()), pa.array([*sums.values(), len(batch)], pa.int64())], names=["token", "n"])
+            found = [batch_tokens for batch_tokens, *_ in in_batches(batch["text"].to_pylist())]
+            if found:
+                keys, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["token", "n"])
 
-    return documents.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).filter("n > 0")
+    return documents.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def train(documents: DataFrame) -> Model:
@@ -241,7 +265,8 @@ def train(documents: DataFrame) -> Model:
     updates = documents.select("text").mapInArrow(fit, "part int, row int, times double, weights array<float>")
     sums = [F.sum(F.get("weights", F.lit(i))).alias(f"w{i}") for i in range(model.choice.width)]
     means = F.array(*[(F.col(f"w{i}") / F.col("times")).cast("float") for i in range(model.choice.width)])
-    for part, row, weights in updates.groupBy("part", "row").agg(F.sum("times").alias("times"), *sums).select("part", "row", means).toLocalIterator():
+    averaged = settle(updates.groupBy("part", "row").agg(F.sum("times").alias("times"), *sums).select("part", "row", means.alias("weights")))
+    for part, row, weights in averaged.toLocalIterator():
         (model.choice.classes, model.choice.within)[part][row] = weights
     return model
 

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from blotter.llm.language_model import scored_documents
+from blotter.llm.language_model import END, scored_documents, tokens
 
 
 def test_scores(spark, stored):
@@ -42,3 +42,13 @@ def test_infrequent_words_are_predicted_from_context(spark, stored):
 
 def test_no_rows(spark, stored, documents):
     assert scored_documents(spark, stored(documents(["x"]).limit(0))).count() == 0
+
+
+def test_tokens_are_words_in_lower_case():
+    pick = random.Random(6)
+    texts = [None, "", " \t\n", "One\vone\fTWO\x1ctwo \x00a a\x00 Ä ä", "ab ba", "x" * 3_000_000 + " y", " ".join(pick.choices(["ab", "Ba", "abba", "é"], k=600_000))]
+    found, lengths = tokens(texts)
+    words = [w for t in texts for w in (*(t or "").encode().lower().split(), None)]
+    assert lengths.tolist() == [len((t or "").encode().split()) + 1 for t in texts]
+    assert len(set(zip(words, found.tolist()))) == len(set(words)) == len(set(found.tolist()))
+    assert all((w is None) == (h == END) for w, h in zip(words, found.tolist()))
