@@ -52,6 +52,8 @@ MORE = 256
 #: Parts that the pairs of one class are split into when its text is moved to them.
 PARTS = 64
 CACHED_WORDS = 500_000
+#: Bits for each key of a table of marks, at most 8 MB of them in all, and bits in one of its rows.
+BITS, MOST_BITS, ROW_BITS = 16, 1 << 26, 1 << 15
 
 _seeds = np.random.default_rng(7).integers(1, 2**63, size=(2, BANDS * ROWS), dtype=np.uint64)
 _multipliers, _masks = _seeds[0] | np.uint64(1), _seeds[1]
@@ -149,11 +151,30 @@ def without_unlikely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.mapInPandas(estimate, "a long, b long")
 
 
+def marked(rows: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
+    """``rows`` with ``perhaps``: False where ``keys`` has no such ``key``, True where it has, and for a few others.
+
+    The keys set bits by their hash in a small table that every task gets, so the rows need not move. With very
+    many keys more rows are marked than needed.
+    """
+    parts = min(MOST_BITS, BITS * keys.count()) // ROW_BITS + 1
+    place = F.pmod(F.xxhash64(*key), F.lit(parts * ROW_BITS))
+    part, bit = F.floor(place / ROW_BITS).alias("part"), (place % ROW_BITS).alias("bit")
+    bits = keys.select(part, bit).repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    found = rows.select("*", part, bit).join(F.broadcast(bits), "part", "left")
+    byte = "CAST(conv(hex(substring(bits, CAST(bit DIV 8 AS INT) + 1, 1)), 16, 10) AS INT)"
+    perhaps = F.expr(f"coalesce(shiftright({byte}, CAST(bit % 8 AS INT)) % 2 = 1, false)")
+    return found.withColumn("perhaps", perhaps).drop("part", "bit", "bits")
+
+
 def texts_of(ids: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
     """(id, text) of the classes in ``ids``; other texts are not moved."""
-    wanted = classes.select("id", "doc_id", "text_key").join(ids, "id")
-    rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    return rows.join(wanted, ["doc_id", "text_key"]).groupBy("id").agg(F.min("text").alias("text"))
+    key = ["doc_id", "text_key"]
+    wanted = settle(classes.select("id", *key).join(ids, "id"))
+    rows = marked(documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text"), wanted, key).filter("perhaps")
+    # The join has already put the rows of one text together, so they are not moved again.
+    once = rows.join(wanted, key).groupBy(*key).agg(F.min("id").alias("id"), F.min("text").alias("text"))
+    return once.select("id", "text")
 
 
 def smallest_hashes(texts: DataFrame) -> DataFrame:
@@ -209,7 +230,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> Dat
 
 
 def best_partners(members: DataFrame, classes: DataFrame, documents: DataFrame, most: int, everywhere: bool = True) -> DataFrame:
-    """(a, b, left_out, rank): for each class its ``most`` likeliest partners, and one more, in other components of its buckets.
+    """(id, a, b, left_out, rank): for each class ``id`` its ``most`` likeliest partners, and one more, in other components of its buckets.
 
     ``members`` is (bucket, id, component). The largest component of a bucket only answers, so a bucket
     that is all but connected costs no more than its size. Unless ``everywhere``, a class asks in the
@@ -274,7 +295,7 @@ def best_partners(members: DataFrame, classes: DataFrame, documents: DataFrame,
     ranked = partners.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= most + 1)
     # One more than a class may send shows that it has more.
     return ranked.select(
-        F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"), (F.col("left_out") | (F.col("rank") > most)).alias("left_out"), "rank"
+        "id", F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"), (F.col("left_out") | (F.col("rank") > most)).alias("left_out"), "rank"
     )
 
 
@@ -305,6 +326,9 @@ def linked_classes(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
         labelled = settle(members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")))
         partners = settle(best_partners(labelled, classes, documents, most, everywhere))
         left_out = not everywhere or partners.agg(F.max("left_out")).first()[0]
+        if everywhere and left_out:  # all pairs of the other buckets have been sent
+            unfinished = members.join(partners.filter("left_out").select("id").distinct(), "id").select("bucket").distinct()
+            members = settle(members.join(unfinished, "bucket"))
         fresh = settle(partners.filter(F.col("rank") <= most).select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
         links = links.unionByName(settle(confirmed(fresh, classes, documents)))
         pairs, most, everywhere = pairs.unionByName(fresh), most * MORE, True
@@ -352,7 +376,10 @@ def keep_first_of_groups(documents: DataFrame) -> DataFrame:
         .join(firsts.withColumn("stays", F.lit(True)), key, "left")
     )
     rows = documents.select(packed(documents).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
-    once = rows.join(texts.filter("stays IS NULL OR n > 1").select(*key), key, "left_anti").select("row")
+    changed = texts.filter("stays IS NULL OR n > 1").select(*key)
+    rows = marked(rows, changed, key)
+    untouched, rows = rows.filter("NOT perhaps").select("row"), rows.filter("perhaps")
+    once = untouched.unionByName(rows.join(changed, key, "left_anti").select("row"))
     repeated = rows.join(texts.filter("stays AND n > 1").select(*key), key).groupBy(*key).agg(F.first("row").alias("row")).select("row")
     return once.unionByName(repeated).select("row.*")
 

@@ -3,7 +3,8 @@
 import random
 import re
 
-from blotter.llm.near_duplicates import grouped_documents, keep_first_of_groups
+from blotter.llm import near_duplicates
+from blotter.llm.near_duplicates import grouped_documents, keep_first_of_groups, marked
 
 
 def plain_groups(texts):
@@ -59,3 +60,22 @@ def test_large_group_of_near_copies_equals_all_pairs(spark, stored):
     out = {r.doc_id: r for r in grouped_documents(spark, stored(texts)).collect()}
     assert [(out[i].n_shingles, out[i].component_id) for i in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group)]
     assert 700 > group.count(0) > 400
+
+
+def test_groups_are_whole_when_classes_send_few_partners_at_a_time(spark, stored, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MORE", 3)
+    pick = random.Random(9)
+    original = [f"w{i}" for i in range(200)]
+    texts = [" ".join(f"x{pick.random()}" if i in changed else w for i, w in enumerate(original)) for changed in (pick.sample(range(200), pick.randint(3, 6)) for _ in range(150))]
+    _, group = plain_groups(texts)
+    out = {r.doc_id: r.component_id for r in grouped_documents(spark, stored(texts)).collect()}
+    assert [out[i] for i in range(len(texts))] == group
+
+
+def test_only_rows_with_a_key_and_few_others_are_marked(spark):
+    rows = spark.range(100_000).selectExpr("id AS doc_id", "id * 7 AS text_key", "'x' AS text")
+    out = marked(rows, rows.filter("doc_id % 50 = 0"), ["doc_id", "text_key"])
+    assert out.columns == [*rows.columns, "perhaps"] and out.count() == 100_000
+    assert out.filter("perhaps AND doc_id % 50 = 0").count() == 2000
+    assert out.filter("perhaps").count() < 12_000
+    assert marked(rows, rows.limit(0), ["doc_id", "text_key"]).filter("perhaps").count() == 0
