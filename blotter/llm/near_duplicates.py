@@ -167,14 +167,12 @@ def marked(rows: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
     return found.withColumn("perhaps", perhaps).drop("part", "bit", "bits")
 
 
-def texts_of(ids: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
-    """(id, text) of the classes in ``ids``; other texts are not moved."""
+def with_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
+    """``wanted``, whose rows name texts by doc_id and text_key, with ``text`` in place of these; other texts are not moved."""
     key = ["doc_id", "text_key"]
-    wanted = settle(classes.select("id", *key).join(ids, "id"))
+    wanted = settle(wanted)
     rows = marked(documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text"), wanted, key).filter("perhaps")
-    # The join has already put the rows of one text together, so they are not moved again.
-    once = rows.join(wanted, key).groupBy(*key).agg(F.min("id").alias("id"), F.min("text").alias("text"))
-    return once.select("id", "text")
+    return rows.groupBy(*key).agg(F.min("text").alias("text")).join(wanted, key).drop(*key)
 
 
 def smallest_hashes(texts: DataFrame) -> DataFrame:
@@ -208,25 +206,30 @@ def still_likely(mine: np.ndarray, theirs: list[np.ndarray]) -> np.ndarray:
 def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
     """The (a, b) of ``pairs`` whose full shingle sets are similar enough; only texts of paired classes are moved."""
 
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, first = None, None
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = None
         for batch in batches:
             keep = []
-            for a, text_a, text_b in zip(batch["a"], batch["text_a"], batch["text_b"]):
-                if a != last:
-                    last, first = a, shingles(text_a)
-                second = shingles(text_b)
-                common = len(np.intersect1d(first, second, assume_unique=True))
-                keep.append(100 * common >= PERCENT * (len(first) + len(second) - common))
-            yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
+            for b, text in zip(batch["b"].to_pylist(), batch["text"]):
+                found = shingles(text.as_py())
+                if b is None:  # the text of class a, before those of its partners
+                    first = found
+                    keep.append(False)
+                else:
+                    common = len(np.intersect1d(first, found, assume_unique=True))
+                    keep.append(100 * common >= PERCENT * (len(first) + len(found) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     # The first class of a large bucket has very many partners, so they meet its text in parts.
-    pairs = settle(pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(PARTS)).alias("part")))
-    paired = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    texts = texts_of(paired, classes, documents)
-    with_b = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    in_parts = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(pairs.select("a", "part").distinct(), "a")
-    return with_b.join(in_parts, ["a", "part"]).select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
+    part = F.pmod(F.xxhash64("b"), F.lit(PARTS)).alias("part")
+    ends = F.array(
+        F.struct(F.col("a").alias("id"), "a", part, F.lit(None).cast("long").alias("b")),
+        F.struct(F.col("b").alias("id"), "a", part, "b"),
+    )
+    sent = pairs.select(F.explode(ends).alias("end")).select("end.*").distinct()
+    texts = with_texts(sent.join(classes.select("id", "doc_id", "text_key"), "id").drop("id"), documents)
+    met = texts.repartition("a", "part").sortWithinPartitions("a", "part", F.asc_nulls_first("b"))
+    return met.select("a", "b", "text").mapInArrow(check, "a long, b long")
 
 
 def best_partners(members: DataFrame, classes: DataFrame, documents: DataFrame, most: int, everywhere: bool = True) -> DataFrame:
@@ -288,7 +291,8 @@ def best_partners(members: DataFrame, classes: DataFrame, documents: DataFrame,
 
     looks = classes.select("id", "n_shingles", "sketch")
     if everywhere:
-        looks = looks.join(settle(smallest_hashes(texts_of(dealt.select("id").distinct(), classes, documents))), "id")
+        asked = classes.select("id", "doc_id", "text_key").join(dealt.select("id").distinct(), "id")
+        looks = looks.join(settle(smallest_hashes(with_texts(asked, documents))), "id")
     sent = dealt.join(looks, "id").groupBy("group").applyInPandas(compare, "id long, partner long, same long, left_out boolean")
     partners = sent.groupBy("id", "partner").agg(F.max("same").alias("same"), F.max("left_out").alias("left_out"))
     best_first = Window.partitionBy("id").orderBy(F.desc("same"), "partner")
@@ -304,7 +308,7 @@ SAME_SET = ["n_shingles", "set_1", "set_2"]
 
 
 def linked_classes(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The sketched rows, their classes of equal shingle sets, and links (a, b) between near classes.
+    """The sketched rows, their classes of equal shingle sets, and (id, component) of the classes that have links.
 
     A class has an id and the doc_id and text_key of its first row. Rows without words or doc_id have none.
     """
@@ -319,10 +323,9 @@ def linked_classes(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     firsts = banded.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n")).filter("n > 1")
     members = settle(banded.join(firsts, "bucket").select("bucket", "id", "a"))
     pairs = settle(members.filter("a < id").select("a", F.col("id").alias("b")).distinct())
-    links = settle(confirmed(without_unlikely(pairs, classes), classes, documents))
+    found = connected_components(confirmed(without_unlikely(pairs, classes), classes, documents))
     most, everywhere, left_out = 1, False, True
     while left_out:
-        found = connected_components(links)
         labelled = settle(members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")))
         partners = settle(best_partners(labelled, classes, documents, most, everywhere))
         left_out = not everywhere or partners.agg(F.max("left_out")).first()[0]
@@ -330,9 +333,10 @@ def linked_classes(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
             unfinished = members.join(partners.filter("left_out").select("id").distinct(), "id").select("bucket").distinct()
             members = settle(members.join(unfinished, "bucket"))
         fresh = settle(partners.filter(F.col("rank") <= most).select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
-        links = links.unionByName(settle(confirmed(fresh, classes, documents)))
+        # The components found so far stand for their links.
+        found = connected_components(found.toDF("a", "b").unionByName(confirmed(fresh, classes, documents)))
         pairs, most, everywhere = pairs.unionByName(fresh), most * MORE, True
-    return table, classes, links
+    return table, classes, found
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -342,21 +346,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     document without words is linked with nothing; a NULL doc_id stands alone
     and gets a NULL component. Rows that repeat a doc_id are one node.
     """
-    table, classes, links = linked_classes(documents)
+    table, classes, found = linked_classes(documents)
     filled = table.filter("n_shingles > 0 AND doc_id IS NOT NULL")
+    placed = settle(filled.select("doc_id", *SAME_SET).join(classes.select(*SAME_SET, "id"), SAME_SET).select("doc_id", "id"))
 
-    # Links between classes become links between documents; a repeated doc_id ties its classes together.
-    ends = classes.select("id", "doc_id")
-    linked = (
-        links.join(ends.select(F.col("id").alias("a"), F.col("doc_id").alias("doc_a")), "a")
-        .join(ends.select(F.col("id").alias("b"), F.col("doc_id").alias("doc_b")), "b")
-        .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
-    )
-    copies = filled.select("doc_id", *SAME_SET).join(classes.select(*SAME_SET, F.col("doc_id").alias("b")), SAME_SET)
-    groups = connected_components(linked.unionByName(copies.select(F.col("doc_id").alias("a"), "b")))
-    return table.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    # A repeated doc_id ties the classes of its rows together.
+    ties = placed.withColumn("b", F.min("id").over(Window.partitionBy("doc_id"))).filter("id > b").select(F.col("id").alias("a"), "b")
+    tied = connected_components(found.toDF("a", "b").unionByName(ties))
+    labelled = settle(classes.select("id", "doc_id").join(tied, "id", "left").select("id", "doc_id", F.coalesce("component", "id").alias("component")))
+    firsts = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    groups = placed.join(labelled.select("id", "component").join(firsts, "component"), "id").groupBy("doc_id").agg(F.first("component_id").alias("component_id"))
+    return table.join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_first_of_groups(documents: DataFrame) -> DataFrame:
@@ -365,9 +365,9 @@ def keep_first_of_groups(documents: DataFrame) -> DataFrame:
     That with the smallest doc_id stays, and of rows that repeat it the first by text. Each row goes by its
     own text, whatever other rows share its doc_id. Rows without words or doc_id all stay.
     """
-    table, classes, links = linked_classes(documents)
+    table, classes, found = linked_classes(documents)
     key = ["doc_id", "text_key"]
-    groups = classes.join(connected_components(links), "id", "left").groupBy(F.coalesce("component", "id").alias("component"))
+    groups = classes.join(found, "id", "left").groupBy(F.coalesce("component", "id").alias("component"))
     firsts = groups.agg(F.min(F.struct(*key)).alias("first")).select("first.*")
     texts = settle(
         table.filter("n_shingles > 0 AND doc_id IS NOT NULL")
