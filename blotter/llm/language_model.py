@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +36,18 @@ LEAST = 3
 #: Added to every count, with one more type for tokens never seen.
 SMOOTHING = 0.1
 RATE, BATCH, SECTION_BATCH = 0.5, 8192, 1024
+#: Largest step over tokens of the first choice. Large corpora take larger steps, which cost less and predict no worse.
+LARGEST_BATCH = 65536
+#: Bound of summed weights, far above those that texts lead to and low enough for exp.
+LARGEST = 80
 #: Tokens a task gathers before it sends them to their sections, and scores it gathers before it adds them up.
 GATHERED = 1 << 20
+#: Rows of weights that are sent and averaged together.
+ROWS_SENT = 256
+#: A task learns the first choice from this many times the square root of the number of tokens.
+LEARNT = 400
+#: Texts whose scores are added up together.
+TEXTS = 1024
 #: Bytes of texts that are cut into tokens together, and of long ones at a time.
 TOGETHER, PIECE = 40_000, 1 << 20
 #: Stands for the end of a text; no word has its hash but by chance.
@@ -86,28 +97,47 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, words, END), np.diff(np.append(0, words)) + 1
 
 
-def softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    return logits
+def row_sums(odds: np.ndarray) -> np.ndarray:
+    """Sum of each row, as a product with ones: much faster than a sum over so few columns."""
+    return odds @ np.ones(odds.shape[1], np.float32)
 
 
-def update(table: np.ndarray, used: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
-    """Move the weights of each row against its mean gradient, the slower the more often the row was used."""
+def summed(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct rows, how often each occurs, sum of its ``values``), the most frequent first.
+
+    ``rows`` may name a row for each value several times over, one round after the other.
+    """
     order = np.argsort(rows, kind="stable")
     ordered = rows[order]
+    order %= len(values)
     starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    distinct, n = ordered[starts], np.diff(np.append(starts, len(rows)))
+    n = np.diff(np.append(starts, len(rows)))
+    by_size = np.argsort(-n, kind="stable")
+    starts, n = starts[by_size], n[by_size]
+    sums = values.take(order[starts], axis=0)
+    # Rows with more than k values come first, for every k: few frequent rows are summed one by one, all others together.
+    longer = np.searchsorted(-n, -np.arange(1, 2 + int(np.sqrt(len(rows)) / 4)))
+    frequent = longer[-1]
+    for i in range(frequent):
+        sums[i] = values.take(order[starts[i] : starts[i] + n[i]], axis=0).sum(axis=0)
+    for k, end in enumerate(longer[:-1], 1):
+        sums[frequent:end] += values.take(order[starts[frequent:end] + k], axis=0)
+    return ordered[starts], n, sums
+
+
+def update(table: np.ndarray, used: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
+    """Move the weights of each row against its mean gradient, the slower the more often the row was used."""
+    distinct, n, sums = summed(gradient, rows.astype(np.min_scalar_type(len(table))))
     used[distinct] += n
-    table[distinct] -= np.add.reduceat(gradient[order], starts, axis=0) * (RATE * 4 / (3 + np.sqrt(used[distinct]) + n))[:, None].astype(np.float32)
+    sums *= (RATE * 4 / (3 + np.sqrt(used[distinct]) + n))[:, None].astype(np.float32)
+    table[distinct] = np.subtract(table.take(distinct, axis=0), sums, out=sums)
 
 
 class Choice:
     """A choice among leaves: first of a class, then of a member of the class, each given the history.
 
     Leaf m is member m // width of class m % width. Both tables have ``rows`` hashed rows of weights;
-    the rows after them hold the logarithms of the leaves' counts.
+    the rows after them hold the logarithms of the leaves' shares.
     """
 
     def __init__(self, mass: np.ndarray, rows: int):
@@ -116,8 +146,8 @@ class Choice:
         table = np.append(mass, np.zeros(width * width - len(mass))).reshape(width, width).T
         self.classes = np.zeros((self.rows + 1, width), np.float32)
         self.within = np.zeros((self.rows + width, width), np.float32)
-        self.classes[-1] = np.log(table.sum(axis=1) + 1e-9)
-        self.within[self.rows :] = np.log(table + 1e-9)
+        self.classes[-1] = np.log((table.sum(axis=1) + 1e-9) / (table.sum() + 1e-9 * width))
+        self.within[self.rows :] = np.log((table + 1e-9) / (table + 1e-9).sum(axis=1, keepdims=True))
 
     def features(self, last: np.ndarray, before: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(rows of the class table, row of the member table) for each token."""
@@ -128,33 +158,45 @@ class Choice:
         rows = np.stack([last % np.uint64(quarter), before % np.uint64(quarter) + np.uint64(quarter), pair % np.uint64(half) + np.uint64(half)])
         return rows.astype(np.int64), (inner % np.uint64(self.rows)).astype(np.int64)
 
-    def probabilities(self, rows: np.ndarray, inner: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probabilities of all classes, and of all members of the classes ``kinds``."""
-        first = self.classes[rows[0]] + self.classes[rows[1]] + self.classes[rows[2]] + self.classes[-1]
-        return softmax(first), softmax(self.within[inner] + self.within[self.rows + kinds])
+    def odds(self, rows: np.ndarray, inner: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Odds of all classes, and of all members of the classes ``kinds``."""
+        first = self.classes.take(rows[0], axis=0)
+        first += self.classes.take(rows[1], axis=0)
+        first += self.classes.take(rows[2], axis=0)
+        first += self.classes[-1]
+        second = self.within.take(inner, axis=0)
+        second += self.within.take(self.rows + kinds, axis=0)
+        return tuple(np.exp(np.minimum(weights, LARGEST, out=weights), out=weights) for weights in (first, second))
+
+    def gradients(self, rows: np.ndarray, inner: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradients of the summed weights of the classes and of the members, for each token."""
+        out = np.empty((2, len(leaves), self.width), np.float32)
+        for at in range(0, len(leaves), SECTION_BATCH):  # few enough for the processor's cache
+            part = slice(at, at + SECTION_BATCH)
+            chosen = leaves[part] % self.width, leaves[part] // self.width
+            for gradient, odds, right in zip(out, self.odds(rows[:, part], inner[part], chosen[0]), chosen):
+                np.multiply(odds, (1 / row_sums(odds))[:, None], out=gradient[part])
+                gradient[part][np.arange(len(right)), right] -= 1
+        return out[0], out[1]
 
     def learn(self, used: tuple[np.ndarray, np.ndarray], last: np.ndarray, before: np.ndarray, leaves: np.ndarray, step: int) -> None:
         """Gradient steps on the log-likelihood, each over ``step`` tokens."""
         for at in range(0, len(leaves), step):
             part = slice(at, at + step)
             rows, inner = self.features(last[part], before[part], leaves[part])
-            each, kinds = np.arange(len(inner)), leaves[part] % self.width
-            first, second = self.probabilities(rows, inner, kinds)
-            first[each, kinds] -= 1
-            second[each, leaves[part] // self.width] -= 1
-            for feature in rows:
-                update(self.classes, used[0], feature, first)
+            first, second = self.gradients(rows, inner, leaves[part])
+            update(self.classes, used[0], rows.ravel(), first)
             update(self.within, used[1], inner, second)
 
     def logs(self, last: np.ndarray, before: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """Log10 probability of each leaf."""
         out = np.empty(len(leaves))
-        for at in range(0, len(leaves), BATCH):
-            part = slice(at, at + BATCH)
+        for at in range(0, len(leaves), SECTION_BATCH):
+            part = slice(at, at + SECTION_BATCH)
             rows, inner = self.features(last[part], before[part], leaves[part])
             each, kinds = np.arange(len(inner)), leaves[part] % self.width
-            first, second = self.probabilities(rows, inner, kinds)
-            p = first[each, kinds].astype(np.float64) * second[each, leaves[part] // self.width]
+            first, second = self.odds(rows, inner, kinds)
+            p = first[each, kinds].astype(np.float64) / row_sums(first) * second[each, leaves[part] // self.width] / row_sums(second)
             out[part] = np.log10(np.maximum(p, 1e-30))
         return out
 
@@ -245,34 +287,52 @@ def train(documents: DataFrame) -> Model:
     """Fit the first choice to all texts of ``documents``."""
     model = new_model(settle(count_tokens(documents)))
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    width, rows = model.choice.width, model.choice.rows
+    step = min(max(BATCH, model.total // 1000), LARGEST_BATCH)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
         mine = Choice.__new__(Choice)
         mine.width, mine.rows, mine.classes, mine.within = start.choice.width, start.choice.rows, start.choice.classes.copy(), start.choice.within.copy()
         used = np.zeros(len(mine.classes)), np.zeros(len(mine.within))
+        held, size = [], 0
         for found, last, before, _ in in_batches(t for b in batches for t in b["text"].to_pylist()):
-            mine.learn(used, last, before, start.look_up(found)[1], BATCH)
-        for number, (table, times) in enumerate(zip((mine.classes, mine.within), used)):
-            for hit in np.array_split(np.flatnonzero(times), 1 + len(times) // 10_000):
-                weights = (table[hit] * times[hit][:, None]).astype(np.float32)
-                ends = np.arange(len(hit) + 1, dtype=np.int32) * mine.width
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(hit), number), pa.int32()), pa.array(hit, pa.int32()), pa.array(times[hit]), pa.ListArray.from_arrays(ends, weights.ravel())],
-                    names=["part", "row", "times", "weights"],
-                )
-
-    updates = documents.select("text").mapInArrow(fit, "part int, row int, times double, weights array<float>")
-    sums = [F.sum(F.get("weights", F.lit(i))).alias(f"w{i}") for i in range(model.choice.width)]
-    means = F.array(*[(F.col(f"w{i}") / F.col("times")).cast("float") for i in range(model.choice.width)])
-    averaged = settle(updates.groupBy("part", "row").agg(F.sum("times").alias("times"), *sums).select("part", "row", means.alias("weights")))
-    for part, row, weights in averaged.toLocalIterator():
-        (model.choice.classes, model.choice.within)[part][row] = weights
+            held.append((last, before, start.look_up(found)[1]))
+            size += len(found)
+            if size > step - BATCH:
+                mine.learn(used, *map(np.concatenate, zip(*held)), step)
+                held, size = [], 0
+        if held:
+            mine.learn(used, *map(np.concatenate, zip(*held)), step)
+        for part, (table, times) in enumerate(zip((mine.classes, mine.within), used)):
+            for at in range(0, rows, ROWS_SENT):
+                end = min(at + ROWS_SENT, rows)
+                if times[at:end].any():
+                    yield pa.RecordBatch.from_pydict({"part": [part], "first_row": [at], "times": [times[at:end].tobytes()], "weights": [table[at:end].tobytes()]})
+
+    def average(sent: pa.Table) -> pa.Table:
+        """Mean weights of some rows, by how often each task has updated them."""
+        times, weights = 0.0, 0.0
+        for n, table in zip(sent["times"].to_pylist(), sent["weights"].to_pylist()):
+            n = np.frombuffer(n)
+            times, weights = times + n, weights + n[:, None] * np.frombuffer(table, np.float32).reshape(-1, width)
+        means = (weights / np.maximum(times, 1)[:, None]).astype(np.float32)
+        return sent.slice(0, 1).select(["part", "first_row"]).append_column("weights", pa.array([means.tobytes()]))
+
+    # Each task sends tables that grow with a root of the corpus, so the number of tasks does too: together they send a fixed share of the input.
+    tasks = int(np.ceil(np.sqrt(model.total) / LEARNT))
+    updates = documents.select("text").coalesce(max(1, tasks)).mapInArrow(fit, "part long, first_row long, times binary, weights binary")
+    averaged = settle(updates.groupBy("part", "first_row").applyInArrow(average, "part long, first_row long, weights binary"))
+    for part, at, weights in averaged.toLocalIterator():
+        means = np.frombuffer(weights, np.float32).reshape(-1, width)
+        (model.choice.classes, model.choice.within)[part][at : at + len(means)] = means
     return model
 
 
 #: Arrays of a section's tokens: their hashes, twice their text's number plus 1 in training texts, and their histories.
 GATHERED_TYPES = {"tokens": np.int64, "marks": np.int64, "last": np.uint32, "before": np.uint32}
+#: Lists of the scores that a block's texts got in some sections: their places in the block, and the sums.
+SUMMED_TYPES = {"places": np.int16, "knowns": np.int32, "bases": np.float64, "models": np.float32}
 
 
 def section_scores(found: np.ndarray, marks: np.ndarray, last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -294,7 +354,7 @@ def section_scores(found: np.ndarray, marks: np.ndarray, last: np.ndarray, befor
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
-    """(at, doc_id, n_tokens, n_known, base_score, score) for all rows of (at, doc_id, trained, text), scores in log10.
+    """(doc_id, n_tokens, n_known, base_score, score) for all rows of (at, doc_id, trained, text), scores in log10.
 
     ``at`` numbers the rows. Each section learns from its tokens in the rows marked as ``trained``.
     """
@@ -306,7 +366,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     def sent(waiting: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
         """One row for each section, with all its waiting tokens."""
         sections, *columns = map(np.concatenate, zip(*waiting))
-        order = np.argsort(sections, kind="stable")
+        order = np.argsort(sections.astype(np.min_scalar_type(sections.max())), kind="stable")
         present, starts = np.unique(sections[order], return_index=True)
         packed = [[part.tobytes() for part in np.split(c[order].astype(t), starts[1:])] for c, t in zip(columns, GATHERED_TYPES.values())]
         empty = [pa.nulls(len(present), t) for t in (pa.int64(), kind, pa.int64(), pa.int64(), pa.float64(), pa.float64())]
@@ -341,13 +401,15 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
             yield sent(waiting, kind)
 
     def added(scores: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
-        """The sums of scores by text."""
-        rows, known, smooth, logs = map(np.concatenate, zip(*scores))
+        """The sums of scores by text, in one row for each block of texts."""
+        rows, *columns = map(np.concatenate, zip(*scores))
         distinct, at = np.unique(rows, return_inverse=True)
-        known, smooth, logs = (np.bincount(at, x) for x in (known, smooth, logs))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(distinct), pa.nulls(len(distinct), kind), pa.nulls(len(distinct), pa.int64()), pa.array(known.astype(np.int64)), pa.array(smooth), pa.array(logs)], names=names
-        )
+        blocks, starts = np.unique(distinct // TEXTS, return_index=True)
+        ends = pa.array(np.append(starts, len(distinct)), pa.int32())
+        sums = [distinct % TEXTS, *(np.bincount(at, x) for x in columns)]
+        empty = [pa.nulls(len(blocks), t) for t in (pa.int64(), kind, pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+        lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(t))) for x, t in zip(sums, SUMMED_TYPES.values())]
+        return pa.RecordBatch.from_arrays([pa.array(blocks), *empty, *lists], names=["block", *names, *SUMMED_TYPES])
 
     def scored(pieces: list[tuple]) -> tuple:
         """Scores of the tokens of one section, in order of their texts whatever order the pieces came in."""
@@ -361,7 +423,9 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             kind = batch["doc_id"].type
             whole = batch["tokens"].is_null()
-            yield batch.filter(whole).select(names)
+            texts = batch.filter(whole).select(names)
+            lists = [pa.nulls(len(texts), pa.list_(pa.from_numpy_dtype(t))) for t in SUMMED_TYPES.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(texts["at"].to_numpy() // TEXTS), *texts.columns, *lists], names=["block", *names, *SUMMED_TYPES])
             gathered = batch.filter(batch["tokens"].is_valid())
             for section, *piece in zip(*(gathered[c].to_pylist() for c in ("section", *GATHERED_TYPES))):
                 if section != current and pieces:
@@ -377,16 +441,26 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
         if scores:
             yield added(scores, kind)
 
+    def finished(block: pa.Table) -> pa.Table:
+        """The texts of a block with the sums of all their scores."""
+        texts = block.filter(pc.is_valid(block["at"])).select(names)
+        own = texts["at"].to_numpy() % TEXTS
+        places = np.append(own, pc.list_flatten(block["places"]).to_numpy())
+        for name, column in zip(("known", "base", "model"), list(SUMMED_TYPES)[1:]):
+            scores = np.append(texts[name].to_numpy(), pc.list_flatten(block[column]).to_numpy())
+            sums = np.bincount(places, scores, minlength=TEXTS)[own]
+            texts = texts.set_column(names.index(name), name, pa.array(sums).cast(texts.schema.field(name).type))
+        return texts.select(names[1:])
+
     binary = "".join(f", {c} binary" for c in GATHERED_TYPES)
     parts = documents.select("at", "doc_id", "trained", "text").mapInArrow(first, f"section long, {sums}{binary}")
-    parts = parts.repartition("section").sortWithinPartitions("section").mapInArrow(second, sums)
+    lists = ", places array<short>, knowns array<int>, bases array<double>, models array<float>"
+    parts = parts.repartition("section").sortWithinPartitions("section").mapInArrow(second, f"block long, {sums}{lists}")
     norm = float(np.log10(model.total + SMOOTHING * (model.types + 1)))
-    return parts.groupBy("at").agg(
-        F.first("doc_id", ignorenulls=True).alias("doc_id"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum("known").alias("n_known"),
-        (F.sum("base") - F.sum("n_tokens") * norm).alias("base_score"),
-        F.sum("model").alias("score"),
+    return (
+        parts.groupBy("block")
+        .applyInArrow(finished, sums.removeprefix("at long, "))
+        .select("doc_id", "n_tokens", F.col("known").alias("n_known"), (F.col("base") - F.col("n_tokens") * norm).alias("base_score"), F.col("model").alias("score"))
     )
 
 

@@ -5,9 +5,10 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from blotter.llm.language_model import END, scored_documents, tokens
+from blotter.llm.language_model import END, scored_documents, summed, tokens
 
 
 def test_scores(spark, stored):
@@ -40,6 +41,35 @@ def test_infrequent_words_are_predicted_from_context(spark, stored):
     assert sum(r.score for r in unseen) > 0.8 * sum(r.base_score for r in unseen)
 
 
+def test_scores_do_not_return_as_a_row_for_each_text_and_task(spark, stored):
+    pick = random.Random(7)
+    texts = [" ".join(f"word{pick.randrange(20_000)}" for _ in range(200)) for _ in range(400)]  # words of nearly all sections
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        scores = scored_documents(spark, stored(texts))
+        assert len(scores.collect()) == len(texts)
+        node = scores._jdf.queryExecution().executedPlan()
+        while node.nodeName() != "MapInArrow":
+            node = node.children().head()
+        assert len(texts) <= node.metrics().apply("pythonNumRowsReceived").value() < 2 * len(texts)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_gradients_are_summed_by_row():
+    pick = np.random.default_rng(8)
+    values, rows = pick.normal(size=(3000, 5)).astype(np.float32), (pick.pareto(0.5, size=6000) % 700).astype(np.uint16)  # some rows are very frequent
+    want = np.zeros((700, 5))
+    np.add.at(want, rows, np.tile(values, (2, 1)))
+    distinct, n, sums = summed(values, rows)
+    assert dict(zip(distinct.tolist(), n.tolist())) == Counter(rows.tolist())
+    assert np.allclose(sums, want[distinct], atol=1e-3)
+
+
 def test_no_rows(spark, stored, documents):
     assert scored_documents(spark, stored(documents(["x"]).limit(0))).count() == 0
 
