@@ -5,7 +5,9 @@ import random
 from pathlib import Path
 from urllib.parse import urlparse
 
+from blotter.llm import repeated_passages
 from blotter.llm.repeated_passages import deduplicated_passages
+from blotter.llm.tables import settle
 
 
 def plain(texts):
@@ -40,6 +42,19 @@ def test_odd_rows(spark, stored):
     assert sorted((str(r.doc_id), r.n_removed) for r in out) == [("1", 0), ("1", 0), ("2", 70), ("None", 0)]
 
 
+def test_passages_that_end_differently_cost_one_join_of_the_texts(spark, stored, monkeypatch):
+    pick = random.Random(5)
+    letters = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    shared = letters(60)
+    around = lambda: letters(90) + "<" + shared + ">" + letters(90)
+    plans = []
+    monkeypatch.setattr(repeated_passages, "settle", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or settle(df))
+    data = stored([(1, around()), (1, around()), (None, around()), (2, around()), (3, None)])
+    out = sorted((str(r.doc_id), r.n_removed, r.n_spans) for r in deduplicated_passages(spark, data).collect())
+    assert out == [("1", 0, 0), ("1", 0, 0), ("2", 62, 1), ("3", 0, 0), ("None", 0, 0)]
+    assert sum("Join" in plan for plan in plans) == 1
+
+
 def test_long_texts(spark, stored):
     pick = random.Random(6)
     long = "".join(pick.choices("abcdefgh ", k=300_000))
