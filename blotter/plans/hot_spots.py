near_repeat_crimes: look up crimes in larger cells and compute them once

Symptom: the query shuffled about seven times the bytes it read (324 MB for 0.05 GB).
Evidence: each crime still in question was copied to 16 pairs of a cell and a period, 11.5 million rows and 174 MB of the shuffle; the crimes to compare with were read, parsed and grouped a second time.
Fix: cells and periods are twice as long on each side, so that a crime goes to fewer than five of them on average, and the crimes to compare with come from the stored result of the first step.
Effect: at 1 GB of input CPU 787 -> 598 s, shuffle 2.09 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 386 -> 302 MB; at 6 GB of input CPU 2514 -> 1569 s, shuffle 7.39 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.65 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 403 -> 571 MB; with hot keys, at 1 GB of input CPU 783 -> 559 s, shuffle 2.09 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 386 -> 302 MB.

@@ -46,14 +46,16 @@ def flag_near_repeats(crimes: DataFrame, days: int = NEAR_DAYS, km: float = NEAR
 
     # Distances count rounded to whole metres, so those up to half a metre more are close enough.
     reach = _chord(km + 0.001)
-    period = F.floor(F.col("day") / days)
+    # Cubes and periods of twice what is searched: most crimes look into few of them, and few have much to compare.
+    width, span = 4 * reach, 2 * days
+    period = lambda day: F.floor(day / span)
     asking = (
         here.where(~F.col("repeat"))
-        .select("crime_code", "day", "lat", "lon", F.explode(_cubes(2 * reach, reach)).alias("cube"))
-        .withColumn("period", F.explode(F.array(period, period - 1)))
+        .select("crime_code", "day", "lat", "lon", F.explode(_cubes(width, reach)).alias("cube"))
+        .withColumn("period", F.explode(F.sequence(period(F.col("day") - days), period(F.col("day") - 1))))
         .alias("l")
     )
-    known = crimes.select("crime_code", "day", "lat", "lon", _cubes(2 * reach)[0].alias("cube"), period.alias("period")).alias("e")
+    known = here.select("crime_code", "day", "lat", "lon", _cubes(width)[0].alias("cube"), period(F.col("day")).alias("period")).alias("e")
     gap = F.col("l.day") - F.col("e.day")
     apart = F.round(haversine_km(F.col("e.lat"), F.col("e.lon"), F.col("l.lat"), F.col("l.lon")), 3)
     same = [F.col(f"l.{c}") == F.col(f"e.{c}") for c in ("crime_code", "cube", "period")]

@@ -67,6 +67,18 @@ def test_busy_place_needs_no_pairs(spark):
     assert flag_near_repeats(busy).groupBy("repeat").count().orderBy("repeat").collect() == [(False, 100), (True, 19_900)]
 
 
+def test_long_times_equal_all_pairs_and_crimes_are_computed_once(spark):
+    draw = random.Random(5)
+    rows = {(draw.choice([510, None]), draw.randint(-70, 70), round(34 + draw.uniform(0, 0.02), 4), round(-118 - draw.uniform(0, 0.02), 4)) for _ in range(700)}
+    crimes = spark.createDataFrame(sorted(rows, key=str), "crime_code int, day int, lat double, lon double").repartition(3)
+    flagged = flag_near_repeats(crimes)
+    near = lambda r, e: e[0] == r[0] == 510 and 1 <= r[1] - e[1] <= 14 and round(km(r[2:], e[2:]), 3) <= 0.2
+    want = {r: any(near(r, e) for e in rows) for r in rows}
+    assert {tuple(r)[:4]: r["repeat"] for r in flagged.collect()} == want
+    assert 20 < sum(want.values()) < 300
+    assert "Repartition" not in flagged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_hot_cells_equal_a_plain_version(spark, make_tables):
     draw = random.Random(4)
     rows = [crime(i, 1, round(34.27 + draw.randint(0, 6) / 100, 4), round(-118.345 + draw.randint(0, 4) / 100, 4)) for i in range(300)]
