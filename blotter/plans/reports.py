upsert_current_reports: move only rows whose report number may repeat

Symptom: the merge shuffled about seven times the bytes it read (310 MB for 0.05 GB).
Evidence: every row went through the shuffle and two sorts with all its 28 columns, although most report numbers come once and have nothing to be merged with.
Fix: report numbers are counted first, by themselves; rows whose number comes once are written from where they were read, and only the others are moved. A table of marks, never over 262,144 rows, tells them apart.
Effect: at 1 GB of input CPU 585 -> 650 s, shuffle 3.12 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.51 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 3365 -> 2091 s, shuffle 18.69 -> 1.83 GB, spill 9.70 -> 0.00 GB, read 5.79 -> 9.06 GB, longest task 48 -> 22 s, peak JVM execution memory of a task 906 -> 705 MB; with hot keys, at 1 GB of input CPU 626 -> 507 s, shuffle 3.10 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.50 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -36,6 +36,9 @@ CLEAN_REPORT_COLUMNS = [
     "lon",
 ]
 
+# Rows of 64 marks each in the table that tells which report numbers may repeat. It never has more, so every task can hold it.
+MARK_ROWS = 1 << 18
+
 
 def clean_reports_of(reports_with_source: DataFrame) -> DataFrame:
     """Typed report rows: zone-free timestamps, int ``time_occ``, and unknown coordinates as NULL.
@@ -99,17 +102,26 @@ def decode_descent(spark: SparkSession, data: DataLocation) -> DataFrame:
 def upsert_of(hist: DataFrame, current: DataFrame) -> DataFrame:
     """One row per report number: the newer file's row if it has one, else the older file's.
 
-    Both files are tagged with a priority (newer wins) and reduced in a single
-    aggregation per report number, taking the greatest (priority, row) struct:
-    no join, map-side reduction of repeats, and a hot report number is merged
-    before the shuffle. Verbatim repeats collapse; when the newer file holds
+    First only the report numbers are counted. Rows whose number comes once are
+    final and stay where they are. Those of repeated numbers, and a few others, are
+    reduced in a single aggregation per number, taking the greatest (priority, row)
+    struct, where the newer file has the higher priority; a hot report number is
+    merged before the shuffle. Verbatim repeats collapse; when the newer file holds
     differing rows for one number, the greatest row (compared column by column)
     wins, so reruns over the same inputs always give the same table.
     """
     cols = REPORT_COLUMN_NAMES[1:]
     tagged = hist.withColumn("_priority", F.lit(0)).unionByName(current.withColumn("_priority", F.lit(1)))
     best = F.max(F.struct(F.col("_priority"), *[F.col(c) for c in cols])).alias("row")
-    return tagged.groupBy("incident_id").agg(best).select("incident_id", *[F.col(f"row.{c}").alias(c) for c in cols])
+    repeated = tagged.groupBy("incident_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    # Repeated numbers set marks by their hash. With very many of them more rows move than need to.
+    place = F.pmod(F.xxhash64("incident_id"), F.lit(64 * MARK_ROWS))
+    mark_row, mark = F.shiftright(place, 6), (place % 64).cast("int")
+    marks = repeated.select(mark_row.alias("mark_row"), mark.alias("mark")).groupBy("mark_row").agg(F.bit_or(F.expr("shiftleft(1L, mark)")).alias("marks"))
+    may_repeat = (mark_row == F.col("mark_row")) & (F.getbit("marks", mark) == 1)
+    final = tagged.join(F.broadcast(marks), may_repeat, "left_anti").select("incident_id", *cols)
+    moved = tagged.join(F.broadcast(marks), may_repeat, "left_semi").groupBy("incident_id").agg(best)
+    return final.unionByName(moved.select("incident_id", *[F.col(f"row.{c}").alias(c) for c in cols]))
 
 
 def upsert_current_reports(spark: SparkSession, data: DataLocation, target: str | None = None) -> DataFrame:

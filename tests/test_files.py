@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import os
+import random
 import uuid
 
 import pytest
@@ -264,6 +265,18 @@ def test_upsert_against_brute_force(spark, sf001, scratch):
             assert row == older[key]
 
 
+def test_upsert_moves_only_repeated_numbers(spark, make_tables):
+    numbers = random.Random(2).sample(range(1000), 200)
+    older = [{"incident_id": i, "part": 1} for i in [*numbers, numbers[0], None, None]]
+    newer = [{"incident_id": numbers[1], "part": p} for p in (2, 3, None)] + [{"incident_id": 2000, "part": 2}]
+    data = make_tables(reports_hist=older, reports_current=newer)
+    got = reports.upsert_of(*(reports.read_reports_typed(spark, data, name) for name in ("reports_hist", "reports_current"))).collect()
+    want = {i: 1 for i in numbers} | {None: 1, numbers[1]: 3, 2000: 2}
+    assert {r["incident_id"]: r["part"] for r in got} == want and len(got) == len(want)
+    # Rows that stay where they are keep their order.
+    assert [r["incident_id"] for r in got if r["incident_id"] in numbers[2:]] == numbers[2:]
+
+
 def test_upsert_twice_leaves_one_table(spark, make_tables, scratch):
     data = make_tables(reports_hist=[{"incident_id": 1}, {"incident_id": 2}], reports_current=[{"incident_id": 2}])
     target = os.path.join(scratch, uuid.uuid4().hex)
